@@ -1,0 +1,24 @@
+"""Size-checked broadcasting of small dimension tables.
+
+Configuration tables (scan roots, audit runs, fix guidance) are joined to
+fact tables whose keys are heavily skewed: one root can own a third of all
+listing rows.  Broadcasting the dimension side removes the shuffle and with it
+the skew, but only when its size is proven small.  The check counts rows of
+the dimension (a tiny job); above the bound the join is left to the planner,
+whose adaptive execution splits skewed partitions instead.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows broadcast without further thought: a few MB at most
+# for the narrow projections that are broadcast.
+MAX_BROADCAST_ROWS = 100_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Hint a broadcast for ``df`` when it holds at most ``max_rows`` rows."""
+    rows = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if rows <= max_rows else df
