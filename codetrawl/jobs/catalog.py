@@ -13,7 +13,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from codetrawl.operators import analysis, discovery, extract, patterns, reports
+from codetrawl.operators import analysis, discovery, extract, patterns, reports, runs
 from codetrawl.sources.tables import AuditSources
 
 # Stamp written into extracted_at, analyzed_at and updated_at by the jobs.
@@ -244,3 +244,70 @@ def approx_code_size_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def review_sample_by_band(spark: SparkSession, folder: str, k: int = 25,
                           seed: int = 17) -> DataFrame:
     return reports.review_sample_by_band(_results(_src(spark, folder)), k, seed)
+
+
+# ------------------------------------------------------------ runs
+# The two models compared by the model_agreement job: the model that served
+# the first audit runs and its successor.
+MODEL_A = "llm-serve-large-v1"
+MODEL_B = "llm-serve-large-v2"
+
+
+def reply_failure_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    return runs.reply_failure_reasons(_src(spark, folder).model_replies)
+
+
+def reply_cutoffs(spark: SparkSession, folder: str) -> DataFrame:
+    return runs.reply_cutoffs(_src(spark, folder).model_replies)
+
+
+def token_usage_by_run(spark: SparkSession, folder: str) -> DataFrame:
+    s = _src(spark, folder)
+    return runs.token_usage_by_run(s.model_replies, s.audit_runs)
+
+
+def retry_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    return runs.retry_outcomes(_src(spark, folder).model_replies)
+
+
+def run_failure_rates(spark: SparkSession, folder: str) -> DataFrame:
+    s = _src(spark, folder)
+    return runs.run_failure_rates(s.model_replies, s.audit_runs)
+
+
+def late_replies(spark: SparkSession, folder: str) -> DataFrame:
+    s = _src(spark, folder)
+    return runs.late_replies(s.model_replies, s.audit_runs)
+
+
+def impact_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    return runs.impact_mismatch(_src(spark, folder).model_replies)
+
+
+def category_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    s = _src(spark, folder)
+    return runs.category_spelling_variants(s.model_replies, s.fix_guidance)
+
+
+def model_agreement(spark: SparkSession, folder: str, model_a: str = MODEL_A,
+                    model_b: str = MODEL_B) -> DataFrame:
+    return runs.model_agreement(_src(spark, folder).model_replies, model_a, model_b)
+
+
+def severity_change_between_runs(spark: SparkSession, folder: str) -> DataFrame:
+    return runs.severity_change_between_runs(_src(spark, folder).model_replies)
+
+
+def pattern_trend_by_run(spark: SparkSession, folder: str) -> DataFrame:
+    s = _src(spark, folder)
+    return runs.pattern_trend_by_run(s.model_replies, s.audit_runs)
+
+
+def run_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    s = _src(spark, folder)
+    return runs.run_coverage(s.audit_runs, s.notebook_exports, s.model_replies)
+
+
+def resume_stopped_run(spark: SparkSession, folder: str) -> DataFrame:
+    s = _src(spark, folder)
+    return runs.resume_stopped_run(s.audit_runs, s.notebook_exports, s.model_replies)
