@@ -155,10 +155,9 @@ def with_parsed_reply(df: DataFrame, reply: str = "reply",
     staged = staged.select(*keep, "_obj", "_sev", "_cats", outcome.alias("outcome"))
     success = F.col("outcome") == OK
     score = F.greatest(F.lit(0), F.array_max("_sev"))
-    return staged.select(
-        *keep,
+    parsed = F.struct(
         success.alias("success"),
-        "outcome",
+        F.col("outcome").alias("outcome"),
         F.when(success, score).otherwise(F.lit(0)).cast("int").alias("severity_score"),
         F.when(success, _text_field(obj, "estimated_impact", "medium"))
         .otherwise(F.lit(FAILED_IMPACT)).alias("estimated_impact"),
@@ -169,6 +168,12 @@ def with_parsed_reply(df: DataFrame, reply: str = "reply",
         F.when(success, _text_field(obj, "optimized_code", ""))
         .otherwise(F.lit("")).alias("optimized_code"),
     )
+    # The parsed fields come out of a generator over a one-element array.
+    # Filters on generated columns are never pushed below the generator, so
+    # a later filter (say on success or on the category list) cannot be
+    # rewritten into the parse stages, which would repeat every JSON parse
+    # inside the predicate.
+    return staged.select(*keep, F.inline(F.array(parsed)))
 
 
 ANALYSIS_FIELDS = ["severity_score", "estimated_impact", "issue_categories",

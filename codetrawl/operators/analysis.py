@@ -70,8 +70,7 @@ def analyses(inventory: DataFrame, model_replies: DataFrame,
     so only one reply per notebook is parsed.  A notebook without any call
     gets the failure record, a null model and ``success`` false.
     """
-    replies = model_replies.join(inventory.select("notebook_path"), "notebook_path", "left_semi")
-    chosen = latest_call(replies, ["notebook_path"], ["model", "reply", "finish_reason"])
+    chosen = latest_call(model_replies, ["notebook_path"], ["model", "reply", "finish_reason"])
     chosen = with_parsed_reply(chosen.select("notebook_path", "call_id", "requested_at", "model",
                                              "reply", "finish_reason")).drop("reply")
     inv = inventory.select("notebook_id", "notebook_path")
