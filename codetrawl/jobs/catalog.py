@@ -13,7 +13,9 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from codetrawl.operators import analysis, discovery, extract, patterns, reports, runs
+from codetrawl.operators import (
+    analysis, discovery, extract, includes, patterns, prompts, reports, rules, runs, similarity,
+)
 from codetrawl.sources.tables import AuditSources
 
 # Stamp written into extracted_at, analyzed_at and updated_at by the jobs.
@@ -311,3 +313,32 @@ def run_coverage(spark: SparkSession, folder: str) -> DataFrame:
 def resume_stopped_run(spark: SparkSession, folder: str) -> DataFrame:
     s = _src(spark, folder)
     return runs.resume_stopped_run(s.audit_runs, s.notebook_exports, s.model_replies)
+
+
+# ------------------------------------------------------------ source analysis
+def prompt_build(spark: SparkSession, folder: str) -> DataFrame:
+    return prompts.build_prompts(_inventory(_src(spark, folder)))
+
+
+def offline_rule_detection(spark: SparkSession, folder: str) -> DataFrame:
+    return rules.detect_issues(_inventory(_src(spark, folder)))
+
+
+def identical_code_groups(spark: SparkSession, folder: str) -> DataFrame:
+    return similarity.identical_code_groups(_inventory(_src(spark, folder)))
+
+
+def near_duplicate_notebooks(spark: SparkSession, folder: str) -> DataFrame:
+    return similarity.near_duplicate_notebooks(_inventory(_src(spark, folder)))
+
+
+def run_include_closure(spark: SparkSession, folder: str) -> DataFrame:
+    return includes.include_closure(_inventory(_src(spark, folder)))
+
+
+def include_graph_components(spark: SparkSession, folder: str) -> DataFrame:
+    return includes.include_components(_inventory(_src(spark, folder)))
+
+
+def include_cycles(spark: SparkSession, folder: str) -> DataFrame:
+    return includes.include_cycles(_inventory(_src(spark, folder)))
