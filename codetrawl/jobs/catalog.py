@@ -9,6 +9,8 @@ same inputs always give the same rows.
 
 from __future__ import annotations
 
+import hashlib
+import posixpath
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from codetrawl.operators import (
     analysis, discovery, extract, includes, patterns, prompts, reports, rules, runs, similarity,
 )
+from codetrawl.plans import audit, merges
+from codetrawl.plans.tables import AuditTables
+from codetrawl.schemas import MODEL_REPLIES, NOTEBOOK_EXPORTS, WORKSPACE_OBJECTS
+from codetrawl.session import checkpoint_dir
 from codetrawl.sources.tables import AuditSources
+from codetrawl.streaming import streams
 
 # Stamp written into extracted_at, analyzed_at and updated_at by the jobs.
 DEFAULT_RUN_TS = datetime(2026, 7, 1, 0, 0, 0, tzinfo=timezone.utc)
@@ -342,3 +349,75 @@ def include_graph_components(spark: SparkSession, folder: str) -> DataFrame:
 
 def include_cycles(spark: SparkSession, folder: str) -> DataFrame:
     return includes.include_cycles(_inventory(_src(spark, folder)))
+
+
+# ------------------------------------------------------------ tables and merges
+def audit_end_to_end(spark: SparkSession, folder: str, database: str = "code_audit") -> DataFrame:
+    """Run the audit into the session catalog and return its priority matrix."""
+    report = audit.run_audit(_src(spark, folder), AuditTables(spark, database),
+                             run_ts=DEFAULT_RUN_TS)
+    return report.priority
+
+
+def incremental_inventory_merge(spark: SparkSession, folder: str) -> DataFrame:
+    s = _src(spark, folder)
+    candidates = discovery.candidate_notebooks(s.scan_roots, s.workspace_objects)
+    return merges.merge_all_runs(s.audit_runs, s.notebook_exports, candidates)
+
+
+def results_merge_latest(spark: SparkSession, folder: str) -> DataFrame:
+    s = _src(spark, folder)
+    state = merges.merge_results(None, merges.parsed_calls(s.model_replies))
+    return merges.results_table(state, _inventory(s))
+
+
+# ------------------------------------------------------------ streams
+def _stream_paths(spark: SparkSession, folder: str, name: str) -> streams.StreamPaths:
+    """Checkpoint and log of a streaming job, one set per source folder, so
+    re-running a job resumes its own stream."""
+    digest = hashlib.sha1(folder.encode("utf-8")).hexdigest()[:12]
+    root = posixpath.join(checkpoint_dir(spark), "streams", digest)
+    return streams.StreamPaths.under(root, name)
+
+
+def reply_stream_latest_results(spark: SparkSession, folder: str) -> DataFrame:
+    paths = _stream_paths(spark, folder, "reply_latest")
+    replies = streams.read_stream(spark, folder, "model_replies", MODEL_REPLIES)
+    streams.run_to_completion(streams.latest_results_stream(replies), paths)
+    log = streams.read_upserts(spark, paths, ["notebook_path"])
+    return streams.latest_results_table(log)
+
+
+def reply_stream_pattern_counts(spark: SparkSession, folder: str) -> DataFrame:
+    paths = _stream_paths(spark, folder, "reply_patterns")
+    replies = streams.read_stream(spark, folder, "model_replies", MODEL_REPLIES)
+    streams.run_to_completion(streams.pattern_counts_stream(replies), paths)
+    return streams.read_upserts(spark, paths, ["category"]).select(
+        "category", "mentions", "calls", "max_severity")
+
+
+def reply_failure_rate_windows(spark: SparkSession, folder: str) -> DataFrame:
+    paths = _stream_paths(spark, folder, "reply_windows")
+    replies = streams.read_stream(spark, folder, "model_replies", MODEL_REPLIES)
+    streams.run_to_completion(streams.failure_windows_stream(replies), paths)
+    return streams.failure_rates(streams.read_upserts(spark, paths, ["window_start"]))
+
+
+def export_stream_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    s = _src(spark, folder)
+    paths = _stream_paths(spark, folder, "export_inventory")
+    candidates = discovery.candidate_notebooks(s.scan_roots, s.workspace_objects)
+    exports = streams.read_stream(spark, folder, "notebook_exports", NOTEBOOK_EXPORTS)
+    streams.run_to_completion(streams.latest_exports_stream(exports, candidates), paths)
+    latest = streams.read_upserts(spark, paths, ["path"])
+    inventory, _ = streams.inventory_from_latest(latest, candidates, DEFAULT_RUN_TS)
+    return inventory
+
+
+def listing_stream_discovery(spark: SparkSession, folder: str) -> DataFrame:
+    s = _src(spark, folder)
+    paths = _stream_paths(spark, folder, "listing_discovery")
+    listing = streams.read_stream(spark, folder, "workspace_objects", WORKSPACE_OBJECTS)
+    streams.run_to_completion(streams.discovery_stream(listing, s.scan_roots), paths)
+    return streams.read_upserts(spark, paths, ["root_id", "notebook_path"]).select(
+        "root_id", "root_path", "notebook_path", "notebook_name", "language")
