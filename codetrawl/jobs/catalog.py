@@ -14,9 +14,11 @@ import posixpath
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from codetrawl.operators import (
-    analysis, discovery, extract, includes, patterns, prompts, reports, rules, runs, similarity,
+    analysis, discovery, extract, includes, inference, patterns, prompts, reports, rules, runs,
+    similarity,
 )
 from codetrawl.plans import audit, merges
 from codetrawl.plans.tables import AuditTables
@@ -421,3 +423,20 @@ def listing_stream_discovery(spark: SparkSession, folder: str) -> DataFrame:
     streams.run_to_completion(streams.discovery_stream(listing, s.scan_roots), paths)
     return streams.read_upserts(spark, paths, ["root_id", "notebook_path"]).select(
         "root_id", "root_path", "notebook_path", "notebook_name", "language")
+
+
+# ------------------------------------------------------------ live analysis
+REPLAY_MODEL = "recorded-replay"
+
+
+def analyze_notebooks_live(spark: SparkSession, folder: str, database: str = "code_audit") -> DataFrame:
+    """Analyse every inventory notebook through the model-call path, with a
+    backend that replays each notebook's latest recorded reply."""
+    s = _src(spark, folder)
+    inventory = _inventory(s)
+    recorded = analysis.latest_call(s.model_replies, ["notebook_path"], ["reply"]).select(
+        "notebook_path", F.col("reply").alias("recorded_reply"))
+    requests = inventory.join(recorded, "notebook_path", "left")
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return audit.analyze_live(requests, inference.replay_backend(), REPLAY_MODEL, partitions,
+                              AuditTables(spark, database), DEFAULT_RUN_TS)

@@ -11,12 +11,21 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from codetrawl.functions.replies import ANALYSIS_FIELDS, failure_record, with_parsed_reply
 from codetrawl.operators import analysis, extract, patterns, reports
+from codetrawl.operators.extract import run_timestamp
+from codetrawl.operators.inference import run_inference
+from codetrawl.operators.prompts import prompt_text
+from codetrawl.schemas import INVENTORY
 from codetrawl.plans.tables import AuditTables
 from codetrawl.sources.tables import AuditSources
 
 
+INVENTORY_COLUMNS = [f.name for f in INVENTORY.fields]
+
+
 @dataclass
 class AuditReport:
     """What a run reports besides its tables (all lazy DataFrames)."""
@@ -52,3 +61,30 @@ def run_audit(sources: AuditSources, tables: AuditTables, include: str | None =
             analysis.analysis_status(inventory, sources.model_replies)),
         priority=patterns.priority_matrix(stored),
     )
+
+
+def analyze_live(inventory: DataFrame, factory, model: str, partitions: int,
+                 tables: AuditTables, run_ts: datetime | None = None) -> DataFrame:
+    """Call the model once per inventory notebook and build the results.
+
+    ``inventory`` may carry extra columns for the backend (a replay backend
+    reads its recorded reply from one).  The raw calls are written to the
+    ``model_calls`` table first; the results are parsed from that table.
+    """
+    tables.setup()
+    requests = inventory.select("notebook_path", "language", "code_content",
+                                *[c for c in inventory.columns
+                                  if c not in INVENTORY_COLUMNS])
+    prompts_df = requests.withColumn("prompt", prompt_text(F.col("language"), F.col("code_content")))
+    tables.write_calls(run_inference(prompts_df.drop("code_content"), factory, model, partitions))
+    calls = tables.read("model_calls")
+    parsed = with_parsed_reply(calls.withColumn("finish_reason", F.lit(None).cast("string")))
+    fields = ["notebook_path", "model", *ANALYSIS_FIELDS]
+    results = inventory.select("notebook_id", "notebook_path").join(
+        parsed.select(*fields), "notebook_path", "left")
+    failed = dict(zip(ANALYSIS_FIELDS, failure_record()))
+    has_call = F.col("model").isNotNull()
+    return results.select(
+        "notebook_id", "notebook_path",
+        *[F.when(has_call, F.col(n)).otherwise(failed[n]).alias(n) for n in ANALYSIS_FIELDS],
+        F.col("model").alias("model_used"), run_timestamp(run_ts).alias("analyzed_at"))

@@ -10,55 +10,70 @@ Write rules:
 * inventory: replaced only when the new extract has rows, so an empty crawl
   never wipes the last good inventory;
 * results: always replaced, also with no rows;
-* patterns: always replaced together with its schema, so a clean corpus
-  shows no stale findings;
-* extraction errors: always replaced.
+* patterns: always replaced, also with no rows, so a clean corpus shows no
+  stale findings;
+* extraction errors: always replaced;
+* model calls: the raw replies of the latest live analysis, stored before
+  any parsing so no paid call is ever repeated by a later action.
 """
 
 from __future__ import annotations
 
+import posixpath
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from codetrawl.schemas import EXTRACTION_ERRORS, INVENTORY, PATTERNS, RESULTS
+from codetrawl.schemas import EXTRACTION_ERRORS, INVENTORY, MODEL_CALLS, PATTERNS, RESULTS
 
 TABLE_SCHEMAS: dict[str, StructType] = {
     "notebooks_inventory": INVENTORY,
     "analysis_results": RESULTS,
     "optimization_patterns": PATTERNS,
     "extraction_errors": EXTRACTION_ERRORS,
+    "model_calls": MODEL_CALLS,
 }
 
 
 @dataclass
 class AuditTables:
-    """Tables of one audit namespace (a database of the session catalog)."""
+    """Tables of one audit namespace (a database of the session catalog).
+
+    Tables are external: their files live under ``root`` (by default a
+    folder of the SQL warehouse), and ``setup`` registers them in the
+    catalog when they are missing.  A new session, or a catalog that keeps
+    no metadata between sessions, finds the stored rows again.
+    """
 
     spark: SparkSession
     database: str = "code_audit"
     fmt: str = "parquet"
+    root: str | None = None
 
     def name(self, table: str) -> str:
         return f"{self.database}.{table}"
 
+    def location(self, table: str) -> str:
+        root = self.root or posixpath.join(self.spark.conf.get("spark.sql.warehouse.dir"),
+                                           f"{self.database}_tables")
+        return posixpath.join(root, table)
+
     def setup(self) -> None:
-        """Create the namespace and the empty tables when they do not exist."""
+        """Create the namespace and register the tables when they are missing."""
         self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:db)", args={"db": self.database})
         for table, schema in TABLE_SCHEMAS.items():
             if not self.spark.catalog.tableExists(self.name(table)):
-                self.spark.catalog.createTable(self.name(table), source=self.fmt, schema=schema)
+                self.spark.catalog.createTable(self.name(table), path=self.location(table),
+                                               source=self.fmt, schema=schema)
 
     def read(self, table: str) -> DataFrame:
         return self.spark.table(self.name(table))
 
     def _overwrite(self, df: DataFrame, table: str) -> None:
-        (df.select(*[f.name for f in TABLE_SCHEMAS[table].fields])
-         .to(TABLE_SCHEMAS[table])
-         .write.mode("overwrite").format(self.fmt)
-         .option("overwriteSchema", "true")
-         .saveAsTable(self.name(table)))
+        schema = TABLE_SCHEMAS[table]
+        (df.select(*[f.name for f in schema.fields]).to(schema)
+         .write.insertInto(self.name(table), overwrite=True))
 
     def write_inventory(self, inventory: DataFrame) -> bool:
         """Replace the inventory unless the new one is empty; True if written."""
@@ -75,3 +90,7 @@ class AuditTables:
 
     def write_errors(self, errors: DataFrame) -> None:
         self._overwrite(errors, "extraction_errors")
+
+    def write_calls(self, calls: DataFrame) -> None:
+        """Store raw model replies once; parsing reads the stored rows."""
+        self._overwrite(calls, "model_calls")

@@ -88,6 +88,12 @@ PATTERNS = _struct(
     ("fix_guidance", StringType()), ("updated_at", TimestampType()),
 )
 
+MODEL_CALLS = _struct(
+    ("notebook_path", StringType()), ("model", StringType()),
+    ("requested_at", TimestampType()), ("received_at", TimestampType()),
+    ("reply", StringType()), ("error", StringType()),
+)
+
 EXTRACTION_ERRORS = _struct(
     ("path", StringType()), ("reason", StringType()), ("error", StringType()),
 )
