@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codetrawl.operators import (
-    analysis, discovery, extract, includes, inference, patterns, prompts, reports, rules, runs,
+    analysis, discovery, extract, includes, inference, learning, patterns, prompts, reports, rules,
+    runs,
     similarity,
 )
 from codetrawl.plans import audit, merges
@@ -440,3 +441,15 @@ def analyze_notebooks_live(spark: SparkSession, folder: str, database: str = "co
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return audit.analyze_live(requests, inference.replay_backend(), REPLAY_MODEL, partitions,
                               AuditTables(spark, database), DEFAULT_RUN_TS)
+
+
+# ------------------------------------------------------------ learning
+def triage_severity_model(spark: SparkSession, folder: str) -> DataFrame:
+    s = _src(spark, folder)
+    scores, _ = learning.triage_severity_model(_inventory(s), _analyses(s))
+    return scores
+
+
+def category_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    s = _src(spark, folder)
+    return learning.category_classifier(_inventory(s), _analyses(s))
