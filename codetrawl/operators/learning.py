@@ -2,9 +2,10 @@
 
 Both learn from past analyses: the label is what a model review reported
 for the notebook's latest successful call, and the features are hashed
-counts of the source's word tokens.  The classifier is multinomial naive
-Bayes, whose fit is a single aggregation pass over the training rows, so a
-model per category stays cheap.  The pipelines are Spark ML stages, so
+presence of the source's word tokens.  The classifier is an L2-regularised
+logistic regression; its scores are calibrated probabilities, so a cut at
+0.5 is meaningful.  Each fit is a bounded number of distributed gradient
+passes over the training rows.  The pipelines are Spark ML stages, so
 tokenizing, hashing and fitting run on the executors; nothing is sampled and
 every notebook with a label takes part.
 
@@ -19,10 +20,11 @@ its path, so the split is stable across runs and partitionings.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, RegexTokenizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -44,15 +46,19 @@ def _features() -> list:
     return [
         RegexTokenizer(inputCol="code_content", outputCol="tokens", pattern=r"[^A-Za-z0-9_]+",
                        minTokenLength=2, toLowercase=False),
-        HashingTF(inputCol="tokens", outputCol="features", numFeatures=NUM_FEATURES),
+        HashingTF(inputCol="tokens", outputCol="features", numFeatures=NUM_FEATURES, binary=True),
     ]
 
 
-def _classifier(suffix: str = "") -> NaiveBayes:
-    return NaiveBayes(featuresCol="features", labelCol="label", modelType="multinomial",
-                      smoothing=1.0, predictionCol=f"prediction{suffix}",
-                      probabilityCol=f"probability{suffix}",
-                      rawPredictionCol=f"rawPrediction{suffix}")
+# Gradient passes per fit; each pass is one distributed aggregation.
+MAX_ITER = 25
+
+
+def _classifier(suffix: str = "") -> LogisticRegression:
+    return LogisticRegression(featuresCol="features", labelCol="label", maxIter=MAX_ITER,
+                              regParam=0.01, predictionCol=f"prediction{suffix}",
+                              probabilityCol=f"probability{suffix}",
+                              rawPredictionCol=f"rawPrediction{suffix}")
 
 
 def labelled_sources(inventory: DataFrame, analyses: DataFrame) -> DataFrame:
@@ -129,18 +135,25 @@ def category_classifier(inventory: DataFrame, analyses: DataFrame,
         .select("features", "reported").persist()
     everything = featurizer.transform(inventory.select("notebook_path", "code_content")) \
         .select("notebook_path", "features")
-    predicted = []
+    present = {r["c"] for r in train.select(F.explode("reported").alias("c")).distinct().collect()}
+    wanted = [(i, c) for i, c in enumerate(categories) if c in present]
+
+    def fit(item):
+        i, category = item
+        label = F.array_contains("reported", category).cast("double")
+        return i, category, _classifier(f"_{i}").fit(train.withColumn("label", label))
+
+    # The per-category fits are independent; submitting them from several
+    # threads lets the scheduler run their jobs side by side.
     try:
-        for i, category in enumerate(categories):
-            positives = train.filter(F.array_contains("reported", category)).limit(1).count()
-            if positives == 0:
-                continue
-            model = _classifier(f"_{i}").fit(
-                train.withColumn("label", F.array_contains("reported", category).cast("double")))
-            everything = model.transform(everything).drop(f"probability_{i}", f"rawPrediction_{i}")
-            predicted.append(F.when(F.col(f"prediction_{i}") == 1.0, F.lit(category)))
+        with ThreadPoolExecutor(max_workers=max(1, min(len(wanted), 8))) as pool:
+            fitted = list(pool.map(fit, wanted))
     finally:
         train.unpersist()
+    predicted = []
+    for i, category, model in fitted:
+        everything = model.transform(everything).drop(f"probability_{i}", f"rawPrediction_{i}")
+        predicted.append(F.when(F.col(f"prediction_{i}") == 1.0, F.lit(category)))
     chosen = F.array_sort(F.filter(F.array(*predicted), lambda c: c.isNotNull())) if predicted \
         else F.array().cast("array<string>")
     return (everything.select("notebook_path", chosen.alias("predicted"))
