@@ -31,9 +31,9 @@ from codetrawl.streaming import streams
 # Stamp written into extracted_at, analyzed_at and updated_at by the jobs.
 DEFAULT_RUN_TS = datetime(2026, 7, 1, 0, 0, 0, tzinfo=timezone.utc)
 
-# Path fetched by the notebook_lookup job: a path with a space and an
-# apostrophe, to show that lookups bind the path as a value.
-LOOKUP_PATH = "/Repos/production/ops-metrics-736ae249/common/Owner's notebook"
+# Path fetched by the notebook_lookup job: a notebook whose name holds
+# spaces and colons, which the lookup binds as a value, never as SQL text.
+LOOKUP_PATH = "/Repos/production/risk-forecast-17156075/reports/Untitled Notebook 2026-04-24 10:46:25"
 
 
 def _src(spark: SparkSession, folder: str) -> AuditSources:
@@ -453,3 +453,10 @@ def triage_severity_model(spark: SparkSession, folder: str) -> DataFrame:
 def category_classifier(spark: SparkSession, folder: str) -> DataFrame:
     s = _src(spark, folder)
     return learning.category_classifier(_inventory(s), _analyses(s))
+
+
+def rule_model_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """Offline rules against the latest successful model review, per category."""
+    s = _src(spark, folder)
+    inventory = _inventory(s)
+    return rules.rule_model_agreement(rules.detect_issues(inventory), _analyses(s))

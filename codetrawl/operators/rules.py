@@ -74,3 +74,31 @@ def detect_issues(inventory: DataFrame, rules: list[Rule] | None = None) -> Data
         categories.alias("issue_categories"),
         reasoning.alias("reasoning"),
         F.lit("").alias("optimized_code"))
+
+
+def rule_model_agreement(rule_findings: DataFrame, analyses: DataFrame) -> DataFrame:
+    """Per category, how the offline rules compare with model reviews.
+
+    Over notebooks with a successful review: ``both`` (rule and review name
+    the category), ``rule_only``, ``model_only``, and the rule's precision
+    and recall against the review.  Pairs are formed inside each notebook's
+    own category sets, so no notebook is compared with another.
+    """
+    reviewed = analyses.filter(F.col("success")).select(
+        "notebook_path",
+        F.array_distinct(F.filter("issue_categories", lambda c: c.isNotNull())).alias("model"))
+    rules_set = rule_findings.select("notebook_path", F.col("issue_categories").alias("rule"))
+    joined = reviewed.join(rules_set, "notebook_path", "inner")
+    tagged = joined.select(F.explode(F.array_union("model", "rule")).alias("category"),
+                           "model", "rule")
+    in_model = F.array_contains("model", F.col("category"))
+    in_rule = F.array_contains("rule", F.col("category"))
+    agg = tagged.groupBy("category").agg(
+        F.count_if(in_model & in_rule).alias("both"),
+        F.count_if(in_rule & ~in_model).alias("rule_only"),
+        F.count_if(in_model & ~in_rule).alias("model_only"))
+    both = F.col("both")
+    return agg.select(
+        "category", "both", "rule_only", "model_only",
+        F.when(both + F.col("rule_only") > 0, both / (both + F.col("rule_only"))).alias("precision"),
+        F.when(both + F.col("model_only") > 0, both / (both + F.col("model_only"))).alias("recall"))
