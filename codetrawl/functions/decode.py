@@ -9,7 +9,7 @@ including a leading byte-order mark, CR characters and white space.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from codetrawl.functions.text import code_points
@@ -51,3 +51,31 @@ def decode_payload(payload: Column) -> tuple[Column, Column, Column]:
     status = export_status(payload)
     text = F.when(status == OK, decoded_text(payload))
     return status, text, F.when(status == OK, code_points(text))
+
+
+def with_decoded(df: DataFrame, payload: str = "payload") -> DataFrame:
+    """Add status, code_content and size_bytes for column ``payload``.
+
+    The base64 decode runs once per row in its own projection; status, text
+    and size are derived from its result.
+    """
+    keep = df.columns
+    p = F.col(payload)
+    staged = df.select(*keep, F.when(is_strict_base64(p), F.try_to_binary(p, F.lit("base64")))
+                       .alias("_bytes"))
+    text = F.col("_bytes").cast("string")
+    status = (
+        F.when(p.isNull(), F.lit(EXPORT_FAILED))
+        .when(p == "", F.lit(EMPTY))
+        .when(F.col("_bytes").isNull(), F.lit(BAD_BASE64))
+        .when(~F.is_valid_utf8(text), F.lit(BAD_UTF8))
+        .when(F.length(F.col("_bytes")) == 0, F.lit(EMPTY))
+        .otherwise(F.lit(OK)))
+    staged = staged.select(*keep, "_bytes", status.alias("status"))
+    ok = F.col("status") == OK
+    decoded = F.when(ok, F.col("_bytes").cast("string"))
+    derived = F.struct(F.col("status"), decoded.alias("code_content"),
+                       F.when(ok, code_points(decoded)).alias("size_bytes"))
+    # Emitted by a generator so that later filters on the status are not
+    # rewritten into the decode stage, which would decode every payload twice.
+    return staged.select(*keep, F.inline(F.array(derived)))

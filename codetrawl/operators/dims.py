@@ -1,11 +1,15 @@
-"""Size-checked broadcasting of small dimension tables.
+"""Joins to small dimension tables.
 
 Configuration tables (scan roots, audit runs, fix guidance) are joined to
 fact tables whose keys are heavily skewed: one root can own a third of all
-listing rows.  Broadcasting the dimension side removes the shuffle and with it
-the skew, but only when its size is proven small.  The check counts rows of
-the dimension (a tiny job); above the bound the join is left to the planner,
-whose adaptive execution splits skewed partitions instead.
+listing rows.  Broadcasting the dimension side removes the shuffle, and with
+it the skew, but only when its size is known to be small.  Spark makes that
+check itself: the planner broadcasts a side whose estimated size is below
+``spark.sql.autoBroadcastJoinThreshold``, and adaptive execution re-checks
+the measured size at runtime and otherwise keeps a sort-merge join, whose
+skewed partitions it splits.  So the jobs' dimension joins carry no hint;
+:func:`bounded_broadcast` is for callers that want the check explicit, for
+example on a table whose size the planner cannot estimate.
 """
 
 from __future__ import annotations
@@ -13,12 +17,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows broadcast without further thought: a few MB at most
-# for the narrow projections that are broadcast.
+# Largest number of rows broadcast by an explicit, counted check.
 MAX_BROADCAST_ROWS = 100_000
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast for ``df`` when it holds at most ``max_rows`` rows."""
+    """Hint a broadcast for ``df`` after counting that it holds at most
+    ``max_rows`` rows.  Costs one small job; for tables of unknown origin."""
     rows = df.limit(max_rows + 1).count()
     return F.broadcast(df) if rows <= max_rows else df

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from codetrawl.functions.text import is_below, language_or_default, name_filter, name_of
-from codetrawl.operators.dims import bounded_broadcast
 from codetrawl.schemas import OBJECT_TYPES
 
 NOTEBOOK = "NOTEBOOK"
@@ -32,7 +31,7 @@ def notebook_discovery(scan_roots: DataFrame, workspace_objects: DataFrame) -> D
     The aggregation on (root, path) is partial before its shuffle, so exact
     repeats and per-root copies collapse map-side.
     """
-    roots = bounded_broadcast(
+    roots = (
         scan_roots.filter(F.col("enabled")).select("root_id", "root_path"))
     per_root = (notebook_rows(workspace_objects)
                 .groupBy("scan_root_id", "path")
@@ -52,7 +51,7 @@ def found_per_root(scan_roots: DataFrame, workspace_objects: DataFrame) -> DataF
              .agg(F.count_distinct("path").alias("found")))
     roots = scan_roots.select("root_id", "root_path", "enabled")
     return (roots
-            .join(bounded_broadcast(found), roots.root_id == found.scan_root_id, "left")
+            .join(found, roots.root_id == found.scan_root_id, "left")
             .select("root_id", "root_path", "enabled",
                     F.coalesce(F.col("found"), F.lit(0)).cast("bigint").alias("found")))
 
@@ -96,7 +95,7 @@ def validate_listing(scan_roots: DataFrame, workspace_objects: DataFrame) -> Dat
     # One copy of each group passes; the others are 'repeat'.  Expand the
     # extra copies back to rows with a sequence, which keeps the row count.
     rows = copies.select(*cols, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy"))
-    roots = bounded_broadcast(scan_roots.select("root_id", "root_path", "enabled"))
+    roots = scan_roots.select("root_id", "root_path", "enabled")
     joined = rows.join(roots, rows.scan_root_id == roots.root_id, "left")
     name = name_of(F.col("path"))
     outcome = (

@@ -30,10 +30,10 @@ def run_timestamp(run_ts: datetime | None) -> Column:
 
 def decode_exports(notebook_exports: DataFrame) -> DataFrame:
     """Every export with its decode status, text and code-point size."""
-    status, text, size = decode.decode_payload(F.col("payload"))
-    return notebook_exports.select(
-        "export_id", "path", "run_id", "exported_at",
-        status.alias("status"), text.alias("code_content"), size.alias("size_bytes"),
+    exports = notebook_exports.select("export_id", "path", "run_id", "exported_at", "payload",
+                                      "error")
+    return decode.with_decoded(exports).select(
+        "export_id", "path", "run_id", "exported_at", "status", "code_content", "size_bytes",
         "error")
 
 
@@ -109,14 +109,11 @@ def extract(scan_roots: DataFrame, workspace_objects: DataFrame, notebook_export
     exports = notebook_exports.join(
         candidates.select(F.col("notebook_path").alias("path")), "path", "left_semi")
     latest = latest_exports(exports)
-    judged = candidates.join(latest, candidates.notebook_path == latest.path, "left")
-    status = decode.export_status(F.col("payload"))
-    outcome = F.when(F.col("export_id").isNull(), F.lit(NO_EXPORT)).otherwise(status)
-    judged = judged.select(
-        "notebook_path", "notebook_name", "language",
-        outcome.alias("outcome"),
-        F.when(outcome == decode.OK, decode.decoded_text(F.col("payload"))).alias("code_content"),
-        "error")
+    judged = decode.with_decoded(
+        candidates.join(latest, candidates.notebook_path == latest.path, "left"))
+    outcome = F.when(F.col("export_id").isNull(), F.lit(NO_EXPORT)).otherwise(F.col("status"))
+    judged = judged.select("notebook_path", "notebook_name", "language",
+                           outcome.alias("outcome"), "code_content", "error")
     return Extraction(judged, run_ts)
 
 

@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from codetrawl.functions.text import round_half_up_ratio
-from codetrawl.operators.dims import bounded_broadcast
 from codetrawl.operators.extract import run_timestamp
 from codetrawl.operators.ranking import with_position
 
@@ -67,13 +66,13 @@ def build_patterns(results: DataFrame, fix_guidance: DataFrame,
     category's text, else that of OTHER) and updated_at.
     """
     per = _per_category(issue_mentions(results), "issue_category")
-    guidance = bounded_broadcast(fix_guidance.select("category", "guidance"))
+    guidance = fix_guidance.select("category", "guidance")
     key = "__guidance_key"
     other = (fix_guidance.filter(F.col("category") == "OTHER")
              .select(F.lit(1).alias(key), F.col("guidance").alias("other_text")))
     joined = (per.join(guidance, per.issue_category == guidance.category, "left")
               .withColumn(key, F.lit(1))
-              .join(bounded_broadcast(other), key, "left"))
+              .join(other, key, "left"))
     return joined.select(
         F.col("issue_category").alias("pattern_name"),
         F.col("mentions").cast("int").alias("occurrence_count"),

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from codetrawl.functions import decode
 from codetrawl.functions.text import severity_band
 from codetrawl.operators.analysis import distinct_calls, latest_call, parse_replies
-from codetrawl.operators.dims import bounded_broadcast
 
 
 def _calls(model_replies: DataFrame, columns: list[str]) -> DataFrame:
@@ -55,7 +54,7 @@ def token_usage_by_run(model_replies: DataFrame, audit_runs: DataFrame) -> DataF
         F.count_if(F.col("error").isNotNull()).alias("errors"),
         F.coalesce(F.sum("prompt_tokens"), F.lit(0)).cast("bigint").alias("prompt_tokens"),
         F.coalesce(F.sum("completion_tokens"), F.lit(0)).cast("bigint").alias("completion_tokens"))
-    runs = bounded_broadcast(audit_runs.select("run_id", "run_kind", "started_at"))
+    runs = audit_runs.select("run_id", "run_kind", "started_at")
     return agg.join(runs, "run_id", "left").select(
         "run_id", "model", "run_kind", "started_at", "calls", "errors", "prompt_tokens",
         "completion_tokens")
@@ -88,7 +87,7 @@ def run_failure_rates(model_replies: DataFrame, audit_runs: DataFrame) -> DataFr
         F.count_if(F.col("has_reply") & ~F.col("success")).alias("parse_failures"),
         F.count_if(F.col("success")).alias("successes"))
     runs = audit_runs.select("run_id", "run_kind", "model")
-    joined = runs.join(bounded_broadcast(agg), "run_id", "left")
+    joined = runs.join(agg, "run_id", "left")
     zero = F.lit(0).cast("bigint")
     calls_col = F.coalesce(F.col("calls"), zero)
     failures = F.coalesce(F.col("transport_errors"), zero) + F.coalesce(F.col("parse_failures"), zero)
@@ -104,8 +103,7 @@ def late_replies(model_replies: DataFrame, audit_runs: DataFrame) -> DataFrame:
     """Calls received after their run ended, with the delay in minutes."""
     calls = model_replies.filter(F.col("received_at").isNotNull()).select(
         "call_id", "run_id", "notebook_path", "received_at").dropDuplicates(["call_id"])
-    runs = bounded_broadcast(audit_runs.filter(F.col("ended_at").isNotNull())
-                             .select("run_id", "ended_at"))
+    runs = audit_runs.filter(F.col("ended_at").isNotNull()).select("run_id", "ended_at")
     late = calls.join(runs, "run_id", "inner").filter(F.col("received_at") > F.col("ended_at"))
     delay = (F.unix_micros("received_at") - F.unix_micros("ended_at")) / F.lit(60_000_000.0)
     return late.select("call_id", "run_id", "notebook_path", "received_at", "ended_at",
@@ -128,8 +126,8 @@ def category_spelling_variants(model_replies: DataFrame, fix_guidance: DataFrame
     elements = calls.select("call_id", F.explode("issue_categories").alias("variant")) \
         .filter(F.col("variant").isNotNull())
     per_call = elements.groupBy("variant", "call_id").agg(F.count(F.lit(1)).alias("m"))
-    known = bounded_broadcast(fix_guidance.select(F.col("category").alias("canonical")))
-    exact = bounded_broadcast(fix_guidance.select(F.col("category").alias("variant")))
+    known = fix_guidance.select(F.col("category").alias("canonical"))
+    exact = fix_guidance.select(F.col("category").alias("variant"))
     folded = F.upper(F.regexp_replace("variant", r"^\s+|\s+$", ""))
     candidates = (per_call.join(exact, "variant", "left_anti")
                   .join(known, folded == F.col("canonical"), "inner"))
@@ -185,7 +183,7 @@ def pattern_trend_by_run(model_replies: DataFrame, audit_runs: DataFrame) -> Dat
         F.count(F.lit(1)).alias("m"))
     agg = per_nb.groupBy("run_id", "category").agg(
         F.sum("m").cast("bigint").alias("mentions"), F.count(F.lit(1)).alias("notebooks"))
-    runs = bounded_broadcast(audit_runs.select("run_id", "started_at"))
+    runs = audit_runs.select("run_id", "started_at")
     return agg.join(runs, "run_id", "left").select("run_id", "started_at", "category",
                                                    "mentions", "notebooks")
 
@@ -200,9 +198,8 @@ def run_coverage(audit_runs: DataFrame, notebook_exports: DataFrame,
                                  F.col("reply").isNotNull().alias("answered"))
     per_call = calls.groupBy("run_id", "path").agg(F.max("answered").alias("answered"))
     # A call made by a resume run settles the notebook for the run it resumes.
-    resumes = bounded_broadcast(audit_runs.filter(F.col("resumed_run_id").isNotNull())
-                                .select(F.col("run_id").alias("resume_id"),
-                                        F.col("resumed_run_id")))
+    resumes = (audit_runs.filter(F.col("resumed_run_id").isNotNull())
+               .select(F.col("run_id").alias("resume_id"), F.col("resumed_run_id")))
     called_by_resume = (per_call.join(resumes, per_call.run_id == resumes.resume_id, "inner")
                         .select(F.col("resumed_run_id").alias("run_id"), "path"))
     settled = per_call.select("run_id", "path").unionByName(called_by_resume).distinct() \
@@ -227,7 +224,7 @@ def run_coverage(audit_runs: DataFrame, notebook_exports: DataFrame,
 def resume_stopped_run(audit_runs: DataFrame, notebook_exports: DataFrame,
                        model_replies: DataFrame) -> DataFrame:
     """Notebooks a stopped run still owes a model call, with the export to send."""
-    stopped = bounded_broadcast(audit_runs.filter(F.col("ended_at").isNull()).select("run_id"))
+    stopped = audit_runs.filter(F.col("ended_at").isNull()).select("run_id")
     exports = notebook_exports.join(stopped, "run_id", "left_semi")
     good = exports.filter(decode.export_status(F.col("payload")) == decode.OK)
     due = (good.groupBy("run_id", "path")

@@ -29,7 +29,6 @@ from pyspark.sql.types import StructType
 from codetrawl.functions import decode
 from codetrawl.functions.replies import with_parsed_reply
 from codetrawl.functions.text import code_points
-from codetrawl.operators.dims import bounded_broadcast
 from codetrawl.operators.discovery import NOTEBOOK, notebook_discovery
 from codetrawl.operators.extract import run_timestamp
 
@@ -154,7 +153,7 @@ def failure_rates(windows: DataFrame) -> DataFrame:
 def latest_exports_stream(exports: DataFrame, candidates: DataFrame) -> DataFrame:
     """Per in-scope path, its latest export by (exported_at, export_id)."""
     scope = candidates.select(F.col("notebook_path").alias("path"))
-    in_scope = exports.join(bounded_broadcast(scope), "path", "left_semi")
+    in_scope = exports.join(scope, "path", "left_semi")
     return (in_scope.groupBy("path")
             .agg(_latest(["export_id", "exported_at", "payload", "error"],
                          ["exported_at", "export_id"]).alias("e"))
