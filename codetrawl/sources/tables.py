@@ -44,8 +44,13 @@ def spread_small_scan(df: DataFrame, key: str) -> DataFrame:
     A scan that already splits into enough partitions is left alone, so
     large inputs pay no extra shuffle.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) leave the scan as is.
+        return df
+    if partitions >= slots:
         return df
     return df.repartition(slots, key)
 
