@@ -233,3 +233,23 @@ def test_review_sample(spark, world):
     assert got == Counter({k: min(5, v) for k, v in sizes.items()})
     for r in a:
         assert band(results[r["notebook_path"]]["severity_score"]) == r["band"]
+
+
+def test_rule_model_agreement(spark, world):
+    folder, _, _, results = world
+    from codetrawl.operators.rules import DEFAULT_RULES
+
+    got = {r["category"]: (r["both"], r["rule_only"], r["model_only"])
+           for r in catalog.rule_model_agreement(spark, folder).collect()}
+    rule_rows = {r["notebook_path"]: set(r["issue_categories"])
+                 for r in catalog.offline_rule_detection(spark, folder).collect()}
+    expected = defaultdict(lambda: [0, 0, 0])
+    for path, e in results.items():
+        if not e["success"]:
+            continue
+        model = {c for c in e["issue_categories"] if c is not None}
+        rule = rule_rows[path]
+        for c in model | rule:
+            expected[c][0 if (c in model and c in rule) else 1 if c in rule else 2] += 1
+    assert got == {c: tuple(v) for c, v in expected.items()}
+    assert {r.category for r in DEFAULT_RULES} >= {c for c, v in got.items() if v[1]}
