@@ -4,9 +4,13 @@
 Instead the rows are range-partitioned on the order keys and sorted inside
 each partition; a row's position is its index within its partition plus the
 number of rows in all earlier partitions.  The per-partition counts form a
-table with one row per partition, which is broadcast back.  Both uses of the
-sorted rows read the same range-partitioned shuffle output (the exchange is
-reused), so the counts and the rows always agree.
+table with one row per partition, which is broadcast back.
+
+Range bounds come from sampling, and Spark seeds that sample per execution,
+so two executions of the same sort may split the rows differently.  The
+sorted rows are therefore written once as a reliable checkpoint, with their
+partition id and position fixed, and both the counts and the output read
+that one copy.
 
 The order must be total (end with a unique key) for positions to be stable.
 """
@@ -16,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from codetrawl.session import checkpoint_dir
+
 _PID = "__rank_pid"
 _POS = "__rank_pos"
 
@@ -28,10 +34,12 @@ def with_position(df: DataFrame, order: list[Column], name: str = "rank",
                   partitions: int | None = None) -> DataFrame:
     """Add column ``name``: the 1-based position of each row in ``order``."""
     n = partitions or _partitions(df)
+    checkpoint_dir(df.sparkSession)
     ordered = (df.repartitionByRange(n, *order)
                .sortWithinPartitions(*order)
                .withColumn(_PID, F.spark_partition_id())
-               .withColumn(_POS, F.monotonically_increasing_id()))
+               .withColumn(_POS, F.monotonically_increasing_id())
+               .checkpoint(eager=True))
     counts = ordered.groupBy(_PID).agg(F.count(F.lit(1)).alias("__n"))
     before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(_PID, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
