@@ -23,7 +23,7 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     with open(os.path.join(JOBS_DIR, f"{name}.sql")) as f:
         return f.read()
 
