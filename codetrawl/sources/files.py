@@ -16,6 +16,7 @@ GCS, ...).  Paths are returned relative to the root, exactly as named.
 from __future__ import annotations
 
 import os
+import warnings
 from collections.abc import Iterator
 
 import pandas as pd
@@ -104,3 +105,32 @@ def undecodable_files(spark: SparkSession, root: str) -> DataFrame:
     """Files under ``root`` whose bytes are not UTF-8 (file_path)."""
     raw = read_files(list_files(spark, root), root)
     return raw.filter(~F.is_valid_utf8(F.col("content").cast("string"))).select("file_path")
+
+
+def scan_source_trees(spark: SparkSession, roots: list[str]) -> DataFrame:
+    """Sources under several roots, tagged with ``root``; duplicates kept.
+
+    Overlapping roots list a file once per root, as a multi-root crawl does.
+    A root that does not exist or cannot be read is skipped with a warning
+    and the other roots still load.
+    """
+    import pyarrow.fs as pafs
+
+    scans = []
+    for root in roots:
+        try:
+            fs, base = filesystem(root)
+            if fs.get_file_info(base).type != pafs.FileType.Directory:
+                raise FileNotFoundError(base)
+        except (OSError, ValueError) as exc:
+            warnings.warn(f"skipping source root {root!r}: {exc}", stacklevel=2)
+            continue
+        scans.append(scan_source_files(spark, root).withColumn("root", F.lit(root)))
+    if not scans:
+        return spark.createDataFrame(
+            [], "file_path string, language string, code_content string, size_bytes bigint, "
+                "root string")
+    out = scans[0]
+    for scan in scans[1:]:
+        out = out.unionByName(scan)
+    return out
