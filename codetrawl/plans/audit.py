@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from codetrawl.functions.replies import ANALYSIS_FIELDS, failure_record, with_parsed_reply
-from codetrawl.operators import analysis, extract, patterns, reports
+from codetrawl.operators import analysis, discovery, extract, patterns, reports, runs
 from codetrawl.operators.extract import run_timestamp
 from codetrawl.operators.inference import run_inference
 from codetrawl.operators.prompts import prompt_text
@@ -38,8 +38,11 @@ class AuditReport:
 
 def run_audit(sources: AuditSources, tables: AuditTables, include: str | None = None,
               exclude: str | None = None, run_ts: datetime | None = None) -> AuditReport:
-    """Write inventory, quarantine, results and patterns, in that order."""
+    """Write inventory, quarantines, results and patterns, in that order."""
     tables.setup()
+    checked = discovery.validate_listing(sources.scan_roots, sources.workspace_objects)
+    tables.write_listing_quarantine(checked.filter(F.col("outcome") != "valid"))
+    tables.write_reply_quarantine(runs.quarantined_replies(sources.model_replies))
     extraction = extract.extract(sources.scan_roots, sources.workspace_objects,
                                  sources.notebook_exports, include, exclude, run_ts)
     tables.write_inventory(extraction.inventory)

@@ -13,6 +13,8 @@ Write rules:
 * patterns: always replaced, also with no rows, so a clean corpus shows no
   stale findings;
 * extraction errors: always replaced;
+* listing and reply quarantines: listing rows and reply calls that failed
+  validation, with the first failing check, always replaced;
 * model calls: the raw replies of the latest live analysis, stored before
   any parsing so no paid call is ever repeated by a later action.
 """
@@ -25,7 +27,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from codetrawl.schemas import EXTRACTION_ERRORS, INVENTORY, MODEL_CALLS, PATTERNS, RESULTS
+from codetrawl.schemas import (
+    EXTRACTION_ERRORS, INVENTORY, LISTING_QUARANTINE, MODEL_CALLS, PATTERNS, REPLY_QUARANTINE,
+    RESULTS,
+)
 
 TABLE_SCHEMAS: dict[str, StructType] = {
     "notebooks_inventory": INVENTORY,
@@ -33,6 +38,8 @@ TABLE_SCHEMAS: dict[str, StructType] = {
     "optimization_patterns": PATTERNS,
     "extraction_errors": EXTRACTION_ERRORS,
     "model_calls": MODEL_CALLS,
+    "listing_quarantine": LISTING_QUARANTINE,
+    "reply_quarantine": REPLY_QUARANTINE,
 }
 
 
@@ -91,6 +98,12 @@ class AuditTables:
     def write_errors(self, errors: DataFrame) -> None:
         self._overwrite(errors, "extraction_errors")
 
+    def write_listing_quarantine(self, rows: DataFrame) -> None:
+        self._overwrite(rows, "listing_quarantine")
+
+    def write_reply_quarantine(self, rows: DataFrame) -> None:
+        self._overwrite(rows, "reply_quarantine")
+
     def write_calls(self, calls: DataFrame) -> None:
         """Store raw model replies once; parsing reads the stored rows."""
         self._overwrite(calls, "model_calls")

@@ -94,6 +94,13 @@ MODEL_CALLS = _struct(
     ("reply", StringType()), ("error", StringType()),
 )
 
+LISTING_QUARANTINE = StructType([*WORKSPACE_OBJECTS.fields, StructField("outcome", StringType(), True)])
+
+REPLY_QUARANTINE = _struct(
+    ("call_id", LongType()), ("run_id", LongType()), ("notebook_path", StringType()),
+    ("outcome", StringType()),
+)
+
 EXTRACTION_ERRORS = _struct(
     ("path", StringType()), ("reason", StringType()), ("error", StringType()),
 )

@@ -34,6 +34,14 @@ def test_end_to_end_writes_and_reruns(spark, sf001):
     assert stored["analysis_results"] == _rows(catalog.results_from_replies(spark, sf001))
     assert stored["optimization_patterns"] == _rows(catalog.aggregate_patterns(spark, sf001))
     assert stored["extraction_errors"] == _rows(catalog.extraction_errors(spark, sf001))
+    quarantined = {r["outcome"]: 0 for r in tables.read("listing_quarantine").collect()}
+    for r in tables.read("listing_quarantine").collect():
+        quarantined[r["outcome"]] += 1
+    counts = {r["outcome"]: r["rows"] for r in catalog.listing_validation(spark, sf001).collect()}
+    assert quarantined == {k: v for k, v in counts.items() if k != "valid"}
+    failed_calls = {r["call_id"] for r in tables.read("reply_quarantine").collect()}
+    parsed = {r["call_id"] for r in catalog.reply_parse(spark, sf001).collect() if not r["success"]}
+    assert failed_calls == parsed
     second = _rows(audit.run_audit(src, tables, run_ts=catalog.DEFAULT_RUN_TS).priority)
     assert first == second == _rows(catalog.priority_matrix(spark, sf001))
     for t, rows in stored.items():
