@@ -46,13 +46,6 @@ def export_status(payload: Column) -> Column:
     )
 
 
-def decode_payload(payload: Column) -> tuple[Column, Column, Column]:
-    """Return (status, code_content, size_bytes); text and size only for 'ok'."""
-    status = export_status(payload)
-    text = F.when(status == OK, decoded_text(payload))
-    return status, text, F.when(status == OK, code_points(text))
-
-
 def with_decoded(df: DataFrame, payload: str = "payload") -> DataFrame:
     """Add status, code_content and size_bytes for column ``payload``.
 
