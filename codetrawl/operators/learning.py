@@ -32,8 +32,11 @@ from pyspark.sql import functions as F
 
 from codetrawl.schemas import CATEGORIES
 
-NUM_FEATURES = 1 << 18
+# Hashed token slots; each fit ships a coefficient vector of this width.
+NUM_FEATURES = 1 << 16
 HOLDOUT_SHARE = 0.25
+# Category models fitted at the same time.
+MAX_PARALLEL_FITS = 4
 
 
 def split_of(path: Column, share: float = HOLDOUT_SHARE) -> Column:
@@ -146,7 +149,7 @@ def category_classifier(inventory: DataFrame, analyses: DataFrame,
     # The per-category fits are independent; submitting them from several
     # threads lets the scheduler run their jobs side by side.
     try:
-        with ThreadPoolExecutor(max_workers=max(1, min(len(wanted), 8))) as pool:
+        with ThreadPoolExecutor(max_workers=max(1, min(len(wanted), MAX_PARALLEL_FITS))) as pool:
             fitted = list(pool.map(fit, wanted))
     finally:
         train.unpersist()

@@ -52,8 +52,10 @@ def list_files(spark: SparkSession, root: str, partitions: int | None = None) ->
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     seed_df = spark.createDataFrame(seeds, "path string, is_dir boolean")
 
+    # Task code captures the (picklable) filesystem object, so it does not
+    # need this package to be importable on the executors.
     def expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        task_fs, _ = filesystem(root)
+        task_fs = fs
         for batch in batches:
             out = []
             for path, is_dir in zip(batch["path"], batch["is_dir"]):
@@ -69,12 +71,12 @@ def list_files(spark: SparkSession, root: str, partitions: int | None = None) ->
 
 def read_files(files: DataFrame, root: str, partitions: int | None = None) -> DataFrame:
     """Bytes of each listed file: path (relative to root), content (binary)."""
-    _, base = filesystem(root)
+    fs, base = filesystem(root)
     prefix = base.rstrip("/") + "/"
     n = partitions or int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def load(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        task_fs, _ = filesystem(root)
+        task_fs = fs
         for batch in batches:
             rows = []
             for path in batch["path"]:
