@@ -259,10 +259,6 @@ def review_sample_by_band(spark: SparkSession, folder: str, k: int = 25,
 
 
 # ------------------------------------------------------------ runs
-# The two models compared by the model_agreement job: the model that served
-# the first audit runs and its successor.
-MODEL_A = "llm-serve-large-v1"
-MODEL_B = "llm-serve-large-v2"
 
 
 def reply_failure_reasons(spark: SparkSession, folder: str) -> DataFrame:
@@ -301,9 +297,14 @@ def category_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
     return runs.category_spelling_variants(s.model_replies, s.fix_guidance)
 
 
-def model_agreement(spark: SparkSession, folder: str, model_a: str = MODEL_A,
-                    model_b: str = MODEL_B) -> DataFrame:
-    return runs.model_agreement(_src(spark, folder).model_replies, model_a, model_b)
+def model_agreement(spark: SparkSession, folder: str, model_a: str | None = None,
+                    model_b: str | None = None) -> DataFrame:
+    """Compare two models; by default the first two models the audit runs
+    used, in order of their first run."""
+    s = _src(spark, folder)
+    if model_a is None or model_b is None:
+        model_a, model_b = runs.first_two_models(s.audit_runs)
+    return runs.model_agreement(s.model_replies, model_a, model_b)
 
 
 def severity_change_between_runs(spark: SparkSession, folder: str) -> DataFrame:

@@ -136,6 +136,17 @@ def category_spelling_variants(model_replies: DataFrame, fix_guidance: DataFrame
         F.count(F.lit(1)).alias("calls"))
 
 
+def first_two_models(audit_runs: DataFrame) -> tuple[str | None, str | None]:
+    """The first two models the audit runs used, ordered by their first run.
+
+    Reads the small run table only (one row per model reaches the driver).
+    """
+    firsts = (audit_runs.groupBy("model").agg(F.min("started_at").alias("first"))
+              .orderBy("first", "model").limit(2).collect())
+    names = [r["model"] for r in firsts] + [None, None]
+    return names[0], names[1]
+
+
 def model_agreement(model_replies: DataFrame, model_a: str, model_b: str) -> DataFrame:
     """Latest successful analyses of two models, compared per notebook."""
     parsed = parse_replies(model_replies).filter(F.col("model").isin(model_a, model_b))

@@ -253,3 +253,31 @@ def test_rule_model_agreement(spark, world):
             expected[c][0 if (c in model and c in rule) else 1 if c in rule else 2] += 1
     assert got == {c: tuple(v) for c, v in expected.items()}
     assert {r.category for r in DEFAULT_RULES} >= {c for c, v in got.items() if v[1]}
+
+
+def test_model_agreement(spark, world):
+    folder, _, replies, _ = world
+    runs = read_table(spark, folder, "audit_runs").collect()
+    firsts = {}
+    for r in runs:
+        firsts[r["model"]] = min(firsts.get(r["model"], r["started_at"]), r["started_at"])
+    model_a, model_b = sorted(firsts, key=lambda m: (firsts[m], m))[:2]
+    latest = {}
+    for r in replies.values():
+        if r["parsed"]["success"] and r["model"] in (model_a, model_b):
+            k = (r["notebook_path"], r["model"])
+            if k not in latest or (r["requested_at"], r["call_id"]) > (latest[k]["requested_at"], latest[k]["call_id"]):
+                latest[k] = r
+    expected = {}
+    for (path, model), r in latest.items():
+        if model != model_a or (path, model_b) not in latest:
+            continue
+        a, b = r["parsed"], latest[(path, model_b)]["parsed"]
+        ca = sorted({c for c in a["issue_categories"] if c is not None})
+        cb = sorted({c for c in b["issue_categories"] if c is not None})
+        expected[path] = (a["severity_score"], b["severity_score"],
+                          band(a["severity_score"]) == band(b["severity_score"]), ca, cb, ca == cb)
+    got = {r["notebook_path"]: (r["score_a"], r["score_b"], r["same_band"], r["categories_a"],
+                                r["categories_b"], r["same_categories"])
+           for r in catalog.model_agreement(spark, folder).collect()}
+    assert got == expected
