@@ -281,3 +281,117 @@ def test_model_agreement(spark, world):
                                 r["categories_b"], r["same_categories"])
            for r in catalog.model_agreement(spark, folder).collect()}
     assert got == expected
+
+
+def test_language_and_root_rollups(spark, world):
+    folder, inventory, _, results = world
+    by_lang = defaultdict(list)
+    for path, e in results.items():
+        by_lang[inventory[path]["language"]].append(e)
+    expected = {lang: (len(es), sum(not e["success"] for e in es),
+                       sum(e["severity_score"] >= 7 for e in es),
+                       half_up(sum(e["severity_score"] for e in es), len(es), 2))
+                for lang, es in by_lang.items()}
+    got = {r["language"]: (r["notebooks"], r["failed"], r["high_severity"], r["avg_severity"])
+           for r in catalog.severity_by_language(spark, folder).collect()}
+    assert got == expected
+    found = defaultdict(set)
+    for r in catalog.notebook_discovery(spark, folder).collect():
+        if r["notebook_path"] in results:
+            found[r["root_id"]].add(r["notebook_path"])
+    expected = {}
+    for root, paths in found.items():
+        es = [results[p] for p in paths]
+        expected[root] = (len(es), sum(e["severity_score"] >= 7 for e in es),
+                          sum(not e["success"] for e in es), max(e["severity_score"] for e in es),
+                          half_up(sum(e["severity_score"] for e in es), len(es), 2))
+    got = {r["root_id"]: (r["notebooks"], r["high_severity"], r["failed"], r["max_severity"],
+                          r["avg_severity"]) for r in catalog.severity_by_root(spark, folder).collect()}
+    assert got == expected
+
+
+def test_directory_hotspots(spark, world):
+    folder, _, _, results = world
+    per = defaultdict(lambda: [0, 0, 0])
+    for path, e in results.items():
+        f = path[:path.rfind("/")]
+        per[f][0] += 1
+        per[f][1] += e["severity_score"] >= 7
+        per[f][2] += len(e["issue_categories"])
+    order = sorted(per, key=lambda f: (-per[f][1], -per[f][0], f.encode("utf-8")))[:20]
+    got = [(r["rank"], r["folder"], r["notebooks"], r["high_severity"], r["mentions"])
+           for r in catalog.directory_hotspots(spark, folder).orderBy("rank").collect()]
+    assert got == [(i + 1, f, *per[f]) for i, f in enumerate(order)]
+
+
+def test_comparison_and_lookup(spark, world):
+    folder, inventory, _, results = world
+    got = {r["notebook_path"]: (r["original_code"], r["optimized_code"])
+           for r in catalog.code_comparison(spark, folder).collect()}
+    assert got == {p: (inventory[p]["code_content"], e["optimized_code"] or "No optimization provided")
+                   for p, e in results.items()}
+    path = sorted(results)[0]
+    rows = catalog.notebook_lookup(spark, folder, path=path).collect()
+    assert len(rows) == 1 and rows[0]["code_content"] == inventory[path]["code_content"]
+    # Made-up paths that would break text-pasted SQL or match as patterns.
+    for odd in ["x' OR '1'='1", path.replace("/", "_"), path + " ", "%"]:
+        assert catalog.notebook_lookup(spark, folder, path=odd).collect() == []
+
+
+def test_spelling_variants(spark, world):
+    folder, _, replies, _ = world
+    known = {r["category"] for r in read_table(spark, folder, "fix_guidance").collect()}
+    expected = {}
+    for r in replies.values():
+        p = r["parsed"]
+        if not p["success"]:
+            continue
+        counts = Counter(c for c in p["issue_categories"] if c is not None)
+        for c, n in counts.items():
+            canon = c.strip(" \t\n\r\x0b\x0c").upper()
+            if c not in known and canon in known:
+                m, calls = expected.get(c, (0, set()))
+                expected[c] = (m + n, calls | {r["call_id"]})
+    got = {r["variant"]: (r["canonical"], r["mentions"], r["calls"])
+           for r in catalog.category_spelling_variants(spark, folder).collect()}
+    assert got == {c: (c.strip(" \t\n\r\x0b\x0c").upper(), m, len(calls))
+                   for c, (m, calls) in expected.items()}
+
+
+def test_trend_and_failure_rates(spark, world):
+    folder, _, replies, _ = world
+    last = {}
+    for r in replies.values():
+        k = (r["run_id"], r["notebook_path"])
+        if k not in last or (r["requested_at"], r["call_id"]) > (last[k]["requested_at"], last[k]["call_id"]):
+            last[k] = r
+    expected = defaultdict(lambda: [0, set()])
+    for (run, path), r in last.items():
+        if r["parsed"]["success"]:
+            for c in r["parsed"]["issue_categories"]:
+                expected[(run, c)][0] += 1
+                expected[(run, c)][1].add(path)
+    got = {(r["run_id"], r["category"]): (r["mentions"], r["notebooks"])
+           for r in catalog.pattern_trend_by_run(spark, folder).collect()}
+    assert got == {k: (m, len(p)) for k, (m, p) in expected.items()}
+    rates = {r["run_id"]: r for r in catalog.run_failure_rates(spark, folder).collect()}
+    for run, row in rates.items():
+        calls = [r for r in replies.values() if r["run_id"] == run]
+        te = sum(r["reply"] is None for r in calls)
+        pf = sum(r["reply"] is not None and not r["parsed"]["success"] for r in calls)
+        assert (row["calls"], row["transport_errors"], row["parse_failures"]) == (len(calls), te, pf)
+        assert row["failure_rate"] == ((te + pf) / len(calls) if calls else None)
+
+
+def test_severity_quantiles_within_rank_error(spark, world):
+    folder, inventory, _, results = world
+    scores = defaultdict(list)
+    for path, e in results.items():
+        scores[inventory[path]["language"]].append(e["severity_score"])
+    for r in catalog.approx_severity_quantiles(spark, folder).collect():
+        vals = sorted(scores[r["language"]])
+        n = len(vals)
+        assert r["n"] == n
+        for q, v in ((0.5, r["p50"]), (0.9, r["p90"]), (0.99, r["p99"])):
+            positions = [i + 1 for i, x in enumerate(vals) if x == v]
+            assert positions and min(abs(p - math.ceil(q * n)) for p in positions) <= 0.01 * n
