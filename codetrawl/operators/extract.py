@@ -13,11 +13,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from codetrawl.functions import decode
-from codetrawl.functions.text import code_points
+from codetrawl.functions.text import code_points, round_half_up_ratio
 from codetrawl.operators.discovery import candidate_notebooks, notebook_discovery
 
 NO_EXPORT = "no_export"
@@ -189,8 +189,6 @@ def export_change_feed(notebook_exports: DataFrame) -> DataFrame:
     equality is decided on a 256-bit digest so the sort carries hashes, not
     whole sources.
     """
-    from pyspark.sql import Window
-
     decoded = decode_exports(notebook_exports).filter(F.col("status") == decode.OK)
     decoded = decoded.select("path", "export_id", "run_id", "exported_at", "size_bytes",
                              F.sha2(F.encode(F.col("code_content"), "UTF-8"), 256).alias("digest"))
@@ -207,8 +205,6 @@ def export_change_feed(notebook_exports: DataFrame) -> DataFrame:
 
 def inventory_summary(inventory: DataFrame) -> DataFrame:
     """Count, total size and mean size in 1024-based units; no row if empty."""
-    from codetrawl.functions.text import round_half_up_ratio
-
     agg = inventory.agg(F.count(F.lit(1)).alias("n"), F.sum("size_bytes").alias("s"))
     return agg.filter(F.col("n") > 0).select(
         F.col("n").cast("bigint").alias("total_notebooks"),
@@ -221,7 +217,7 @@ def largest_notebooks(inventory: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` largest notebooks, ties by path; a per-partition top-k."""
     top = inventory.select("notebook_path", "language", "size_bytes") \
         .orderBy(F.col("size_bytes").desc(), F.col("notebook_path").asc()).limit(n)
-    from pyspark.sql import Window
+    # At most n rows remain, so a single ordered window is bounded.
     w = Window.orderBy(F.col("size_bytes").desc(), F.col("notebook_path").asc())
     return top.select(F.row_number().over(w).cast("int").alias("rank"),
                       "notebook_path", "language", "size_bytes")
