@@ -63,11 +63,13 @@ def _patterns(s: AuditSources) -> DataFrame:
 
 # ------------------------------------------------------------ discovery
 def notebook_discovery(spark: SparkSession, folder: str) -> DataFrame:
+    """Notebooks found under each enabled scan root, one row per root and path."""
     s = _src(spark, folder)
     return discovery.notebook_discovery(s.scan_roots, s.workspace_objects)
 
 
 def found_per_root(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct notebook paths listed per scan root, enabled or not."""
     s = _src(spark, folder)
     return discovery.found_per_root(s.scan_roots, s.workspace_objects)
 
@@ -81,180 +83,220 @@ def name_filter(spark: SparkSession, folder: str, include: str | None = "_etl",
 
 
 def listing_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Listing rows per first failing validation check."""
     s = _src(spark, folder)
     return discovery.listing_validation(s.scan_roots, s.workspace_objects)
 
 
 # ------------------------------------------------------------ extraction
 def export_decode(spark: SparkSession, folder: str) -> DataFrame:
+    """Every export with its decode status, text and code-point size."""
     s = _src(spark, folder)
     return extract.decode_exports(s.notebook_exports).drop("error")
 
 
 def latest_export_per_path(spark: SparkSession, folder: str) -> DataFrame:
+    """Each path's most recent export, its decode status and export count."""
     return extract.latest_export_per_path(_src(spark, folder).notebook_exports)
 
 
 def extract_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """The notebook inventory: one decoded, non-empty source per kept path."""
     return _inventory(_src(spark, folder))
 
 
 def extraction_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Kept paths whose source could not be extracted, with a reason code."""
     return _extraction(_src(spark, folder)).errors
 
 
 def error_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """The first ten extraction errors by path and how many more there are."""
     return extract.error_sample(_extraction(_src(spark, folder)).errors)
 
 
 def extraction_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts through discovery, name filter, extraction, failures and empties."""
     s = _src(spark, folder)
     return extract.extraction_funnel(s.scan_roots, s.workspace_objects, s.notebook_exports)
 
 
 def inventory_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Inventory count, total size and mean size in 1024-based units."""
     return extract.inventory_summary(_inventory(_src(spark, folder)))
 
 
 def largest_notebooks(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty largest inventory notebooks, ties by path."""
     return extract.largest_notebooks(_inventory(_src(spark, folder)))
 
 
 def size_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Inventory notebooks and total size per language and power-of-two size."""
     return extract.size_histogram(_inventory(_src(spark, folder)))
 
 
 def export_error_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """Failed exports per run and error kind."""
     return extract.export_error_breakdown(_src(spark, folder).notebook_exports)
 
 
 def export_change_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """For each good export: new, changed or unchanged since the previous one."""
     return extract.export_change_feed(_src(spark, folder).notebook_exports)
 
 
 # ------------------------------------------------------------ analysis
 def reply_parse(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct model call's reply normalised into a typed analysis."""
     return analysis.reply_parse(_src(spark, folder).model_replies)
 
 
 def results_from_replies(spark: SparkSession, folder: str) -> DataFrame:
+    """The analysis results table: one analysis per inventory notebook."""
     return _results(_src(spark, folder))
 
 
 def analysis_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Per notebook, OK or FAILED with score and categories."""
     s = _src(spark, folder)
     return analysis.analysis_status(_inventory(s), s.model_replies)
 
 
 # ------------------------------------------------------------ patterns
 def issue_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per issue category mention of each result."""
     return patterns.issue_mentions(_results(_src(spark, folder)))
 
 
 def aggregate_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    """The optimization patterns table: findings per category with guidance."""
     return _patterns(_src(spark, folder))
 
 
 def pattern_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Mentions, mean severity and notebooks per category, ranked."""
     return patterns.pattern_summary(_results(_src(spark, folder)))
 
 
 def issues_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Mentions and mean severity per category, most frequent first."""
     return patterns.issues_by_category(_results(_src(spark, folder)))
 
 
 def priority_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored patterns banded HIGH, MEDIUM or LOW by mean severity."""
     return patterns.priority_matrix(_patterns(_src(spark, folder)))
 
 
 def guidance_by_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    """Fix guidance of each stored pattern, most frequent first."""
     return patterns.guidance_by_frequency(_patterns(_src(spark, folder)))
 
 
 def category_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of categories reported together, with notebook counts."""
     return patterns.category_cooccurrence(_results(_src(spark, folder)))
 
 
 def approx_notebooks_per_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct notebooks per category from fixed-size sketches."""
     return patterns.approx_notebooks_per_category(_results(_src(spark, folder)))
 
 
 # ------------------------------------------------------------ reports
 def severity_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """High, medium and low counts and the mean score of all results."""
     return reports.severity_distribution(_results(_src(spark, folder)))
 
 
 def results_by_severity(spark: SparkSession, folder: str) -> DataFrame:
+    """All results from most to least severe, ranked."""
     return reports.results_by_severity(_results(_src(spark, folder)))
 
 
 def high_priority_notebooks(spark: SparkSession, folder: str) -> DataFrame:
+    """Results scoring 7 or more, most severe first, ranked."""
     return reports.high_priority_notebooks(_results(_src(spark, folder)))
 
 
 def all_results_provenance(spark: SparkSession, folder: str) -> DataFrame:
+    """All results with model and analysis time, ranked by severity."""
     return reports.all_results_provenance(_results(_src(spark, folder)))
 
 
 def analyzed_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct notebook paths present in the results."""
     return reports.analyzed_paths(_results(_src(spark, folder)))
 
 
 def notebook_lookup(spark: SparkSession, folder: str, path: str = LOOKUP_PATH) -> DataFrame:
+    """Stored analysis and source of one notebook, by its exact path."""
     s = _src(spark, folder)
     return reports.notebook_lookup(_results(s), _inventory(s), path)
 
 
 def code_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Original source next to the rewritten code and findings."""
     s = _src(spark, folder)
     return reports.code_comparison(_results(s), _inventory(s))
 
 
 def severity_by_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Notebooks, failures, high scores and mean score per language."""
     s = _src(spark, folder)
     return reports.severity_by_language(_inventory(s), _analyses(s))
 
 
 def severity_by_root(spark: SparkSession, folder: str) -> DataFrame:
+    """Analysed notebooks and severe findings per enabled scan root."""
     s = _src(spark, folder)
     found = discovery.notebook_discovery(s.scan_roots, s.workspace_objects)
     return reports.severity_by_root(found, _analyses(s))
 
 
 def directory_hotspots(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty folders with the most high-severity notebooks directly inside."""
     return reports.directory_hotspots(_results(_src(spark, folder)))
 
 
 def directory_subtree_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Results rolled up at every folder level of the tree."""
     return reports.directory_subtree_rollup(_analyses(_src(spark, folder)))
 
 
 def unanalyzed_notebooks(spark: SparkSession, folder: str) -> DataFrame:
+    """Inventory notebooks that never received a model call."""
     s = _src(spark, folder)
     return reports.unanalyzed_notebooks(_inventory(s), s.model_replies)
 
 
 def orphan_replies(spark: SparkSession, folder: str) -> DataFrame:
+    """Analysed paths no longer in the inventory, and whether still listed."""
     s = _src(spark, folder)
     return reports.orphan_replies(_inventory(s), s.model_replies, s.workspace_objects)
 
 
 def stale_analyses(spark: SparkSession, folder: str) -> DataFrame:
+    """Notebooks modified after the call their analysis came from."""
     s = _src(spark, folder)
     return reports.stale_analyses(_inventory(s), _analyses(s), s.workspace_objects)
 
 
 def approx_severity_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact count and approximate severity percentiles per language."""
     s = _src(spark, folder)
     return reports.approx_severity_quantiles(_inventory(s), _analyses(s))
 
 
 def approx_code_size_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact count and maximum, approximate size percentiles per language."""
     return reports.approx_code_size_quantiles(_inventory(_src(spark, folder)))
 
 
 def review_sample_by_band(spark: SparkSession, folder: str, k: int = 25,
                           seed: int = 17) -> DataFrame:
+    """A seeded random sample of up to k notebooks per severity band."""
     return reports.review_sample_by_band(_results(_src(spark, folder)), k, seed)
 
 
@@ -262,37 +304,45 @@ def review_sample_by_band(spark: SparkSession, folder: str, k: int = 25,
 
 
 def reply_failure_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """Calls per run and first failing reply check."""
     return runs.reply_failure_reasons(_src(spark, folder).model_replies)
 
 
 def reply_cutoffs(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run, replies cut at the token limit and how many of them failed."""
     return runs.reply_cutoffs(_src(spark, folder).model_replies)
 
 
 def token_usage_by_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Calls, errors and token totals per run and model."""
     s = _src(spark, folder)
     return runs.token_usage_by_run(s.model_replies, s.audit_runs)
 
 
 def retry_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run, notebooks whose call was retried and whether it recovered."""
     return runs.retry_outcomes(_src(spark, folder).model_replies)
 
 
 def run_failure_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run, transport errors, unparseable replies and successes."""
     s = _src(spark, folder)
     return runs.run_failure_rates(s.model_replies, s.audit_runs)
 
 
 def late_replies(spark: SparkSession, folder: str) -> DataFrame:
+    """Replies received after their run ended, with the delay."""
     s = _src(spark, folder)
     return runs.late_replies(s.model_replies, s.audit_runs)
 
 
 def impact_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    """Successful analyses whose stated impact disagrees with their score."""
     return runs.impact_mismatch(_src(spark, folder).model_replies)
 
 
 def category_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Category names that differ from a known one only by case or spaces."""
     s = _src(spark, folder)
     return runs.category_spelling_variants(s.model_replies, s.fix_guidance)
 
@@ -308,50 +358,61 @@ def model_agreement(spark: SparkSession, folder: str, model_a: str | None = None
 
 
 def severity_change_between_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Score changes between a notebook's successive successful analyses."""
     return runs.severity_change_between_runs(_src(spark, folder).model_replies)
 
 
 def pattern_trend_by_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Mentions and notebooks per category in each run."""
     s = _src(spark, folder)
     return runs.pattern_trend_by_run(s.model_replies, s.audit_runs)
 
 
 def run_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run, exported, decoded, called, answered and missing notebooks."""
     s = _src(spark, folder)
     return runs.run_coverage(s.audit_runs, s.notebook_exports, s.model_replies)
 
 
 def resume_stopped_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Notebooks a stopped run still owes a model call, with the export to send."""
     s = _src(spark, folder)
     return runs.resume_stopped_run(s.audit_runs, s.notebook_exports, s.model_replies)
 
 
 # ------------------------------------------------------------ source analysis
 def prompt_build(spark: SparkSession, folder: str) -> DataFrame:
+    """The review prompt of every inventory notebook."""
     return prompts.build_prompts(_inventory(_src(spark, folder)))
 
 
 def offline_rule_detection(spark: SparkSession, folder: str) -> DataFrame:
+    """Analyses from built-in text rules instead of a model."""
     return rules.detect_issues(_inventory(_src(spark, folder)))
 
 
 def identical_code_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of inventory notebooks with exactly the same source."""
     return similarity.identical_code_groups(_inventory(_src(spark, folder)))
 
 
 def near_duplicate_notebooks(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of distinct sources whose line sets are at least 90% alike."""
     return similarity.near_duplicate_notebooks(_inventory(_src(spark, folder)))
 
 
 def run_include_closure(spark: SparkSession, folder: str) -> DataFrame:
+    """Each notebook's includes, everything it reaches and missing targets."""
     return includes.include_closure(_inventory(_src(spark, folder)))
 
 
 def include_graph_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Connected components of notebooks linked by include lines."""
     return includes.include_components(_inventory(_src(spark, folder)))
 
 
 def include_cycles(spark: SparkSession, folder: str) -> DataFrame:
+    """Notebooks that include themselves through a chain, with its length."""
     return includes.include_cycles(_inventory(_src(spark, folder)))
 
 
@@ -364,12 +425,14 @@ def audit_end_to_end(spark: SparkSession, folder: str, database: str = "code_aud
 
 
 def incremental_inventory_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """The inventory kept current by merging each run's exports by path."""
     s = _src(spark, folder)
     candidates = discovery.candidate_notebooks(s.scan_roots, s.workspace_objects)
     return merges.merge_all_runs(s.audit_runs, s.notebook_exports, candidates)
 
 
 def results_merge_latest(spark: SparkSession, folder: str) -> DataFrame:
+    """Results kept as the latest successful analysis per notebook."""
     s = _src(spark, folder)
     state = merges.merge_results(None, merges.parsed_calls(s.model_replies))
     return merges.results_table(state, _inventory(s))
@@ -385,6 +448,7 @@ def _stream_paths(spark: SparkSession, folder: str, name: str) -> streams.Stream
 
 
 def reply_stream_latest_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest analysis per notebook, kept from a stream of replies."""
     paths = _stream_paths(spark, folder, "reply_latest")
     replies = streams.read_stream(spark, folder, "model_replies", MODEL_REPLIES)
     streams.run_to_completion(streams.latest_results_stream(replies), paths)
@@ -393,6 +457,7 @@ def reply_stream_latest_results(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reply_stream_pattern_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Running mentions per category from a stream of replies."""
     paths = _stream_paths(spark, folder, "reply_patterns")
     replies = streams.read_stream(spark, folder, "model_replies", MODEL_REPLIES)
     streams.run_to_completion(streams.pattern_counts_stream(replies), paths)
@@ -401,6 +466,7 @@ def reply_stream_pattern_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reply_failure_rate_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Calls and failures per hour of request time from a reply stream."""
     paths = _stream_paths(spark, folder, "reply_windows")
     replies = streams.read_stream(spark, folder, "model_replies", MODEL_REPLIES)
     streams.run_to_completion(streams.failure_windows_stream(replies), paths)
@@ -408,6 +474,7 @@ def reply_failure_rate_windows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_stream_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """The inventory kept current from a stream of exports."""
     s = _src(spark, folder)
     paths = _stream_paths(spark, folder, "export_inventory")
     candidates = discovery.candidate_notebooks(s.scan_roots, s.workspace_objects)
@@ -419,6 +486,7 @@ def export_stream_inventory(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def listing_stream_discovery(spark: SparkSession, folder: str) -> DataFrame:
+    """Notebook discovery from listing rows arriving as a stream."""
     s = _src(spark, folder)
     paths = _stream_paths(spark, folder, "listing_discovery")
     listing = streams.read_stream(spark, folder, "workspace_objects", WORKSPACE_OBJECTS)
@@ -446,12 +514,14 @@ def analyze_notebooks_live(spark: SparkSession, folder: str, database: str = "co
 
 # ------------------------------------------------------------ learning
 def triage_severity_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores each notebook's chance of a high-severity review from its text."""
     s = _src(spark, folder)
     scores, _ = learning.triage_severity_model(_inventory(s), _analyses(s))
     return scores
 
 
 def category_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicts each notebook's issue categories from its text."""
     s = _src(spark, folder)
     return learning.category_classifier(_inventory(s), _analyses(s))
 
