@@ -10,10 +10,11 @@ first '{' to the last '}' of the text.  The span must be exactly one strict
 JSON object: double quotes, no NaN or Infinity literals, no duplicate keys, no
 raw control characters and nothing after it.  ``try_parse_json`` enforces all
 of that except the last rule, because it stops after the first value; the
-trailing-text rule is enforced by parsing the span inside two array wrappers:
-``[span]`` must hold exactly one element and ``[span,1]`` exactly two.  Any
-text after the object either breaks the first parse or closes the array early,
-which the second parse exposes.
+trailing-text rule is enforced with two array wrappers: ``[span]`` must parse
+to exactly one element and ``[span,1]`` must count exactly two.  Any text
+after the object either breaks the first parse or closes the array early,
+which the count exposes.  The count only skips over elements (the object was
+already validated strictly), so it builds no second value.
 
 Key rules (a missing key is not the same as an explicit null):
 
@@ -52,9 +53,13 @@ _EDGE_SPACE = r"^\s+|\s+$"
 
 
 def json_span(reply: Column) -> Column:
-    """Text from the first '{' to the last '}', or null when there is none."""
+    """Text from the first '{' to the last '}', or null when there is none.
+
+    The last '}' is found from the text after it (``substring_index`` with a
+    negative count searches from the end), so no reversed copy is made.
+    """
     first = F.instr(reply, "{")
-    last = F.length(reply) - F.instr(F.reverse(reply), "}") + 1
+    last = F.length(reply) - F.length(F.substring_index(reply, "}", -1))
     has_span = (first > 0) & (F.instr(reply, "}") > 0) & (last >= first)
     return F.when(has_span, F.substring(reply, first, last - first + 1))
 
@@ -114,9 +119,8 @@ def with_parsed_reply(df: DataFrame, reply: str = "reply",
         *keep, "_span",
         F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), span, F.lit("]"))),
                           "$", "array<variant>").alias("_wrapped"),
-        F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), span, F.lit(",1]"))),
-                          "$", "array<variant>").alias("_probe"))
-    valid_json = F.coalesce((F.array_size("_wrapped") == 1) & (F.array_size("_probe") == 2),
+        F.json_array_length(F.concat(F.lit("["), span, F.lit(",1]"))).alias("_probe"))
+    valid_json = F.coalesce((F.array_size("_wrapped") == 1) & (F.col("_probe") == 2),
                             F.lit(False))
     staged = staged.select(*keep, "_span", valid_json.alias("_valid"),
                            F.when(valid_json, F.element_at("_wrapped", 1)).alias("_obj"))
