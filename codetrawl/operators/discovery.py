@@ -76,14 +76,12 @@ def candidate_notebooks(scan_roots: DataFrame, workspace_objects: DataFrame,
                           include, exclude)
 
 
-# Listing validation outcomes, in the order they are checked.
-LISTING_CHECKS = ["repeat", "unknown_root", "disabled_root", "outside_root",
-                  "not_in_dir", "unknown_type", "no_language"]
-
-
 def validate_listing(scan_roots: DataFrame, workspace_objects: DataFrame) -> DataFrame:
     """Every listing row with the first failing check as ``outcome``.
 
+    Checks, in order: repeat, unknown_root, disabled_root, outside_root,
+    not_in_dir, unknown_type, no_language; rows passing all are 'valid'.
+
     Exact copies are found by numbering the rows of each group of identical
     rows; the group key is the whole row, so the shuffle is spread over all
     distinct rows and a replayed page never forms a hot key.
