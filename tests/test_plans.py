@@ -143,3 +143,32 @@ def test_inventory_merge_is_idempotent_per_run(spark, sf001):
     once = _rows(merges.merged_inventory(state, candidates))
     state = merges.merge_run(state, src.notebook_exports.filter(F.col("run_id") == runs[-1]), candidates)
     assert _rows(merges.merged_inventory(state, candidates)) == once
+
+
+def test_one_backend_call_per_notebook(spark, sf001):
+    calls_dir = tempfile.mkdtemp(prefix="calls-")
+
+    def factory():
+        import os
+        import uuid
+
+        def call(request):
+            # Made-up backend: records each call as a file and answers with no issues.
+            with open(os.path.join(calls_dir, uuid.uuid4().hex), "w") as f:
+                f.write(request["notebook_path"])
+            return '{"issues": [], "reasoning": "ok", "optimized_code": "", "estimated_impact": "low"}'
+        return call
+
+    import os
+
+    inventory = catalog.extract_inventory(spark, sf001)
+    n = inventory.count()
+    tables = _tables(spark, "audit_live")
+    results = audit.analyze_live(inventory, factory, "made-up-model", 4, tables, catalog.DEFAULT_RUN_TS)
+    assert results.count() == n and results.filter(F.col("severity_score") != 0).count() == 0
+    results.collect()
+    called = []
+    for name in os.listdir(calls_dir):
+        with open(os.path.join(calls_dir, name)) as f:
+            called.append(f.read())
+    assert sorted(called) == sorted(r["notebook_path"] for r in inventory.collect())
