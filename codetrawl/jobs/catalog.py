@@ -531,3 +531,15 @@ def rule_model_agreement(spark: SparkSession, folder: str) -> DataFrame:
     s = _src(spark, folder)
     inventory = _inventory(s)
     return rules.rule_model_agreement(rules.detect_issues(inventory), _analyses(s))
+
+
+def listing_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Listing rows set aside by validation, with the first failing check."""
+    s = _src(spark, folder)
+    checked = discovery.validate_listing(s.scan_roots, s.workspace_objects)
+    return checked.filter(F.col("outcome") != "valid")
+
+
+def reply_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct model calls whose reply failed validation, with the outcome."""
+    return runs.quarantined_replies(_src(spark, folder).model_replies)

@@ -395,3 +395,14 @@ def test_severity_quantiles_within_rank_error(spark, world):
         for q, v in ((0.5, r["p50"]), (0.9, r["p90"]), (0.99, r["p99"])):
             positions = [i + 1 for i, x in enumerate(vals) if x == v]
             assert positions and min(abs(p - math.ceil(q * n)) for p in positions) <= 0.01 * n
+
+
+def test_quarantines(spark, world):
+    folder, _, replies, _ = world
+    got = {r["call_id"]: r["outcome"] for r in catalog.reply_quarantine(spark, folder).collect()}
+    assert got == {c: r["parsed"]["outcome"] for c, r in replies.items()
+                   if r["parsed"]["outcome"] != "ok"}
+    counts = Counter(r["outcome"] for r in catalog.listing_quarantine(spark, folder).collect())
+    expected = {r["outcome"]: r["rows"] for r in catalog.listing_validation(spark, folder).collect()
+                if r["outcome"] != "valid"}
+    assert dict(counts) == expected
