@@ -14,6 +14,7 @@ a word repeats the one before (which share of the text looks like that?).
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,14 +25,16 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from codetrawl.llm.tables import per_worker
+
 # Rated documents that the model is fitted on at most, a bounded sample by hash of the id.
-FIT_ROWS = 12_000
+FIT_ROWS = 8_000
 BUCKETS = 1 << 18
 # Shares of word shapes count this much beside the presence of a word.
 SHAPE_SCALE = 8.0
 # Pull of single weights towards zero, so that words seen by chance keep no weight.
 SPARSITY = 6e-4
-STEPS = 300
+STEPS = 150
 REMEMBERED_WORDS = 400_000
 
 _EDGES = re.compile(r"^(\W*)(.*?)(\W*)$", re.S)
@@ -81,26 +84,33 @@ class GradeModel:
 def fit(rows: list[tuple[np.ndarray, np.ndarray]], grades: np.ndarray) -> GradeModel:
     """Fit by accelerated proximal gradient steps on the cumulative-link likelihood."""
     top = int(grades.max(initial=0))
-    doc = np.repeat(np.arange(len(rows)), [len(b) for b, _ in rows])
-    bucket = np.concatenate([b for b, _ in rows]) if len(rows) else np.zeros(0, np.int32)
-    value = np.concatenate([v for _, v in rows]) if len(rows) else np.zeros(0, np.float32)
-    used, bucket = np.unique(bucket, return_inverse=True)
+    n = len(rows)
+    doc = np.repeat(np.arange(n), [len(b) for b, _ in rows])
+    bucket = np.concatenate([b for b, _ in rows]) if n else np.zeros(0, np.int32)
+    value = np.concatenate([v for _, v in rows]) if n else np.zeros(0, np.float32)
     # A word that hardly any rated document holds can't be judged.
-    frequent = np.bincount(bucket, minlength=len(used)) >= max(3, len(rows) // 2000)
-    value = np.where(frequent[bucket], value, 0) if len(used) else value
-
+    frequent = np.bincount(bucket, minlength=BUCKETS) >= max(3, n // 1000)
+    doc, value, bucket = doc[frequent[bucket]], value[frequent[bucket]], bucket[frequent[bucket]]
+    used, bucket = np.unique(bucket, return_inverse=True)
+    weights = np.zeros(BUCKETS)
     above = grades[:, None] > np.arange(top)
-    share = np.clip(above.mean(0), 1e-3, 1 - 1e-3) if len(rows) else np.zeros(0)
+    share = np.clip(above.mean(0), 1e-3, 1 - 1e-3) if n else np.zeros(0)
     thresholds = -np.log(share / (1 - share))
+    if not top or not len(used):
+        return GradeModel(weights, thresholds)
+
+    by_word = np.argsort(bucket, kind="stable")
+    doc_of, value_of = doc[by_word], value[by_word]
+    starts = np.searchsorted(bucket[by_word], np.arange(len(used)))
+    # Rare words may move faster than common ones.
+    rate = 1 / (3 * top * (np.add.reduceat(value_of.astype(float) ** 2, starts) / n + 0.02))
     w = z = np.zeros(len(used))
     momentum = 1.0
-    squares = np.bincount(bucket, value.astype(np.float64) ** 2, len(used)) / max(len(rows), 1)
-    rate = 1 / (0.25 * max(top, 1) * (squares + 0.02) * 12)  # per weight: rare words may move faster
-    for _ in range(STEPS if top else 0):
-        scale = np.bincount(doc, z[bucket] * value, len(rows))
+    for _ in range(STEPS):
+        scale = np.bincount(doc, z[bucket] * value, n)
         # Each threshold asks whether the grade lies above it.
         error = _sigmoid(scale[:, None] - thresholds) - above
-        slope = np.bincount(bucket, error.sum(1)[doc] * value, len(used)) / len(rows)
+        slope = np.add.reduceat(error.sum(1)[doc_of] * value_of, starts) / n
         new = z - rate * slope
         new = np.sign(new) * np.maximum(np.abs(new) - rate * SPARSITY, 0)
         thresholds = np.maximum.accumulate(thresholds + 2 * error.mean(0))
@@ -109,7 +119,6 @@ def fit(rows: list[tuple[np.ndarray, np.ndarray]], grades: np.ndarray) -> GradeM
             following, momentum = 1.0, 1.0
         z = new + (momentum - 1) / following * (new - w)
         w, momentum = new, following
-    weights = np.zeros(BUCKETS)
     weights[used] = w
     return GradeModel(weights, thresholds)
 
@@ -170,11 +179,12 @@ def grade_documents(docs: DataFrame, model: GradeModel, least: int) -> DataFrame
     they get 0 for both.  Columns of ``docs`` with these two names are replaced.
     """
     weights = docs.sparkSession.sparkContext.broadcast((model.weights.tolist(), model.thresholds))
+    name = f"grades {uuid.uuid4()}"
 
     @F.pandas_udf("struct<expected_grade double, tail_probability double>")
     def grade(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         of_bucket, thresholds = weights.value
-        known, judge = _Remembered(of_bucket), GradeModel(np.zeros(0), thresholds)
+        known, judge = per_worker(name, lambda: _Remembered(of_bucket)), GradeModel(np.zeros(0), thresholds)
         for texts in batches:
             chances = judge.chances([place_on_scale(t or "", known) for t in texts])
             chances[[not (t and t.strip()) for t in texts]] = 0

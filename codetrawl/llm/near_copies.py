@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from codetrawl.llm.components import components
-from codetrawl.llm.tables import keep
+from codetrawl.llm.tables import keep, per_worker
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -153,7 +153,7 @@ def _text_key(text: Column) -> Column:
 def _sketched(docs: DataFrame) -> DataFrame:
     """key (of the text), doc_id and sketches of every document that has words."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = _WordHashes()
+        hashes = per_worker("word hashes", _WordHashes)
         for batch in batches:
             out = [x if x is None or not len(x) else order_sketches(x).view(np.int64)
                    for x in (shingles(t.as_py() or "", hashes) for t in batch.column(2))]
@@ -201,7 +201,7 @@ def _links(docs: DataFrame, texts: DataFrame, pairs: DataFrame) -> DataFrame:
         .groupBy("key").agg(F.first("text").alias("text")))
 
     def verify(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes = _WordHashes()
+        hashes = per_worker("word hashes", _WordHashes)
         for frame in frames:
             near = [aligned_similarity(shingles(a, hashes), shingles(b, hashes)) > 0
                     for a, b in zip(frame["text_a"], frame["text_b"])]

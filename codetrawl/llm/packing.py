@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from codetrawl.llm.tables import keep
+from codetrawl.llm.tables import keep, per_worker
 
 SEQUENCE_TOKENS = 4096
 # The id that ends every document.
@@ -38,28 +38,45 @@ TEXTS_AT_ONCE = 256
 REMEMBERED_IDS = 4_000_000
 
 
+def _spelling(word: str) -> tuple[str, str]:
+    """A word's letters in lower case and the point or comma after them, which are tokenised apart.
+
+    Other words are left whole, and so are those with a capital sigma, whose
+    lower case depends on its neighbours in Python but not in tokenizers.
+    """
+    letters, end = (word[:-1], word[-1]) if word[-1:] in (".", ",") else (word, "")
+    return (letters.lower(), end) if letters.isalpha() and "\u03a3" not in letters else (word, "")
+
+
 class _Words(dict):
     """Token ids of words, kept end to end in one array; a word maps to its place."""
 
     def __init__(self, tokenizer):
         self.tokenizer = tokenizer
         self.ends, self.ids = np.zeros(1 << 16, np.int64), np.zeros(1 << 18, np.uint32)
+        self.spelled: dict[str, list[int]] = {}
 
     def learn(self, words: set[str]) -> None:
         """Make sure that all ``words`` are known."""
         new = [w for w in words if w not in self]
         if len(self) and self.ends[len(self) - 1] > REMEMBERED_IDS:
             self.clear()
+            self.spelled = {}
             new = list(words)
-        codes = [code.ids for code in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+        if not new:
+            return
+        spelling = [_spelling(w) for w in new]
+        unknown = list({s for pair in spelling for s in pair if s not in self.spelled})
+        self.spelled.update(zip(unknown, (
+            code.ids for code in self.tokenizer.encode_batch_fast(unknown, add_special_tokens=False))))
+        codes = [self.spelled[letters] + self.spelled[end] if end else self.spelled[letters] for letters, end in spelling]
         known, used = len(self), int(self.ends[len(self) - 1]) if len(self) else 0
         ends = used + np.cumsum([len(c) for c in codes], dtype=np.int64)
-        if len(new):
-            self.ends = _room(self.ends, known + len(new))
-            self.ids = _room(self.ids, int(ends[-1]))
-            self.ends[known:known + len(new)] = ends
-            self.ids[used:ends[-1]] = np.fromiter(chain.from_iterable(codes), np.uint32, int(ends[-1]) - used)
-            self.update(zip(new, range(known, known + len(new))))
+        self.ends = _room(self.ends, known + len(new))
+        self.ids = _room(self.ids, int(ends[-1]))
+        self.ends[known:known + len(new)] = ends
+        self.ids[used:ends[-1]] = np.fromiter(chain.from_iterable(codes), np.uint32, int(ends[-1]) - used)
+        self.update(zip(new, range(known, known + len(new))))
 
     def text(self, words: list[str]) -> np.ndarray:
         at = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
@@ -166,11 +183,12 @@ def _pieces(docs: DataFrame, tokenizer_json: str, capacity: int, with_ids: bool,
             id_col: str, text_col: str) -> DataFrame:
     rows = docs.select(id_col, text_col)
     definition = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
+    name = f"tokens {zlib.crc32(tokenizer_json.encode())}"
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from tokenizers import Tokenizer
 
-        known = _Words(Tokenizer.from_str(definition.value))
+        known = per_worker(name, lambda: _Words(Tokenizer.from_str(definition.value)))
         for batch in batches:
             for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 part = batch.slice(start, TEXTS_AT_ONCE)

@@ -104,48 +104,51 @@ def candidates(text: str) -> Iterator[tuple[int, int, int, list[float]]]:
                 sum(not c.isascii() for c in s), s.count(",") + s.count("/")]
 
 
-class Trees:
-    """Gradient-boosted trees for yes-or-no labels over a few small numbers."""
-
-    def __init__(self, x: np.ndarray, y: np.ndarray):
-        self.bias = float(np.log((y.mean() + 1e-3) / (1 - y.mean() + 1e-3)))
-        self.trees: list = []
-        cuts = [(f, c) for f in range(x.shape[1]) for c in np.unique(np.quantile(x[:, f], np.linspace(0, 0.98, 24)))]
-        sides = np.stack([x[:, f] > c for f, c in cuts], 1).astype(np.float32)
-        score = np.full(len(y), self.bias)
-        for _ in range(TREES):
-            p = 1 / (1 + np.exp(-score))
-            self.trees.append(self._grow(cuts, sides, y - p, p * (1 - p), np.arange(len(y)), DEPTH, score))
-
-    def _grow(self, cuts, sides, gradient, curve, rows, depth, score):
+def fit_trees(x: np.ndarray, y: np.ndarray) -> tuple[float, list]:
+    """Gradient-boosted trees for yes-or-no labels: the starting score and the trees.
+
+    A node is (feature, cut, node if not above, node if above), a leaf a number.
+    """
+    bias = float(np.log((y.mean() + 1e-3) / (1 - y.mean() + 1e-3)))
+    cuts = [(f, float(c)) for f in range(x.shape[1]) for c in np.unique(np.quantile(x[:, f], np.linspace(0, 0.98, 24)))]
+    above = np.stack([x[:, f] > c for f, c in cuts], 1).astype(np.float32)
+    score, trees = np.full(len(y), bias), []
+
+    def grow(rows: np.ndarray, depth: int):
         g, h = gradient[rows], curve[rows]
-        value = RATE * g.sum() / (h.sum() + 1)
         if depth:
-            right_g, right_h = g @ sides[rows], h @ sides[rows]
-            left_g, left_h = g.sum() - right_g, h.sum() - right_h
-            gain = right_g ** 2 / (right_h + 1) + left_g ** 2 / (left_h + 1) - g.sum() ** 2 / (h.sum() + 1)
+            right_g, right_h = g @ above[rows], h @ above[rows]
+            gain = (right_g ** 2 / (right_h + 1) + (g.sum() - right_g) ** 2 / (h.sum() - right_h + 1)
+                    - g.sum() ** 2 / (h.sum() + 1))
             best = int(gain.argmax())
             if gain[best] > 1e-3:
-                right = sides[rows, best] > 0
-                return (*cuts[best], *(self._grow(cuts, sides, gradient, curve, rows[side], depth - 1, score)
-                                       for side in (~right, right)))
+                right = above[rows, best] > 0
+                return (*cuts[best], grow(rows[~right], depth - 1), grow(rows[right], depth - 1))
+        value = float(RATE * g.sum() / (h.sum() + 1))
         score[rows] += value
         return value
 
-    def score(self, x: list[float]) -> float:
-        total = self.bias
-        for node in self.trees:
-            while isinstance(node, tuple):
-                node = node[3] if x[node[0]] > node[1] else node[2]
-            total += node
-        return total
+    for _ in range(TREES):
+        chance = 1 / (1 + np.exp(-score))
+        gradient, curve = y - chance, chance * (1 - chance)
+        trees.append(grow(np.arange(len(y)), DEPTH))
+    return bias, trees
+
+
+def tree_score(model: tuple[float, list], x: list[float]) -> float:
+    total, trees = model
+    for node in trees:
+        while isinstance(node, tuple):
+            node = node[3] if x[node[0]] > node[1] else node[2]
+        total += node
+    return total
 
 
 def _confirmed(start: int, kind: int, end: int, base: list[tuple[int, int, int]]) -> bool:
     return any(k == kind and 2 * (min(end, e) - max(start, s)) > end - start for s, k, e in base)
 
 
-def fit_detector(docs: DataFrame, text_col: str = "text") -> tuple[Trees | None, list[float]]:
+def fit_detector(docs: DataFrame, text_col: str = "text") -> tuple[tuple[float, list] | None, list[float]]:
     """Trees and the score per kind from which a candidate is redacted.
 
     Reads the candidates of a share of the documents, :data:`FIT_CANDIDATES`
@@ -171,11 +174,11 @@ def fit_detector(docs: DataFrame, text_col: str = "text") -> tuple[Trees | None,
     x, y, held = table[:, :-1], table[:, -1], np.arange(len(table)) % 4 == 0
     if not 0 < y[~held].sum() < (~held).sum():
         return None, never
-    trees = Trees(x[~held], y[~held])
+    trees = fit_trees(x[~held], y[~held])
     least = []
     for kind in range(len(KINDS)):
         mine = held & (x[:, 0] == kind)
-        scores = np.array([trees.score(r) for r in x[mine]])
+        scores = np.array([tree_score(trees, r) for r in x[mine]])
         order = np.argsort(-scores, kind="stable")
         pure = np.cumsum(y[mine][order]) / np.arange(1, mine.sum() + 1)
         good = np.flatnonzero((pure >= PRECISION) & (np.append(np.diff(scores[order]), -1) < 0))
@@ -183,12 +186,12 @@ def fit_detector(docs: DataFrame, text_col: str = "text") -> tuple[Trees | None,
     return trees, least
 
 
-def all_spans(text: str, base: list[tuple[int, int, int]], trees: Trees | None, least: list[float]) -> list[tuple[int, int, int]]:
+def all_spans(text: str, base: list[tuple[int, int, int]], trees: tuple[float, list] | None, least: list[float]) -> list[tuple[int, int, int]]:
     """The base spans and the candidates that the trees accept, unless one of the same kind covers them."""
     added = set()
     if trees:
         for start, kind, end, x in candidates(text):
-            if not any(k == kind and s <= start and end <= e for s, k, e in base) and trees.score(x) >= least[kind]:
+            if not any(k == kind and s <= start and end <= e for s, k, e in base) and tree_score(trees, x) >= least[kind]:
                 added.add((start, kind, end))
     return sorted({*base, *added})
 

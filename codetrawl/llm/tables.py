@@ -1,8 +1,12 @@
-"""Reading the corpus tables and keeping intermediate results."""
+"""Reading the corpus tables and keeping results, on shared storage or in a worker."""
 
 from __future__ import annotations
 
+import sys
+import types
 import uuid
+from collections.abc import Callable
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,3 +28,16 @@ def keep(df: DataFrame) -> DataFrame:
     path = f"{checkpoint_dir(df.sparkSession)}/kept-{uuid.uuid4()}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def per_worker(key: str, make: Callable[[], Any]) -> Any:
+    """What ``make`` returns, made once in each Python worker and shared by its tasks.
+
+    Spark hands the tasks of a stage to the same few worker processes, so what
+    one task has loaded or worked out about common words serves the next.  A
+    worker holds one such thing at a time: another ``key`` replaces it.
+    """
+    held = vars(sys.modules.setdefault("_held_by_worker", types.ModuleType("_held_by_worker")))
+    if held.get("key") != key:
+        held.update(key=key, value=make())
+    return held["value"]

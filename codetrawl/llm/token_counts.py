@@ -14,11 +14,14 @@ piece covers counts one token per UTF-8 byte.
 from __future__ import annotations
 
 import os
+import zlib
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from codetrawl.llm.tables import per_worker
+
 WORD_START = "▁"
 # Distinct words whose counts a task remembers at once; beyond it the memory starts afresh.
 REMEMBERED = 500_000
@@ -107,9 +110,10 @@ def token_counts(docs: DataFrame, vocabulary: list[str], id_col: str = "doc_id",
     tokens; repeated rows and null ids are kept; other columns are ignored.
     """
     pieces = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    name = f"pieces {zlib.crc32(chr(0).join(vocabulary).encode())}"
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = _Remembered(piece_counter(pieces.value))
+        tokens = per_worker(name, lambda: _Remembered(piece_counter(pieces.value)))
         for batch in batches:
             n_words, n_tokens = [], []
             for text in batch.column(1):
