@@ -34,58 +34,67 @@ END_ID = 1
 BLOCK_PIECES = 16_384
 # Texts that a task tokenises together.
 TEXTS_AT_ONCE = 256
-# Token ids a task remembers for words it has met; beyond it the memory starts afresh.
-REMEMBERED_IDS = 4_000_000
+# Words whose token ids a worker remembers; beyond it the memory starts afresh.
+REMEMBERED_WORDS = 1_500_000
+# What may follow a word's letters without changing their ids; the blank stands for nothing.
+ENDINGS = " .,"
 
 
-def _spelling(word: str) -> tuple[str, str]:
-    """A word's letters in lower case and the point or comma after them, which are tokenised apart.
+def _spelling(word: str) -> tuple[str, int]:
+    """A word's letters in lower case, and which of :data:`ENDINGS` follows them.
 
-    Other words are left whole, and so are those with a capital sigma, whose
-    lower case depends on its neighbours in Python but not in tokenizers.
+    Letters and punctuation are tokenised apart, so spellings of a word share
+    its ids.  Other words are left whole, and so are those with a capital
+    sigma, whose lower case depends on its neighbours in Python only.
     """
-    letters, end = (word[:-1], word[-1]) if word[-1:] in (".", ",") else (word, "")
-    return (letters.lower(), end) if letters.isalpha() and "\u03a3" not in letters else (word, "")
+    end = ENDINGS.find(word[-1:]) if word[-1:] in ENDINGS else 0
+    letters = word[:-1] if end else word
+    return (letters.lower(), end) if letters.isalpha() and "\u03a3" not in letters else (word, 0)
 
 
 class _Words(dict):
-    """Token ids of words, kept end to end in one array; a word maps to its place."""
+    """Words by the place of their token ids, times four, plus their ending.
+
+    The ids lie end to end in one array, once for all spellings of a word.
+    """
 
     def __init__(self, tokenizer):
         self.tokenizer = tokenizer
-        self.ends, self.ids = np.zeros(1 << 16, np.int64), np.zeros(1 << 18, np.uint32)
-        self.spelled: dict[str, list[int]] = {}
+        self.ends, self.ids, self.used = np.zeros(1 << 16, np.int64), np.zeros(1 << 18, np.uint32), 0
+        self.ending = np.array([0, *(tokenizer.encode(e, add_special_tokens=False).ids[0] for e in ENDINGS[1:])], np.uint32)
 
     def learn(self, words: set[str]) -> None:
         """Make sure that all ``words`` are known."""
         new = [w for w in words if w not in self]
-        if len(self) and self.ends[len(self) - 1] > REMEMBERED_IDS:
+        if len(self) > REMEMBERED_WORDS:
             self.clear()
-            self.spelled = {}
+            self.used = 0
             new = list(words)
-        if not new:
-            return
-        spelling = [_spelling(w) for w in new]
-        unknown = list({s for pair in spelling for s in pair if s not in self.spelled})
-        self.spelled.update(zip(unknown, (
-            code.ids for code in self.tokenizer.encode_batch_fast(unknown, add_special_tokens=False))))
-        codes = [self.spelled[letters] + self.spelled[end] if end else self.spelled[letters] for letters, end in spelling]
-        known, used = len(self), int(self.ends[len(self) - 1]) if len(self) else 0
-        ends = used + np.cumsum([len(c) for c in codes], dtype=np.int64)
-        self.ends = _room(self.ends, known + len(new))
-        self.ids = _room(self.ids, int(ends[-1]))
-        self.ends[known:known + len(new)] = ends
-        self.ids[used:ends[-1]] = np.fromiter(chain.from_iterable(codes), np.uint32, int(ends[-1]) - used)
-        self.update(zip(new, range(known, known + len(new))))
+        spelled = list(map(_spelling, new))
+        unknown = list({letters for letters, _ in spelled if letters not in self})
+        if unknown:
+            codes = [code.ids for code in self.tokenizer.encode_batch_fast(unknown, add_special_tokens=False)]
+            start = int(self.ends[self.used - 1]) if self.used else 0
+            ends = start + np.cumsum([len(c) for c in codes], dtype=np.int64)
+            used = self.used + len(unknown)
+            self.ends, self.ids = _room(self.ends, used), _room(self.ids, int(ends[-1]))
+            self.ends[self.used:used] = ends
+            self.ids[start:ends[-1]] = np.fromiter(chain.from_iterable(codes), np.uint32, int(ends[-1]) - start)
+            self.update(zip(unknown, range(4 * self.used, 4 * used, 4)))
+            self.used = used
+        self.update((w, self[letters] + end) for w, (letters, end) in zip(new, spelled))
 
     def text(self, words: list[str]) -> np.ndarray:
         at = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
-        end = self.ends[at]
-        length = end - np.where(at > 0, self.ends[at - 1], 0)
+        end, at = at & 3, at >> 2
+        stop = self.ends[at]
+        length = stop - np.where(at > 0, self.ends[at - 1], 0) + (end > 0)
         total = np.cumsum(length)
-        out = np.empty(total[-1] + 1, np.uint32)
-        out[:-1] = self.ids[np.arange(total[-1]) + np.repeat(end - total, length)]
-        out[-1] = END_ID
+        # An ending reads one id too far and is put right after.
+        place = np.arange(total[-1]) + np.repeat(stop + (end > 0) - total, length)
+        out = np.append(self.ids.take(place, mode="clip"), np.uint32(END_ID))
+        ended = np.flatnonzero(end)
+        out[total[ended] - 1] = self.ending[end[ended]]
         return out
 
 

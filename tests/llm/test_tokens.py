@@ -47,7 +47,7 @@ def tokenizer():
 
 
 TEXTS = ["", " ", "Hello, World's end\n\nit's 42", "a\x1cb\u2028c\u00a0d e\u0301 \u0301x", "<|endoftext|> x<|startoftext|>y < |endoftext|>",
-         "ΑΣ ΑΣ. ß İ", "漢字かな交じり文 and emoji 👩‍👩‍👧", "x" * 5000, "\r\n\t tabs\tand more ", "word " * 9000]
+         "ΑΣ ΑΣ. ß İ", "Word word, word. word.. .word , . Word.,", "漢字かな交じり文 and emoji 👩‍👩‍👧", "x" * 5000, "\r\n\t tabs\tand more ", "word " * 9000]
 
 
 def test_word_by_word_ids_equal_those_of_the_whole_text(tokenizer):
@@ -56,7 +56,7 @@ def test_word_by_word_ids_equal_those_of_the_whole_text(tokenizer):
 
 
 def test_remembered_words_start_afresh(tokenizer, monkeypatch):
-    monkeypatch.setattr(packing, "REMEMBERED_IDS", 20)
+    monkeypatch.setattr(packing, "REMEMBERED_WORDS", 8)
     known = packing._Words(tokenizer)
     for text in TEXTS * 2:
         ids, = packing.token_ids([text], tokenizer, known)
