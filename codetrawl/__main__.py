@@ -3,6 +3,7 @@
     python -m codetrawl --list
     python -m codetrawl priority_matrix /data/audit-inputs
     python -m codetrawl extract_inventory /data/audit-inputs --output /data/out/inventory
+    python -m codetrawl audit_end_to_end /data/audit-inputs --set include=_etl
 
 Without ``--output`` the first rows are shown; with it the whole result is
 written as Parquet (replacing what is there).
@@ -13,6 +14,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import sys
+from datetime import datetime
 
 from codetrawl.jobs import catalog
 
@@ -36,6 +38,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("folder", nargs="?", help="folder holding the input tables")
     parser.add_argument("--output", help="write the result here as Parquet")
     parser.add_argument("--rows", type=int, default=20, help="rows to show without --output")
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", dest="settings",
+                        help="a parameter of the job, such as include=_etl or run_ts=2026-07-01T00:00:00+00:00")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
 
@@ -51,7 +55,10 @@ def main(argv: list[str] | None = None) -> int:
     from codetrawl.session import build_session
 
     spark = build_session(app_name=f"codetrawl-{args.job}")
-    result = jobs[args.job](spark, args.folder)
+    settings = dict(s.split("=", 1) for s in args.settings)
+    if "run_ts" in settings:
+        settings["run_ts"] = datetime.fromisoformat(settings["run_ts"])
+    result = jobs[args.job](spark, args.folder, **settings)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
     else:

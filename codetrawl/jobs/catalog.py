@@ -23,19 +23,14 @@ from codetrawl.operators import (
 )
 from codetrawl.plans import audit, merges
 from codetrawl.plans.tables import AuditTables
-from codetrawl.schemas import MODEL_REPLIES, NOTEBOOK_EXPORTS, WORKSPACE_OBJECTS
-from codetrawl.session import checkpoint_dir
+from codetrawl.schemas import CATEGORIES, MODEL_REPLIES, NOTEBOOK_EXPORTS, WORKSPACE_OBJECTS
+from codetrawl.session import shared_dir
 from codetrawl.sources.tables import AuditSources
 from codetrawl.streaming import streams
 
 # Stamp written into extracted_at, analyzed_at and updated_at by the jobs.
 DEFAULT_RUN_TS = datetime(2026, 7, 1, 0, 0, 0, tzinfo=timezone.utc)
 
-# Path fetched by the notebook_lookup job: a notebook whose name holds
-# spaces and colons, which the lookup binds as a value, never as SQL text.
-LOOKUP_PATH = "/Repos/production/risk-forecast-17156075/reports/Untitled Notebook 2026-04-24 10:46:25"
-
-
 def _src(spark: SparkSession, folder: str) -> AuditSources:
     return AuditSources(spark, folder)
 
@@ -100,9 +95,11 @@ def latest_export_per_path(spark: SparkSession, folder: str) -> DataFrame:
     return extract.latest_export_per_path(_src(spark, folder).notebook_exports)
 
 
-def extract_inventory(spark: SparkSession, folder: str) -> DataFrame:
+def extract_inventory(spark: SparkSession, folder: str, include: str | None = None, exclude: str | None = None,
+                      run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
     """The notebook inventory: one decoded, non-empty source per kept path."""
-    return _inventory(_src(spark, folder))
+    s = _src(spark, folder)
+    return extract.extract_inventory(s.scan_roots, s.workspace_objects, s.notebook_exports, include, exclude, run_ts)
 
 
 def extraction_errors(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,10 +112,11 @@ def error_sample(spark: SparkSession, folder: str) -> DataFrame:
     return extract.error_sample(_extraction(_src(spark, folder)).errors)
 
 
-def extraction_funnel(spark: SparkSession, folder: str) -> DataFrame:
+def extraction_funnel(spark: SparkSession, folder: str, include: str | None = None,
+                      exclude: str | None = None) -> DataFrame:
     """Counts through discovery, name filter, extraction, failures and empties."""
     s = _src(spark, folder)
-    return extract.extraction_funnel(s.scan_roots, s.workspace_objects, s.notebook_exports)
+    return extract.extraction_funnel(s.scan_roots, s.workspace_objects, s.notebook_exports, include, exclude)
 
 
 def inventory_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -230,7 +228,7 @@ def analyzed_paths(spark: SparkSession, folder: str) -> DataFrame:
     return reports.analyzed_paths(_results(_src(spark, folder)))
 
 
-def notebook_lookup(spark: SparkSession, folder: str, path: str = LOOKUP_PATH) -> DataFrame:
+def notebook_lookup(spark: SparkSession, folder: str, path: str) -> DataFrame:
     """Stored analysis and source of one notebook, by its exact path."""
     s = _src(spark, folder)
     return reports.notebook_lookup(_results(s), _inventory(s), path)
@@ -417,10 +415,11 @@ def include_cycles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ------------------------------------------------------------ tables and merges
-def audit_end_to_end(spark: SparkSession, folder: str, database: str = "code_audit") -> DataFrame:
+def audit_end_to_end(spark: SparkSession, folder: str, database: str = "code_audit",
+                     include: str | None = None, exclude: str | None = None,
+                     run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
     """Run the audit into the session catalog and return its priority matrix."""
-    report = audit.run_audit(_src(spark, folder), AuditTables(spark, database),
-                             run_ts=DEFAULT_RUN_TS)
+    report = audit.run_audit(_src(spark, folder), AuditTables(spark, database), include, exclude, run_ts)
     return report.priority
 
 
@@ -439,56 +438,58 @@ def results_merge_latest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ------------------------------------------------------------ streams
-def _stream_paths(spark: SparkSession, folder: str, name: str) -> streams.StreamPaths:
-    """Checkpoint and log of a streaming job, one set per source folder, so
-    re-running a job resumes its own stream."""
+def _stream_paths(spark: SparkSession, folder: str, name: str, state: str | None) -> streams.StreamPaths:
+    """Checkpoint and log of a streaming job: in ``state``, or in a place below the
+    shared folder that only depends on the source, so a later session resumes it."""
     digest = hashlib.sha1(folder.encode("utf-8")).hexdigest()[:12]
-    root = posixpath.join(checkpoint_dir(spark), "streams", digest)
-    return streams.StreamPaths.under(root, name)
+    return streams.StreamPaths.under(state or posixpath.join(shared_dir(spark), "streams", digest), name)
 
 
-def reply_stream_latest_results(spark: SparkSession, folder: str) -> DataFrame:
+def reply_stream_latest_results(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Latest analysis per notebook, kept from a stream of replies."""
-    paths = _stream_paths(spark, folder, "reply_latest")
+    paths = _stream_paths(spark, folder, "reply_latest", state)
     replies = streams.read_stream(spark, folder, "model_replies", MODEL_REPLIES)
-    streams.run_to_completion(streams.latest_results_stream(replies), paths)
-    log = streams.read_upserts(spark, paths, ["notebook_path"])
-    return streams.latest_results_table(log)
+    streams.run_to_completion(replies, paths, streams.latest_calls)
+    return streams.latest_results_table(streams.read_upserts(spark, paths, ["notebook_path"], streams.BY_CALL))
 
 
-def reply_stream_pattern_counts(spark: SparkSession, folder: str) -> DataFrame:
+def reply_stream_pattern_counts(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Running mentions per category from a stream of replies."""
-    paths = _stream_paths(spark, folder, "reply_patterns")
+    paths = _stream_paths(spark, folder, "reply_patterns", state)
     replies = streams.read_stream(spark, folder, "model_replies", MODEL_REPLIES)
     streams.run_to_completion(streams.pattern_counts_stream(replies), paths)
     return streams.read_upserts(spark, paths, ["category"]).select(
         "category", "mentions", "calls", "max_severity")
 
 
-def reply_failure_rate_windows(spark: SparkSession, folder: str) -> DataFrame:
+def reply_failure_rate_windows(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Calls and failures per hour of request time from a reply stream."""
-    paths = _stream_paths(spark, folder, "reply_windows")
+    paths = _stream_paths(spark, folder, "reply_windows", state)
     replies = streams.read_stream(spark, folder, "model_replies", MODEL_REPLIES)
     streams.run_to_completion(streams.failure_windows_stream(replies), paths)
     return streams.failure_rates(streams.read_upserts(spark, paths, ["window_start"]))
 
 
-def export_stream_inventory(spark: SparkSession, folder: str) -> DataFrame:
-    """The inventory kept current from a stream of exports."""
+def export_stream_inventory(spark: SparkSession, folder: str, state: str | None = None,
+                            database: str = "stream_audit") -> DataFrame:
+    """The inventory table kept current from a stream of exports, failures set aside."""
     s = _src(spark, folder)
-    paths = _stream_paths(spark, folder, "export_inventory")
+    paths = _stream_paths(spark, folder, "export_inventory", state)
     candidates = discovery.candidate_notebooks(s.scan_roots, s.workspace_objects)
     exports = streams.read_stream(spark, folder, "notebook_exports", NOTEBOOK_EXPORTS)
-    streams.run_to_completion(streams.latest_exports_stream(exports, candidates), paths)
-    latest = streams.read_upserts(spark, paths, ["path"])
-    inventory, _ = streams.inventory_from_latest(latest, candidates, DEFAULT_RUN_TS)
-    return inventory
+    streams.run_to_completion(exports, paths, streams.latest_exports)
+    latest = streams.read_upserts(spark, paths, ["path"], streams.BY_EXPORT)
+    inventory, errors = streams.inventory_from_latest(latest, candidates, DEFAULT_RUN_TS)
+    tables = AuditTables(spark, database)
+    tables.setup()
+    tables.write_errors(errors)
+    return tables.read("notebooks_inventory") if tables.write_inventory(inventory) else inventory
 
 
-def listing_stream_discovery(spark: SparkSession, folder: str) -> DataFrame:
+def listing_stream_discovery(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Notebook discovery from listing rows arriving as a stream."""
     s = _src(spark, folder)
-    paths = _stream_paths(spark, folder, "listing_discovery")
+    paths = _stream_paths(spark, folder, "listing_discovery", state)
     listing = streams.read_stream(spark, folder, "workspace_objects", WORKSPACE_OBJECTS)
     streams.run_to_completion(streams.discovery_stream(listing, s.scan_roots), paths)
     return streams.read_upserts(spark, paths, ["root_id", "notebook_path"]).select(
@@ -499,7 +500,8 @@ def listing_stream_discovery(spark: SparkSession, folder: str) -> DataFrame:
 REPLAY_MODEL = "recorded-replay"
 
 
-def analyze_notebooks_live(spark: SparkSession, folder: str, database: str = "code_audit") -> DataFrame:
+def analyze_notebooks_live(spark: SparkSession, folder: str, database: str = "live_audit", run_id: int = 1,
+                           resumes: int | None = None) -> DataFrame:
     """Analyse every inventory notebook through the model-call path, with a
     backend that replays each notebook's latest recorded reply."""
     s = _src(spark, folder)
@@ -509,7 +511,7 @@ def analyze_notebooks_live(spark: SparkSession, folder: str, database: str = "co
     requests = inventory.join(recorded, "notebook_path", "left")
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return audit.analyze_live(requests, inference.replay_backend(), REPLAY_MODEL, partitions,
-                              AuditTables(spark, database), DEFAULT_RUN_TS)
+                              AuditTables(spark, database), DEFAULT_RUN_TS, run_id, resumes)
 
 
 # ------------------------------------------------------------ learning
@@ -523,7 +525,8 @@ def triage_severity_model(spark: SparkSession, folder: str) -> DataFrame:
 def category_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Predicts each notebook's issue categories from its text."""
     s = _src(spark, folder)
-    return learning.category_classifier(_inventory(s), _analyses(s))
+    known = {r["category"] for r in s.fix_guidance.select("category").distinct().collect()}
+    return learning.category_classifier(_inventory(s), _analyses(s), sorted(known | set(CATEGORIES)))
 
 
 def rule_model_agreement(spark: SparkSession, folder: str) -> DataFrame:

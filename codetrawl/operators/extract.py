@@ -104,11 +104,9 @@ def extract(scan_roots: DataFrame, workspace_objects: DataFrame, notebook_export
             run_ts: datetime | None = None) -> Extraction:
     """Judge every kept candidate notebook on its latest export."""
     candidates = candidate_notebooks(scan_roots, workspace_objects, include, exclude)
-    # Exports of paths that are not candidates are dropped before the
-    # aggregation; the semi join lets the planner prune them early.
-    exports = notebook_exports.join(
-        candidates.select(F.col("notebook_path").alias("path")), "path", "left_semi")
-    latest = latest_exports(exports)
+    # The latest export is chosen before anything is joined: the join then reuses the
+    # aggregation's partitioning, and payloads that lose within a task are never shuffled.
+    latest = latest_exports(notebook_exports)
     judged = decode.with_decoded(
         candidates.join(latest, candidates.notebook_path == latest.path, "left"))
     outcome = F.when(F.col("export_id").isNull(), F.lit(NO_EXPORT)).otherwise(F.col("status"))

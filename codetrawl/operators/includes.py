@@ -38,7 +38,7 @@ def include_targets(code: Column, path: Column) -> Column:
     return F.transform(
         targets,
         lambda t: F.when(t.startswith("./"),
-                         F.concat(folder_of(path), F.lit("/"), F.substring(t, 3, 1 << 30)))
+                         F.concat(folder_of(path), F.lit("/"), F.substring(t, 3, F.length(t))))
         .otherwise(t))
 
 

@@ -1,16 +1,18 @@
 """Send prompts to a language model from the executors.
 
 A *backend factory* is called once per partition on the executor and returns
-a callable ``call(request) -> str`` where ``request`` is a dict with the
-row's columns plus ``system``, ``max_tokens`` and ``temperature``.  The
+a callable ``call(request)`` where ``request`` is a dict with the row's columns
+plus ``system``, ``max_tokens`` and ``temperature``.  It returns the reply text,
+or a dict of ``reply`` and what the model reports about it: ``finish_reason``
+('length' when the reply was cut), ``prompt_tokens`` and ``completion_tokens``.  The
 factory is where a user builds their own model client; credentials stay in
 the factory's closure, never in a column or a plan.
 
 Calls are made row by row inside ``mapInPandas`` so one failing call records
 its error and the rest of the batch goes on.  The number of partitions caps
 how many calls run at once.  Every action on the returned DataFrame would
-call the model again, so :func:`store_calls` writes the raw replies once and
-everything downstream reads the stored table.
+call the model again, so the raw replies are stored once and everything
+downstream reads the stored table.
 
 :func:`replay_backend` answers from a recorded reply carried in the row,
 which re-runs an analysis offline from an earlier run's replies.
@@ -19,22 +21,23 @@ which re-runs an analysis offline from an earlier run's replies.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
 
 from codetrawl.operators.prompts import SYSTEM_MESSAGE
+from codetrawl.schemas import MODEL_CALLS
 
-Backend = Callable[[dict], str]
+Backend = Callable[[dict], str | dict]
 BackendFactory = Callable[[], Backend]
 
 # Request settings of a review call.
 MAX_TOKENS = 8192
 TEMPERATURE = 0.1
 
-CALL_SCHEMA = ("notebook_path string, model string, requested_at timestamp, "
-               "received_at timestamp, reply string, error string")
+CALL_COLUMNS = [f.name for f in MODEL_CALLS.fields]
 
 
 def replay_backend(column: str = "recorded_reply") -> BackendFactory:
@@ -49,32 +52,32 @@ def replay_backend(column: str = "recorded_reply") -> BackendFactory:
     return factory
 
 
-def _caller(factory: BackendFactory, model: str, max_tokens: int, temperature: float):
+def _caller(factory: BackendFactory, model: str, max_tokens: int, temperature: float, run_id: int,
+            attempts: int, columns: list[str]):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         call = factory()
         for batch in batches:
-            out = []
             for request in batch.to_dict("records"):
-                request.update(system=SYSTEM_MESSAGE, max_tokens=max_tokens,
-                               temperature=temperature)
-                started = dt.datetime.now(dt.timezone.utc)
-                try:
-                    reply, error = call(request), None
-                except Exception as exc:
-                    reply, error = None, f"{type(exc).__name__}: {exc}"
-                out.append({"notebook_path": request["notebook_path"], "model": model,
-                            "requested_at": started,
-                            "received_at": dt.datetime.now(dt.timezone.utc) if reply is not None else None,
-                            "reply": reply, "error": error})
-            yield pd.DataFrame(out, columns=["notebook_path", "model", "requested_at",
-                                             "received_at", "reply", "error"])
+                request.update(system=SYSTEM_MESSAGE, max_tokens=max_tokens, temperature=temperature)
+                for attempt in range(1, attempts + 1):
+                    row = dict.fromkeys(columns) | {
+                        "call_id": uuid.uuid4().int >> 65, "run_id": run_id, "attempt": attempt, "model": model,
+                        "notebook_path": request["notebook_path"], "requested_at": dt.datetime.now(dt.timezone.utc)}
+                    try:
+                        answer = call(request)
+                        row |= {"finish_reason": "stop"} | (answer if isinstance(answer, dict) else {"reply": answer})
+                        row["received_at"] = dt.datetime.now(dt.timezone.utc)
+                        break
+                    except Exception as exc:
+                        row["error"] = f"{type(exc).__name__}: {exc}"
+                yield pd.DataFrame([row], columns=columns)
     return run
 
 
 def run_inference(prompts: DataFrame, factory: BackendFactory, model: str,
                   partitions: int, max_tokens: int = MAX_TOKENS,
-                  temperature: float = TEMPERATURE) -> DataFrame:
-    """One model call per prompt row.
+                  temperature: float = TEMPERATURE, run_id: int = 1, attempts: int = 1) -> DataFrame:
+    """One model call per prompt row, tried again up to ``attempts`` times if it fails.
 
     ``prompts`` needs notebook_path, language and prompt; other columns are
     handed to the backend as part of the request.  Rows are spread over
@@ -82,4 +85,5 @@ def run_inference(prompts: DataFrame, factory: BackendFactory, model: str,
     in one task.
     """
     spread = prompts.repartition(partitions, "notebook_path")
-    return spread.mapInPandas(_caller(factory, model, max_tokens, temperature), CALL_SCHEMA)
+    return spread.mapInPandas(
+        _caller(factory, model, max_tokens, temperature, run_id, attempts, CALL_COLUMNS), MODEL_CALLS)

@@ -129,7 +129,7 @@ def category_classifier(inventory: DataFrame, analyses: DataFrame,
     review, null when unlabelled) and predicted (sorted predicted categories).
     Features are computed once and reused by every per-category fit.
     """
-    categories = categories or [c for c in CATEGORIES if c != "OTHER"]
+    categories = categories or CATEGORIES
     labelled = labelled_sources(inventory, analyses).withColumn(
         "reported", F.array_sort(F.array_distinct(
             F.filter("issue_categories", lambda c: c.isNotNull()))))
@@ -138,7 +138,8 @@ def category_classifier(inventory: DataFrame, analyses: DataFrame,
         .select("features", "reported").persist()
     everything = featurizer.transform(inventory.select("notebook_path", "code_content")) \
         .select("notebook_path", "features")
-    present = {r["c"] for r in train.select(F.explode("reported").alias("c")).distinct().collect()}
+    present = {r["c"] for r in train.select(F.explode("reported").alias("c"))
+               .where(F.col("c").isin(categories)).distinct().collect()}
     wanted = [(i, c) for i, c in enumerate(categories) if c in present]
 
     def fit(item):

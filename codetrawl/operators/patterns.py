@@ -149,7 +149,7 @@ def category_cooccurrence(results: DataFrame) -> DataFrame:
     sets = category_sets(results)
     pairs = sets.select(F.explode(F.flatten(F.transform(
         "categories",
-        lambda a, i: F.transform(F.slice("categories", i + 2, F.lit(1_000_000)),
+        lambda a, i: F.transform(F.slice("categories", i + 2, F.size("categories")),
                                  lambda b: F.struct(a.alias("category_a"), b.alias("category_b"))),
     ))).alias("p")).select("p.*")
     return pairs.groupBy("category_a", "category_b").agg(F.count(F.lit(1)).alias("notebooks"))

@@ -13,7 +13,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from codetrawl.functions.replies import ANALYSIS_FIELDS, failure_record, with_parsed_reply
 from codetrawl.operators import analysis, discovery, extract, patterns, reports, runs
 from codetrawl.operators.extract import run_timestamp
 from codetrawl.operators.inference import run_inference
@@ -45,10 +44,11 @@ def run_audit(sources: AuditSources, tables: AuditTables, include: str | None =
     tables.write_reply_quarantine(runs.quarantined_replies(sources.model_replies))
     extraction = extract.extract(sources.scan_roots, sources.workspace_objects,
                                  sources.notebook_exports, include, exclude, run_ts)
-    tables.write_inventory(extraction.inventory)
+    written = tables.write_inventory(extraction.inventory)
     tables.write_errors(extraction.errors)
 
-    inventory = tables.read("notebooks_inventory")
+    # A run that keeps nothing leaves the stored inventory alone but analyses its own, which is empty.
+    inventory = tables.read("notebooks_inventory") if written else extraction.inventory
     found = analysis.analyses(inventory, sources.model_replies, run_ts)
     tables.write_results(found.select(*analysis.RESULT_COLUMNS))
 
@@ -56,7 +56,7 @@ def run_audit(sources: AuditSources, tables: AuditTables, include: str | None =
     tables.write_patterns(patterns.build_patterns(results, sources.fix_guidance, run_ts))
 
     stored = tables.read("optimization_patterns")
-    return AuditReport(
+    report = AuditReport(
         funnel=extract.extraction_funnel(sources.scan_roots, sources.workspace_objects,
                                          sources.notebook_exports, include, exclude),
         severity=reports.severity_distribution(results),
@@ -64,30 +64,46 @@ def run_audit(sources: AuditSources, tables: AuditTables, include: str | None =
             analysis.analysis_status(inventory, sources.model_replies)),
         priority=patterns.priority_matrix(stored),
     )
+    tables.add_report(
+        _report_rows(report.funnel, "funnel", run_ts).unionByName(_report_rows(report.severity, "severity", run_ts))
+        .unionByName(report.status_counts.select(
+            run_timestamp(run_ts).alias("run_ts"), F.lit("status").alias("report"),
+            F.col(report.status_counts.columns[0]).alias("item"),
+            F.col(report.status_counts.columns[1]).cast("double").alias("value"))))
+    return report
+
+
+def _report_rows(counts: DataFrame, report: str, run_ts: datetime | None) -> DataFrame:
+    """One row per column of a one-row report."""
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("item"), F.col(c).cast("double").alias("value"))
+                                for c in counts.columns]))
+    return counts.select(run_timestamp(run_ts).alias("run_ts"), F.lit(report).alias("report"), pairs.alias("p")) \
+        .select("run_ts", "report", "p.*")
 
 
 def analyze_live(inventory: DataFrame, factory, model: str, partitions: int,
-                 tables: AuditTables, run_ts: datetime | None = None) -> DataFrame:
-    """Call the model once per inventory notebook and build the results.
+                 tables: AuditTables, run_ts: datetime | None = None, run_id: int = 1,
+                 resumes: int | None = None, batches: int = 1) -> DataFrame:
+    """Call the model once per inventory notebook and store the results table.
 
     ``inventory`` may carry extra columns for the backend (a replay backend
-    reads its recorded reply from one).  The raw calls are written to the
-    ``model_calls`` table first; the results are parsed from that table.
+    reads its recorded reply from one).  Calls are made in ``batches`` by a
+    hash of the path, and each batch is added to ``model_calls`` before the
+    next begins, so a run that stops keeps what it paid for.  Notebooks that
+    the run, or the run it ``resumes``, has a reply for are not sent again.
+    Results come from the newest reply of these runs per notebook.
     """
     tables.setup()
+    runs_read = [run_id] + ([] if resumes is None else [resumes])
     requests = inventory.select("notebook_path", "language", "code_content",
-                                *[c for c in inventory.columns
-                                  if c not in INVENTORY_COLUMNS])
-    prompts_df = requests.withColumn("prompt", prompt_text(F.col("language"), F.col("code_content")))
-    tables.write_calls(run_inference(prompts_df.drop("code_content"), factory, model, partitions))
-    calls = tables.read("model_calls")
-    parsed = with_parsed_reply(calls.withColumn("finish_reason", F.lit(None).cast("string")))
-    fields = ["notebook_path", "model", *ANALYSIS_FIELDS]
-    results = inventory.select("notebook_id", "notebook_path").join(
-        parsed.select(*fields), "notebook_path", "left")
-    failed = dict(zip(ANALYSIS_FIELDS, failure_record()))
-    has_call = F.col("model").isNotNull()
-    return results.select(
-        "notebook_id", "notebook_path",
-        *[F.when(has_call, F.col(n)).otherwise(failed[n]).alias(n) for n in ANALYSIS_FIELDS],
-        F.col("model").alias("model_used"), run_timestamp(run_ts).alias("analyzed_at"))
+                                *[c for c in inventory.columns if c not in INVENTORY_COLUMNS])
+    prompts = requests.withColumn("prompt", prompt_text(F.col("language"), F.col("code_content"))).drop("code_content")
+    own = F.pmod(F.xxhash64("notebook_path"), F.lit(batches))
+    for batch in range(batches):
+        answered = tables.read("model_calls").where(F.col("run_id").isin(runs_read) & F.col("reply").isNotNull())
+        due = prompts.where(own == batch).join(answered.select("notebook_path"), "notebook_path", "left_anti")
+        tables.add_calls(run_inference(due, factory, model, partitions, run_id=run_id))
+    calls = tables.read("model_calls").where(F.col("run_id").isin(runs_read))
+    found = analysis.analyses(inventory.select(*[c for c in inventory.columns if c in INVENTORY_COLUMNS]), calls, run_ts)
+    tables.write_results(found.select(*analysis.RESULT_COLUMNS))
+    return tables.read("analysis_results")

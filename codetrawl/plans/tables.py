@@ -15,8 +15,12 @@ Write rules:
 * extraction errors: always replaced;
 * listing and reply quarantines: listing rows and reply calls that failed
   validation, with the first failing check, always replaced;
-* model calls: the raw replies of the latest live analysis, stored before
-  any parsing so no paid call is ever repeated by a later action.
+* model calls: the raw replies of all live analyses, only ever added to and
+  stored before any parsing, so no paid call is lost or repeated;
+* run reports: the counts each audit run ends with, added run by run.
+
+Patterns replace their table's definition too, so a table left by an older
+version with other columns ends with the declared ones.
 """
 
 from __future__ import annotations
@@ -29,7 +33,7 @@ from pyspark.sql.types import StructType
 
 from codetrawl.schemas import (
     EXTRACTION_ERRORS, INVENTORY, LISTING_QUARANTINE, MODEL_CALLS, PATTERNS, REPLY_QUARANTINE,
-    RESULTS,
+    RESULTS, RUN_REPORTS,
 )
 
 TABLE_SCHEMAS: dict[str, StructType] = {
@@ -38,6 +42,7 @@ TABLE_SCHEMAS: dict[str, StructType] = {
     "optimization_patterns": PATTERNS,
     "extraction_errors": EXTRACTION_ERRORS,
     "model_calls": MODEL_CALLS,
+    "run_reports": RUN_REPORTS,
     "listing_quarantine": LISTING_QUARANTINE,
     "reply_quarantine": REPLY_QUARANTINE,
 }
@@ -93,6 +98,9 @@ class AuditTables:
         self._overwrite(results, "analysis_results")
 
     def write_patterns(self, patterns: DataFrame) -> None:
+        if self.read("optimization_patterns").schema.simpleString() != PATTERNS.simpleString():
+            self.spark.sql("DROP TABLE IDENTIFIER(:name)", args={"name": self.name("optimization_patterns")})
+            self.setup()
         self._overwrite(patterns, "optimization_patterns")
 
     def write_errors(self, errors: DataFrame) -> None:
@@ -104,6 +112,13 @@ class AuditTables:
     def write_reply_quarantine(self, rows: DataFrame) -> None:
         self._overwrite(rows, "reply_quarantine")
 
-    def write_calls(self, calls: DataFrame) -> None:
+    def _append(self, df: DataFrame, table: str) -> None:
+        schema = TABLE_SCHEMAS[table]
+        df.select(*[f.name for f in schema.fields]).to(schema).write.insertInto(self.name(table))
+
+    def add_calls(self, calls: DataFrame) -> None:
         """Store raw model replies once; parsing reads the stored rows."""
-        self._overwrite(calls, "model_calls")
+        self._append(calls, "model_calls")
+
+    def add_report(self, rows: DataFrame) -> None:
+        self._append(rows, "run_reports")

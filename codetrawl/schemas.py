@@ -88,10 +88,12 @@ PATTERNS = _struct(
     ("fix_guidance", StringType()), ("updated_at", TimestampType()),
 )
 
-MODEL_CALLS = _struct(
-    ("notebook_path", StringType()), ("model", StringType()),
-    ("requested_at", TimestampType()), ("received_at", TimestampType()),
-    ("reply", StringType()), ("error", StringType()),
+# Live calls are stored as recorded replies are, so every report on runs reads both.
+MODEL_CALLS = MODEL_REPLIES
+
+RUN_REPORTS = _struct(
+    ("run_ts", TimestampType()), ("report", StringType()), ("item", StringType()),
+    ("value", DoubleType()),
 )
 
 LISTING_QUARANTINE = StructType([*WORKSPACE_OBJECTS.fields, StructField("outcome", StringType(), True)])

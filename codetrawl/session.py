@@ -29,20 +29,26 @@ def build_session(app_name: str = "codetrawl", master: str | None = None,
     return builder.getOrCreate()
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """Return the reliable checkpoint folder of the session.
+def shared_dir(spark: SparkSession) -> str:
+    """The shared folder for state and intermediate tables.
 
-    The cluster names a shared folder in ``spark.checkpoint.dir``; that is used
-    as is.  When the setting is absent the folder defaults to ``_checkpoints``
-    under the SQL warehouse, which is shared storage on a cluster as well.
+    The cluster names it in ``spark.checkpoint.dir``; it is the same in every
+    session.  Only a local master may leave the setting out and gets a folder
+    under its SQL warehouse: elsewhere the driver's own disk would be used,
+    which executors cannot see.
     """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        configured = posixpath.join(warehouse, "_checkpoints")
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir() or configured
+    if configured:
+        return configured
+    master = spark.conf.get("spark.master", "")
+    if not (master == "local" or master.startswith("local[")):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    return posixpath.join(spark.conf.get("spark.sql.warehouse.dir"), "_checkpoints")
+
+
+def checkpoint_dir(spark: SparkSession) -> str:
+    """This session's folder for reliable checkpoints, below the shared one."""
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_dir(spark))
+    return sc.getCheckpointDir()

@@ -25,36 +25,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(folder, name))
 
 
-# Key each large table is first grouped on downstream.
-SPREAD_KEYS = {
-    "workspace_objects": "path",
-    "notebook_exports": "path",
-    "model_replies": "notebook_path",
-}
-
-
-def spread_small_scan(df: DataFrame, key: str) -> DataFrame:
-    """Hash-partition a scan that yields fewer partitions than the cluster
-    has task slots.
-
-    A table stored as one large row group scans as a single partition, and
-    every per-row step before the first shuffle (decoding payloads, parsing
-    replies) would run in one task.  Partitioning on ``key`` - the key the
-    first aggregation uses - lets that aggregation reuse the partitioning.
-    A scan that already splits into enough partitions is left alone, so
-    large inputs pay no extra shuffle.
-    """
-    try:
-        slots = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) leave the scan as is.
-        return df
-    if partitions >= slots:
-        return df
-    return df.repartition(slots, key)
-
-
 @dataclass
 class AuditSources:
     """The six input tables of an audit, read lazily from one folder."""
@@ -68,9 +38,7 @@ class AuditSources:
     def table(self, name: str) -> DataFrame:
         """The table as a DataFrame; one definition per table and instance."""
         if name not in self._tables:
-            df = read_table(self.spark, self.folder, name)
-            key = SPREAD_KEYS.get(name)
-            self._tables[name] = spread_small_scan(df, key) if key else df
+            self._tables[name] = read_table(self.spark, self.folder, name)
         return self._tables[name]
 
     @property

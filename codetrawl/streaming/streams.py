@@ -1,11 +1,11 @@
 """Streaming maintenance of inventory, results and reply statistics.
 
-Sources are file streams of Parquet files with declared schemas.  Every job
-is a state-store aggregation whose merge is a maximum or a distinct count, so
-the final result does not depend on batch boundaries, arrival order or
-repeated rows:
+Sources are file streams of Parquet files with declared schemas.  The final
+result does not depend on batch boundaries, arrival order or repeated rows:
 
-* latest-per-key upserts keep ``max_by(row, ordering key)`` per key;
+* latest-per-key upserts keep no state: each batch writes its own latest row
+  per key, and reading picks the newest by the rows' own times, so texts never
+  enter the state store;
 * counts that must see each call once first drop repeated call ids with a
   state-store deduplication, then aggregate.
 
@@ -19,6 +19,7 @@ the source offsets, so nothing is lost or counted twice.
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -47,19 +48,19 @@ class StreamPaths:
 
 def read_stream(spark: SparkSession, folder: str, table: str, schema: StructType,
                 files_per_batch: int | None = None) -> DataFrame:
-    """Stream the Parquet files of ``table`` (``<table>.parquet`` or files in
-    a ``<table>/`` landing folder are both picked up by the glob)."""
-    reader = (spark.readStream.schema(schema)
-              .option("pathGlobFilter", f"{table}*.parquet"))
+    """Stream the rows of ``table``: files named ``<table>*.parquet`` and the part
+    files of folders of such a name, as Spark writes tables."""
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(posixpath.join(folder, f"{table}*.parquet"))
 
 
-def _upsert_log(paths: StreamPaths):
+def _upsert_log(paths: StreamPaths, reduce: Callable[[DataFrame], DataFrame] | None):
     """foreachBatch writer: the batch's changed rows into partition batch_id."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        rows = reduce(batch) if reduce else batch
+        (rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
          .write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id")
@@ -68,22 +69,26 @@ def _upsert_log(paths: StreamPaths):
 
 
 def run_to_completion(df: DataFrame, paths: StreamPaths,
-                      output_mode: str = "update") -> StreamingQuery:
-    """Process everything available now, then stop."""
-    query = (df.writeStream.outputMode(output_mode)
+                      reduce: Callable[[DataFrame], DataFrame] | None = None) -> StreamingQuery:
+    """Process everything available now, then stop.
+
+    ``reduce`` is applied to each batch before it is written.
+    """
+    query = (df.writeStream.outputMode("update")
              .option("checkpointLocation", paths.checkpoint)
-             .foreachBatch(_upsert_log(paths))
+             .foreachBatch(_upsert_log(paths, reduce))
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
     return query
 
 
-def read_upserts(spark: SparkSession, paths: StreamPaths, keys: list[str]) -> DataFrame:
-    """The table behind an upsert log: the newest row per key."""
+def read_upserts(spark: SparkSession, paths: StreamPaths, keys: list[str],
+                 order: tuple[str, ...] = ("batch_id",)) -> DataFrame:
+    """The table behind an upsert log: the newest row per key by ``order``."""
     log = spark.read.parquet(paths.table)
     cols = [c for c in log.columns if c not in keys and c != "batch_id"]
-    newest = log.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("r"))
+    newest = log.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.struct(*order)).alias("r"))
     return newest.select(*keys, "r.*")
 
 
@@ -92,11 +97,15 @@ def _latest(fields: list[str], order: list[str]) -> Column:
 
 
 # ------------------------------------------------------------ replies
-def latest_results_stream(replies: DataFrame) -> DataFrame:
-    """Per notebook, the parsed analysis of its latest call (update mode)."""
-    fields = ["call_id", "run_id", "model", "reply", "finish_reason"]
+BY_CALL = ("requested_at", "call_id")
+BY_EXPORT = ("exported_at", "export_id")
+
+
+def latest_calls(replies: DataFrame) -> DataFrame:
+    """Per notebook of a batch, its latest call."""
+    fields = ["call_id", "requested_at", "run_id", "model", "reply", "finish_reason"]
     latest = (replies.groupBy("notebook_path")
-              .agg(_latest(fields, ["requested_at", "call_id"]).alias("c"))
+              .agg(_latest(fields, list(BY_CALL)).alias("c"))
               .select("notebook_path", "c.*"))
     return latest
 
@@ -150,19 +159,17 @@ def failure_rates(windows: DataFrame) -> DataFrame:
 
 
 # ------------------------------------------------------------ exports and listing
-def latest_exports_stream(exports: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Per in-scope path, its latest export by (exported_at, export_id)."""
-    scope = candidates.select(F.col("notebook_path").alias("path"))
-    in_scope = exports.join(scope, "path", "left_semi")
-    return (in_scope.groupBy("path")
-            .agg(_latest(["export_id", "exported_at", "payload", "error"],
-                         ["exported_at", "export_id"]).alias("e"))
+def latest_exports(exports: DataFrame) -> DataFrame:
+    """Per path of a batch, its latest export."""
+    return (exports.groupBy("path")
+            .agg(_latest(["export_id", "exported_at", "payload", "error"], list(BY_EXPORT)).alias("e"))
             .select("path", "e.*"))
 
 
 def inventory_from_latest(latest: DataFrame, candidates: DataFrame,
                           run_ts=None) -> tuple[DataFrame, DataFrame]:
     """(inventory rows, quarantined paths) from the latest export per path."""
+    latest = latest.join(candidates.select(F.col("notebook_path").alias("path")), "path", "left_semi")
     status = decode.export_status(F.col("payload"))
     judged = latest.select("path", "payload", "error", status.alias("status"))
     ok = judged.filter(F.col("status") == decode.OK).select(

@@ -6,7 +6,6 @@ from datetime import datetime, timezone
 
 from codetrawl.operators import extract, patterns, reports
 from codetrawl.schemas import FIX_GUIDANCE, INVENTORY, RESULTS
-from codetrawl.sources.tables import spread_small_scan
 
 TS = datetime(2026, 7, 1, tzinfo=timezone.utc)
 
@@ -52,10 +51,3 @@ def test_null_category_takes_other_guidance(spark):
     assert got == {None: (1, 5.0, ["/w/a"], "look closer"),
                    "SKEW": (3, round((5 + 3 + 3) / 3, 2), ["/w/a", "/w/b"], "salt keys")}
 
-
-def test_spreading_only_small_scans(spark):
-    small = spark.range(100).coalesce(1)
-    spread = spread_small_scan(small, "id")
-    assert spread.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    wide = spark.range(0, 1000, numPartitions=spark.sparkContext.defaultParallelism * 2)
-    assert spread_small_scan(wide, "id") is wide

@@ -11,7 +11,7 @@ from codetrawl.jobs import catalog
 from codetrawl.operators import discovery, inference
 from codetrawl.plans import audit, merges
 from codetrawl.plans.tables import AuditTables
-from codetrawl.schemas import PATTERNS, RESULTS
+from codetrawl.schemas import PATTERNS
 from codetrawl.sources.tables import AuditSources
 from tests.compare import normalise
 
@@ -57,8 +57,6 @@ def test_empty_inputs_follow_write_rules(spark, sf001):
     audit.run_audit(src, tables, include="no notebook has this in its name",
                     run_ts=catalog.DEFAULT_RUN_TS)
     assert _rows(tables.read("notebooks_inventory")) == before
-    tables.write_results(spark.createDataFrame([], RESULTS))
-    tables.write_patterns(spark.createDataFrame([], PATTERNS))
     assert tables.read("analysis_results").count() == 0
     assert tables.read("optimization_patterns").count() == 0
 
@@ -71,7 +69,7 @@ def test_live_analysis_with_replay_matches_recorded_results(spark, sf001):
     cut = {r["notebook_path"] for r in src.model_replies.filter(F.col("finish_reason") == "length")
            .select("notebook_path").collect()}
     for path, w in want.items():
-        if path in cut:
+        if path in cut:  # the replay does not know that the recorded reply was cut
             continue
         for k in ("severity_score", "estimated_impact", "issue_categories", "reasoning"):
             assert got[path][k] == w[k], (path, k)
@@ -172,3 +170,47 @@ def test_one_backend_call_per_notebook(spark, sf001):
         with open(os.path.join(calls_dir, name)) as f:
             called.append(f.read())
     assert sorted(called) == sorted(r["notebook_path"] for r in inventory.collect())
+
+
+def test_stopped_run_is_resumed_without_repeating_calls(spark, sf001):
+    inventory = catalog.extract_inventory(spark, sf001)
+    paths = {r["notebook_path"] for r in inventory.select("notebook_path").collect()}
+    tables = _tables(spark, "audit_resumed")
+
+    def factory(fails):
+        def make():
+            def call(request):
+                if fails and len(request["notebook_path"]) % 3 == 0:
+                    raise ConnectionError("made-up outage")
+                return {"reply": '{"issues": [], "reasoning": "ok"}', "prompt_tokens": 7, "finish_reason": "stop"}
+            return call
+        return make
+
+    audit.analyze_live(inventory, factory(True), "made-up-model", 2, tables, catalog.DEFAULT_RUN_TS, run_id=5, batches=2)
+    results = audit.analyze_live(inventory, factory(False), "made-up-model", 2, tables, catalog.DEFAULT_RUN_TS,
+                                 run_id=6, resumes=5)
+    calls = tables.read("model_calls").where("reply is not null").collect()
+    assert sorted(r["notebook_path"] for r in calls) == sorted(paths)
+    assert {r["notebook_path"] for r in calls if r["run_id"] == 6} == {p for p in paths if len(p) % 3 == 0}
+    assert {(r["prompt_tokens"], r["finish_reason"], r["attempt"]) for r in calls} == {(7, "stop", 1)}
+    assert results.where("reasoning = 'ok'").count() == len(paths) == tables.read("analysis_results").count()
+
+
+def test_patterns_replace_a_table_with_other_columns(spark, sf001):
+    tables = _tables(spark, "audit_schema")
+    tables.setup()
+    spark.sql("DROP TABLE audit_schema.optimization_patterns")
+    spark.range(3).write.saveAsTable("audit_schema.optimization_patterns", path=tables.location("optimization_patterns"))
+    patterns = catalog.aggregate_patterns(spark, sf001)
+    tables.write_patterns(patterns)
+    assert tables.read("optimization_patterns").schema.simpleString() == PATTERNS.simpleString()
+    assert _rows(tables.read("optimization_patterns")) == _rows(patterns)
+
+
+def test_runs_store_their_reports(spark, sf001):
+    tables = _tables(spark, "audit_reports")
+    report = audit.run_audit(AuditSources(spark, sf001), tables, run_ts=catalog.DEFAULT_RUN_TS)
+    stored = {(r["report"], r["item"]): r["value"] for r in tables.read("run_reports").collect()}
+    assert {k: stored["funnel", k] for k in report.funnel.columns} == report.funnel.first().asDict()
+    assert {i: v for (r, i), v in stored.items() if r == "status"} == {
+        r["status"]: r["notebooks"] for r in report.status_counts.collect()}

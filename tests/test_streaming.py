@@ -36,20 +36,18 @@ def _land(spark, df, folder, table, parts, order_col):
     _write_one_file(df.sample(fraction=0.1, seed=3), folder, f"{table}_{parts:03d}.parquet")
 
 
-def _run_twice(spark, df_builder, paths, table_keys, landing, table, source, order_col, schema):
+def _run_twice(spark, df_builder, paths, table_keys, landing, table, source, order_col, schema,
+               reduce=None, order=("batch_id",)):
     """Land half the files, run, land the rest, restart from the checkpoint."""
     half = tempfile.mkdtemp(dir=landing)
     _land(spark, source, half, table, 4, order_col)
     names = sorted(n for n in os.listdir(half) if n.endswith(".parquet"))
-    for name in names[:2]:
-        os.link(os.path.join(half, name), os.path.join(landing, name))
-    stream = streams.read_stream(spark, landing, table, schema, files_per_batch=1)
-    streams.run_to_completion(df_builder(stream), paths)
-    for name in names[2:]:
-        os.link(os.path.join(half, name), os.path.join(landing, name))
-    stream = streams.read_stream(spark, landing, table, schema, files_per_batch=1)
-    streams.run_to_completion(df_builder(stream), paths)
-    return streams.read_upserts(spark, paths, table_keys)
+    for some in (names[:2], names[2:]):
+        for name in some:
+            os.link(os.path.join(half, name), os.path.join(landing, name))
+        stream = streams.read_stream(spark, landing, table, schema, files_per_batch=1)
+        streams.run_to_completion(df_builder(stream), paths, reduce)
+    return streams.read_upserts(spark, paths, table_keys, order)
 
 
 @pytest.fixture()
@@ -63,9 +61,9 @@ def test_export_stream_matches_batch_inventory(spark, sf001, scratch):
     landing = os.path.join(scratch, "in")
     os.makedirs(landing)
     paths = streams.StreamPaths.under(scratch, "exports")
-    latest = _run_twice(spark, lambda st: streams.latest_exports_stream(st, candidates), paths,
+    latest = _run_twice(spark, lambda st: st, paths,
                         ["path"], landing, "notebook_exports", s.notebook_exports, "export_id",
-                        NOTEBOOK_EXPORTS)
+                        NOTEBOOK_EXPORTS, streams.latest_exports, streams.BY_EXPORT)
     inventory, _ = streams.inventory_from_latest(latest, candidates, catalog.DEFAULT_RUN_TS)
     expected = catalog.extract_inventory(spark, sf001)
     assert normalise(inventory.collect()) == normalise(expected.collect())
@@ -83,13 +81,13 @@ def test_listing_stream_matches_discovery(spark, sf001, scratch):
     assert normalise(got.collect()) == normalise(catalog.notebook_discovery(spark, sf001).collect())
 
 
-def _reply_stream(spark, sf001, scratch, builder, keys, name):
+def _reply_stream(spark, sf001, scratch, builder, keys, name, **how):
     replies = read_table(spark, sf001, "model_replies")
     landing = os.path.join(scratch, "in")
     os.makedirs(landing)
     paths = streams.StreamPaths.under(scratch, name)
     return replies, _run_twice(spark, builder, paths, keys, landing, "model_replies", replies,
-                               "call_id", MODEL_REPLIES)
+                               "call_id", MODEL_REPLIES, **how)
 
 
 def _distinct_calls(replies):
@@ -97,8 +95,8 @@ def _distinct_calls(replies):
 
 
 def test_reply_stream_latest(spark, sf001, scratch):
-    replies, log = _reply_stream(spark, sf001, scratch, streams.latest_results_stream,
-                                 ["notebook_path"], "latest")
+    replies, log = _reply_stream(spark, sf001, scratch, lambda st: st, ["notebook_path"], "latest",
+                                 reduce=streams.latest_calls, order=streams.BY_CALL)
     got = {r["notebook_path"]: (r["call_id"], r["success"], r["severity_score"], r["issue_categories"])
            for r in streams.latest_results_table(log).collect()}
     latest = {}
@@ -142,3 +140,25 @@ def test_reply_stream_failure_windows(spark, sf001, scratch):
     got = {r["window_start"]: (r["calls"], r["transport_errors"], r["parse_failures"])
            for r in streams.failure_rates(log).collect()}
     assert got == expected
+
+
+def test_jobs_read_folders_of_part_files_and_resume(spark, sf001, scratch):
+    """Tables as Spark writes them; a second call with the same state reads only new files."""
+    src, folder = AuditSources(spark, sf001), os.path.join(scratch, "tables")
+    for name in ("scan_roots", "workspace_objects", "notebook_exports", "model_replies"):
+        src.table(name).repartition(3).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    jobs = {
+        catalog.export_stream_inventory: catalog.extract_inventory,
+        catalog.listing_stream_discovery: catalog.notebook_discovery,
+        catalog.reply_stream_latest_results: None,
+        catalog.reply_stream_pattern_counts: None,
+        catalog.reply_failure_rate_windows: None,
+    }
+    for job, batch in jobs.items():
+        state = os.path.join(scratch, "state", job.__name__)
+        first = normalise(job(spark, folder, state=state).collect())
+        logs = {d for d, _, _ in os.walk(state) if "batch_id=" in d}
+        assert first == normalise(job(spark, sf001, state=os.path.join(scratch, "single", job.__name__)).collect())
+        assert first and (batch is None or first == normalise(batch(spark, sf001).collect()))
+        assert normalise(job(spark, folder, state=state).collect()) == first
+        assert {d for d, _, _ in os.walk(state) if "batch_id=" in d} == logs
