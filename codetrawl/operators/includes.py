@@ -124,7 +124,16 @@ def include_closure(inventory: DataFrame) -> DataFrame:
 
 def include_cycles(inventory: DataFrame) -> DataFrame:
     """Notebooks that reach themselves, with the fewest edges of such a path."""
-    reach = reachability(include_graph(inventory).edges)
+    edges = _cut(include_graph(inventory).edges.select("src", "dst").distinct(), 0)
+    # A notebook that nothing includes, or that includes nothing, lies on no cycle; without
+    # those the next ones drop out, until little more than the cycles is left to search.
+    before, left = None, edges.count()
+    while left != before:
+        inner = edges.select("dst").intersect(edges.select("src")).select(F.col("dst").alias("n"))
+        edges = _cut(edges.join(inner, F.col("src") == F.col("n"), "left_semi")
+                     .join(inner, F.col("dst") == F.col("n"), "left_semi"), 0)
+        before, left = left, edges.count()
+    reach = reachability(edges)
     return (reach.filter(F.col("src") == F.col("node"))
             .select(F.col("src").alias("notebook_path"), F.col("dist").cast("int").alias("cycle_length")))
 

@@ -4,10 +4,11 @@ Spark's file sources skip files whose names start with '_' or '.', and
 notebooks may well be named that way (``__init__.py``, ``_helpers.py``).  So
 this source lists and reads the tree itself, as Spark tasks:
 
-1. the driver lists only the top level of the root (names, no contents);
-2. tasks list each top-level folder recursively, in parallel;
-3. tasks read the files' bytes, spread over partitions by path;
-4. the JVM checks that the bytes are UTF-8 and counts code points.
+1. tasks list the folders level by level, spread by path;
+2. tasks read the files' bytes, spread by path;
+3. the JVM checks that the bytes are UTF-8 and counts code points.
+
+What can't be listed, read or decoded is reported with a reason, never lost.
 
 Any filesystem that ``pyarrow.fs`` understands works (local, HDFS, S3,
 GCS, ...).  Paths are returned relative to the root, exactly as named.
@@ -24,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codetrawl.functions.text import code_points
+from codetrawl.session import checkpoint_dir
 
 # Language of a source file by its extension.
 EXTENSION_LANGUAGE = {".py": "python", ".sql": "sql", ".scala": "scala", ".r": "r"}
@@ -42,71 +44,88 @@ def filesystem(root: str):
 
 
 def list_files(spark: SparkSession, root: str, partitions: int | None = None) -> DataFrame:
-    """Every file under ``root`` at any depth (column ``path``, absolute)."""
+    """Every file under ``root`` at any depth: path (absolute) and reason.
+
+    Folders are listed level by level, each level spread over tasks, so one
+    deep or wide folder is not listed by a single task.  A folder that can't
+    be listed is a row with the ``reason``; files have none.
+    """
     import pyarrow.fs as pafs
 
     fs, base = filesystem(root)
-    top = fs.get_file_info(pafs.FileSelector(base, recursive=False))
-    seeds = [(i.path, i.type == pafs.FileType.Directory) for i in top
-             if i.type in (pafs.FileType.Directory, pafs.FileType.File)]
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    seed_df = spark.createDataFrame(seeds, "path string, is_dir boolean")
 
     # Task code captures the (picklable) filesystem object, so it does not
     # need this package to be importable on the executors.
     def expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        task_fs = fs
         for batch in batches:
-            out = []
-            for path, is_dir in zip(batch["path"], batch["is_dir"]):
-                if is_dir:
-                    infos = task_fs.get_file_info(pafs.FileSelector(path, recursive=True))
-                    out.extend(i.path for i in infos if i.type == pafs.FileType.File)
-                else:
-                    out.append(path)
-            yield pd.DataFrame({"path": out}, dtype=object)
-
-    return seed_df.repartition(n, "path").mapInPandas(expand, "path string")
+            for folder in batch["path"]:
+                try:
+                    found = [(i.path, i.type == pafs.FileType.Directory, None)
+                             for i in fs.get_file_info(pafs.FileSelector(folder))
+                             if i.type in (pafs.FileType.Directory, pafs.FileType.File)]
+                except OSError as exc:
+                    found = [(folder, False, f"unreadable folder: {exc}")]
+                yield pd.DataFrame(found, columns=["path", "is_dir", "reason"], dtype=object)
+
+    checkpoint_dir(spark)
+    folders, files = spark.createDataFrame([(base,)], "path string"), None
+    while files is None or not folders.isEmpty():
+        level = folders.repartition(n, "path").mapInPandas(
+            expand, "path string, is_dir boolean, reason string").checkpoint()
+        folders = level.where("is_dir").select("path")
+        found = level.where("not is_dir").select("path", "reason")
+        files = found if files is None else files.union(found)
+    return files
 
 
 def read_files(files: DataFrame, root: str, partitions: int | None = None) -> DataFrame:
-    """Bytes of each listed file: path (relative to root), content (binary)."""
+    """Each listed file: file_path (relative to root), content (binary) and reason.
+
+    Files are handed on one by one as they are read; one that can't be read
+    has no content but the ``reason``.
+    """
     fs, base = filesystem(root)
     prefix = base.rstrip("/") + "/"
     n = partitions or int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def load(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        task_fs = fs
         for batch in batches:
-            rows = []
-            for path in batch["path"]:
-                with task_fs.open_input_stream(path) as f:
-                    rows.append((path[len(prefix):] if path.startswith(prefix) else path, f.read()))
-            yield pd.DataFrame(rows, columns=["file_path", "content"])
-
-    return files.repartition(n, "path").mapInPandas(load, "file_path string, content binary")
-
-
-def scan_source_files(spark: SparkSession, root: str) -> DataFrame:
-    """Sources under ``root``: file_path, language, code_content, size_bytes.
-
-    Files that are not valid UTF-8 are left out; :func:`undecodable_files`
-    lists them.
+            for path, reason in zip(batch["path"], batch["reason"]):
+                content = None
+                if reason is None:
+                    try:
+                        with fs.open_input_stream(path) as f:
+                            content = f.read()
+                    except OSError as exc:
+                        reason = f"unreadable file: {exc}"
+                yield pd.DataFrame([(path.removeprefix(prefix), content, reason)],
+                                   columns=["file_path", "content", "reason"])
+
+    return files.repartition(n, "path").mapInPandas(load, "file_path string, content binary, reason string")
+
+
+def scan_tree(spark: SparkSession, root: str) -> DataFrame:
+    """All that lies under ``root``, in one pass: file_path, language, code_content,
+    size_bytes and reason.
+
+    ``reason`` says why a folder or file gave no text (unreadable, or not UTF-8)
+    and is null for sources.
     """
     raw = read_files(list_files(spark, root), root)
     text = F.col("content").cast("string")
     ext = F.lower(F.regexp_extract("file_path", r"(\.[^./]*)$", 1))
     language = F.try_element_at(F.create_map(*[x for kv in EXTENSION_LANGUAGE.items()
                                            for x in map(F.lit, kv)]), ext)
-    ok = raw.filter(F.is_valid_utf8(text))
-    return ok.select("file_path", language.alias("language"), text.alias("code_content"),
-                     code_points(text).alias("size_bytes"))
+    reason = F.coalesce("reason", F.when(~F.is_valid_utf8(text), F.lit("not UTF-8")))
+    text = F.when(reason.isNull(), text)
+    return raw.select("file_path", language.alias("language"), text.alias("code_content"),
+                      code_points(text).alias("size_bytes"), reason.alias("reason"))
 
 
-def undecodable_files(spark: SparkSession, root: str) -> DataFrame:
-    """Files under ``root`` whose bytes are not UTF-8 (file_path)."""
-    raw = read_files(list_files(spark, root), root)
-    return raw.filter(~F.is_valid_utf8(F.col("content").cast("string"))).select("file_path")
+def scan_source_files(spark: SparkSession, root: str) -> DataFrame:
+    """The sources under ``root``: :func:`scan_tree` without what gave no text."""
+    return scan_tree(spark, root).where("reason is null").drop("reason")
 
 
 def scan_source_trees(spark: SparkSession, roots: list[str]) -> DataFrame:
