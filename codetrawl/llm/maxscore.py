@@ -22,11 +22,15 @@ from codetrawl.llm.blocks import best_in_blocks
 # Postings in one block of documents.
 BLOCK_POSTINGS = 1 << 19
 # Documents whose scores are settled before the threshold is raised.
-STEP = 2048
+STEP = 4096
 
 
 class Postings:
-    """Documents by term, with the extreme weights that bound a contribution."""
+    """Documents by term, with the extreme weights that bound a contribution.
+
+    A term that every document has needs no list of documents: its weights
+    stand in the order of the documents.
+    """
 
     def __init__(self, ids: np.ndarray, terms: list, weights: list):
         self.ids = ids
@@ -36,7 +40,7 @@ class Postings:
         order = np.lexsort((owner, term))
         term, owner, weight = term[order], owner[order], weight[order]
         names, starts = np.unique(term, return_index=True)
-        self.lists = {t: (owner[a:b], weight[a:b], int(weight[a:b].max()), int(weight[a:b].min()))
+        self.lists = {t: (owner[a:b] if b - a < len(ids) else None, weight[a:b], int(weight[a:b].max()), int(weight[a:b].min()))
                       for t, a, b in zip(names.tolist(), starts, [*starts[1:], len(term)])}
 
     def search(self, terms, weights, own: int, k: int, threshold: float) -> tuple[np.ndarray, np.ndarray]:
@@ -49,16 +53,26 @@ class Postings:
 
         score = np.zeros(len(self.ids), np.int64)
         competes = np.full(len(self.ids), threshold <= 0)
+        everyone = threshold <= 0
         for _, q, docs, w in lists[:essential]:
             gain = q * w
-            score[docs] += gain
-            competes[docs[gain > 0]] = True
+            if docs is None:
+                score += gain
+                if not everyone:
+                    competes |= gain > 0
+            else:
+                score[docs] += gain
+                competes[docs[gain > 0]] = True
+            everyone = everyone or bool(competes.all())
         competes &= self.ids != own
         at = np.flatnonzero(competes)
         for i in range(essential, len(lists) + 1):
             at = at[score[at] + rest[i] >= threshold]
             if i < len(lists) and len(at):
                 _, q, docs, w = lists[i]
+                if docs is None:
+                    score[at] += q * w[at]
+                    continue
                 place = np.minimum(np.searchsorted(docs, at), len(docs) - 1)
                 score[at] += np.where(docs[place] == at, q * w[place], 0)
         return at, score[at]

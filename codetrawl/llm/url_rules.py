@@ -87,12 +87,13 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url",
         .withColumn("_hash", F.xxhash64("_url"))
     )
     host, path = split_url(F.col(url))
+    judged = pages.select(F.struct(*[pages[c] for c in pages.columns]).alias("_page"), F.col(url),
+                          host.alias("_page_host"), path.alias("_page_path"))
     keys = (F.xxhash64(F.col(url)) == F.col("_hash")) & (F.col(url) == F.col("_url"))
     return (
-        pages.withColumn("_page", F.struct(*[pages[c] for c in pages.columns])).select("_page", url)
-        .join(decided, keys, "left")
+        judged.join(decided, keys, "left")
         .select(*[F.col("_page")[c].alias(c) for c in pages.columns
                   if c not in ("host", "path", "rule", "verdict")],
-                host.alias("host"), path.alias("path"), F.col("_best.rule").alias("rule"),
+                F.col("_page_host").alias("host"), F.col("_page_path").alias("path"), F.col("_best.rule").alias("rule"),
                 F.coalesce("_best.verdict", F.lit(default)).alias("verdict"))
     )
