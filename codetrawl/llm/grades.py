@@ -35,7 +35,7 @@ SHAPE_SCALE = 8.0
 # Pull of single weights towards zero, so that words seen by chance keep no weight.
 SPARSITY = 6e-4
 STEPS = 150
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 340_000
 
 _EDGES = re.compile(r"^(\W*)(.*?)(\W*)$", re.S)
 

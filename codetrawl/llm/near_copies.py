@@ -42,7 +42,7 @@ SHARED_SKETCHES = 2
 LEADERS = 8
 # Shingles times sketches that are hashed at once.
 HASHED_AT_ONCE = 1 << 21
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 340_000
 
 _WORD = re.compile(r"\w+")
 

@@ -35,7 +35,7 @@ BLOCK_PIECES = 16_384
 # Texts that a task tokenises together.
 TEXTS_AT_ONCE = 256
 # Words whose token ids a worker remembers; beyond it the memory starts afresh.
-REMEMBERED_WORDS = 1_500_000
+REMEMBERED_WORDS = 1_200_000
 # What may follow a word's letters without changing their ids; the blank stands for nothing.
 ENDINGS = " .,"
 
