@@ -39,6 +39,7 @@ def per_worker(key: str, make: Callable[[], Any]) -> Any:
     """
     held = vars(sys.modules.setdefault("_held_by_worker", types.ModuleType("_held_by_worker")))
     if held.get("key") != key:
-        held.pop("value", None)  # its memory is free before the next is made
+        for old in ("key", "value"):  # their memory is free before the next is made
+            held.pop(old, None)
         held.update(key=key, value=make())
     return held["value"]
