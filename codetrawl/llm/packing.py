@@ -58,15 +58,15 @@ class _Words(dict):
     The ids lie end to end in one array, once for all spellings of a word.
     """
 
-    def __init__(self, tokenizer):
-        self.tokenizer = tokenizer
+    def __init__(self, tokenizer, remembered: int | None = None):
+        self.tokenizer, self.remembered = tokenizer, remembered or REMEMBERED_WORDS
         self.ends, self.ids, self.used = np.zeros(1 << 16, np.int64), np.zeros(1 << 18, np.uint32), 0
         self.ending = np.array([0, *(tokenizer.encode(e, add_special_tokens=False).ids[0] for e in ENDINGS[1:])], np.uint32)
 
     def learn(self, words: set[str]) -> None:
         """Make sure that all ``words`` are known."""
         new = [w for w in words if w not in self]
-        if len(self) > REMEMBERED_WORDS:
+        if len(self) > self.remembered:
             self.clear()
             self.used = 0
             new = list(words)
@@ -189,7 +189,7 @@ def _exchange(bins: list[list[int]], sizes: list[int], capacity: int) -> list[li
 
 
 def _pieces(docs: DataFrame, tokenizer_json: str, capacity: int, with_ids: bool,
-            id_col: str, text_col: str) -> DataFrame:
+            id_col: str, text_col: str, remembered: int | None) -> DataFrame:
     rows = docs.select(id_col, text_col)
     definition = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
     name = f"tokens {zlib.crc32(tokenizer_json.encode())}"
@@ -197,7 +197,7 @@ def _pieces(docs: DataFrame, tokenizer_json: str, capacity: int, with_ids: bool,
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from tokenizers import Tokenizer
 
-        known = per_worker(name, lambda: _Words(Tokenizer.from_str(definition.value)))
+        known = per_worker(name, lambda: _Words(Tokenizer.from_str(definition.value), remembered))
         for batch in batches:
             for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 part = batch.slice(start, TEXTS_AT_ONCE)
@@ -222,19 +222,21 @@ def _pieces(docs: DataFrame, tokenizer_json: str, capacity: int, with_ids: bool,
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, capacity: int = SEQUENCE_TOKENS,
-                   id_col: str = "doc_id", text_col: str = "text", with_ids: bool = False) -> DataFrame:
+                   id_col: str = "doc_id", text_col: str = "text", with_ids: bool = False,
+                   remembered: int | None = None) -> DataFrame:
     """Place every document in sequences of at most ``capacity`` tokens.
 
     Returns one row per piece: the document's id, ``piece`` (from 0),
     ``start`` (its document's tokens before it), ``length``, ``ids_crc32`` of
     its ids as little-endian 32-bit numbers, ``sequence_id`` and ``offset``
     (its place there, without gaps), and with ``with_ids`` the token ``ids``.
-    Null and empty texts are one closing token; repeated rows and null ids are
+    ``remembered`` bounds the words a worker keeps in memory, for less memory
+    at the cost of time.  Null and empty texts are one closing token; repeated rows and null ids are
     packed like any other; no rows give no pieces.
     """
     file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     with open(file, encoding="utf-8") as f:
-        pieces = _pieces(docs, f.read(), capacity, with_ids, id_col, text_col)
+        pieces = _pieces(docs, f.read(), capacity, with_ids, id_col, text_col, remembered)
     pieces = keep(pieces if with_ids else pieces.drop("ids"))
     blocks = max(1, math.ceil(pieces.count() / BLOCK_PIECES))
     columns = [c for c in pieces.columns if c != id_col]

@@ -41,7 +41,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The place of each document's pieces in the training sequences."""
-    return packing.pack_documents(docs)
+    # Workers that served the stages before have less memory to spare.
+    return packing.pack_documents(docs, remembered=400_000)
 
 
 STAGES = [
