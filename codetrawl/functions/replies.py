@@ -97,16 +97,23 @@ def _severity(v: Column) -> Column:
     )
 
 
+def _description(v: Column) -> Column:
+    """The text of a JSON string, null for anything else."""
+    return F.when(_vtype(v) == "STRING", F.try_variant_get(v, "$", "string"))
+
+
 PARSE_FIELDS = ["success", "outcome", "severity_score", "estimated_impact",
                 "issue_categories", "reasoning", "optimized_code"]
 
 
 def with_parsed_reply(df: DataFrame, reply: str = "reply",
-                      finish_reason: str | None = "finish_reason") -> DataFrame:
+                      finish_reason: str | None = "finish_reason", issues: bool = False) -> DataFrame:
     """Add the parsed analysis of column ``reply`` to ``df``.
 
     Adds: success, outcome, severity_score, estimated_impact,
-    issue_categories, reasoning, optimized_code.  The work is split over
+    issue_categories, reasoning, optimized_code and, if asked for, ``issues``:
+    position, category, severity and description of each issue, none when the
+    reply failed.  The work is split over
     successive projections so that each JSON parse runs once per row; the
     optimizer keeps projections apart when merging them would repeat an
     expensive expression.
@@ -132,15 +139,16 @@ def with_parsed_reply(df: DataFrame, reply: str = "reply",
     issues_ok = F.col("_issues_raw").isNull() | (
         F.col("_issues_list").isNotNull()
         & F.forall("_issues_list", lambda x: _vtype(x).startswith("OBJECT")))
-    issues = F.coalesce(F.col("_issues_list"), F.array().cast("array<variant>"))
-    fields_ok = F.forall(issues, lambda x: _is_string_or_null(_field(x, "category")))
+    listed = F.coalesce(F.col("_issues_list"), F.array().cast("array<variant>"))
+    fields_ok = F.forall(listed, lambda x: _is_string_or_null(_field(x, "category")))
     for key in ("estimated_impact", "reasoning", "optimized_code"):
         fields_ok = fields_ok & _is_string_or_null(_field(obj, key))
     staged = staged.select(
         *keep, "_span", "_valid", "_obj",
         F.coalesce(issues_ok, F.lit(False)).alias("_issues_ok"),
-        F.transform(issues, lambda x: _severity(_field(x, "severity"))).alias("_sev"),
-        F.transform(issues, lambda x: F.when(_field(x, "category").isNull(), F.lit("OTHER"))
+        F.transform(listed, lambda x: _severity(_field(x, "severity"))).alias("_sev"),
+        *([F.transform(listed, lambda x: _description(_field(x, "description"))).alias("_texts")] if issues else []),
+        F.transform(listed, lambda x: F.when(_field(x, "category").isNull(), F.lit("OTHER"))
                     .otherwise(F.try_variant_get(x, "$.category", "string"))).alias("_cats"),
         F.coalesce(fields_ok, F.lit(False)).alias("_fields_ok"))
     severity_ok = F.coalesce(F.forall("_sev", lambda v: v.isNotNull()), F.lit(False))
@@ -156,9 +164,12 @@ def with_parsed_reply(df: DataFrame, reply: str = "reply",
         .when(~F.col("_fields_ok"), F.lit(BAD_FIELD))
         .otherwise(F.lit(OK))
     )
-    staged = staged.select(*keep, "_obj", "_sev", "_cats", outcome.alias("outcome"))
+    staged = staged.select(*keep, "_obj", "_sev", "_cats", *(["_texts"] if issues else []), outcome.alias("outcome"))
     success = F.col("outcome") == OK
     score = F.greatest(F.lit(0), F.array_max("_sev"))
+    each = F.transform("_cats", lambda c, i: F.struct(
+        (i + 1).alias("position"), c.alias("category"), F.get("_sev", i).alias("severity"),
+        F.get("_texts", i).alias("description")))
     parsed = F.struct(
         success.alias("success"),
         F.col("outcome").alias("outcome"),
@@ -171,6 +182,7 @@ def with_parsed_reply(df: DataFrame, reply: str = "reply",
         .otherwise(F.lit(FAILED_REASONING)).alias("reasoning"),
         F.when(success, _text_field(obj, "optimized_code", ""))
         .otherwise(F.lit("")).alias("optimized_code"),
+        *([F.when(success, each).alias("issues")] if issues else []),
     )
     # The parsed fields come out of a generator over a one-element array.
     # Filters on generated columns are never pushed below the generator, so

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codetrawl.operators import (
-    analysis, discovery, extract, includes, inference, learning, patterns, prompts, reports, rules,
+    analysis, discovery, extract, findings, includes, inference, learning, patterns, prompts, reports, rules,
     runs,
     similarity,
 )
@@ -378,6 +378,42 @@ def resume_stopped_run(spark: SparkSession, folder: str) -> DataFrame:
     return runs.resume_stopped_run(s.audit_runs, s.notebook_exports, s.model_replies)
 
 
+# ------------------------------------------------------------ findings
+def fix_worklist(spark: SparkSession, folder: str) -> DataFrame:
+    """Every current issue with its description, own severity and fix guidance."""
+    s = _src(spark, folder)
+    return findings.fix_worklist(findings.current_issues(_inventory(s), s.model_replies), s.fix_guidance)
+
+
+def category_severity_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """How the severities of single issues are distributed per category."""
+    s = _src(spark, folder)
+    return findings.category_severity_profile(findings.current_issues(_inventory(s), s.model_replies))
+
+
+def finding_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
+    """When each finding of a notebook was opened, last seen and closed."""
+    return findings.finding_lifecycle(_src(spark, folder).model_replies)
+
+
+def results_by_source_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest successful review of exactly each notebook's current source."""
+    s = _src(spark, folder)
+    return findings.results_by_source_text(_inventory(s), s.model_replies, s.audit_runs, s.notebook_exports)
+
+
+def next_review_queue(spark: SparkSession, folder: str) -> DataFrame:
+    """The model calls the next run needs: one per source no review covers."""
+    s = _src(spark, folder)
+    return findings.next_review_queue(_inventory(s), s.model_replies, s.audit_runs, s.notebook_exports)
+
+
+def prompt_budget_by_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Notebooks whose prompt would exceed their run's token limit."""
+    s = _src(spark, folder)
+    return findings.prompt_budget_by_run(s.audit_runs, s.notebook_exports)
+
+
 # ------------------------------------------------------------ source analysis
 def prompt_build(spark: SparkSession, folder: str) -> DataFrame:
     """The review prompt of every inventory notebook."""
@@ -414,7 +450,19 @@ def include_cycles(spark: SparkSession, folder: str) -> DataFrame:
     return includes.include_cycles(_inventory(_src(spark, folder)))
 
 
+def inherited_severity(spark: SparkSession, folder: str) -> DataFrame:
+    """Each notebook's worst score through its includes, and how many depend on it."""
+    s = _src(spark, folder)
+    return includes.inherited_severity(_inventory(s), _results(s))
+
+
 # ------------------------------------------------------------ tables and merges
+def audit_run_report(spark: SparkSession, folder: str, database: str = "filtered_audit", include: str | None = "_etl",
+                     exclude: str | None = "_test", run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Run the audit for one name filter and return that run's own counts."""
+    return audit.run_audit(_src(spark, folder), AuditTables(spark, database), include, exclude, run_ts).summary()
+
+
 def audit_end_to_end(spark: SparkSession, folder: str, database: str = "code_audit",
                      include: str | None = None, exclude: str | None = None,
                      run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:

@@ -138,6 +138,27 @@ def include_cycles(inventory: DataFrame) -> DataFrame:
             .select(F.col("src").alias("notebook_path"), F.col("dist").cast("int").alias("cycle_length")))
 
 
+def inherited_severity(inventory: DataFrame, results: DataFrame) -> DataFrame:
+    """Each notebook's own score, the worst of anything it runs, and who depends on it.
+
+    ``results`` has notebook_path and severity_score for every notebook of the
+    inventory.  ``worst_path`` is the notebook itself if nothing it reaches is
+    worse, else the smallest path with the worst score.
+    """
+    reach = reachability(include_graph(inventory).edges).where("src <> node").select("src", "node")
+    scores = results.select("notebook_path", F.col("severity_score").alias("own_severity"))
+    below = (reach.join(scores.withColumnRenamed("notebook_path", "node"), "node").groupBy("src")
+             .agg(F.min(F.struct((-F.col("own_severity")).alias("negated"), "node")).alias("worst")))
+    dependents = reach.groupBy("node").agg(F.count("*").alias("dependents"))
+    worse = F.coalesce(-F.col("worst.negated") > F.col("own_severity"), F.lit(False))
+    return (scores.join(below.withColumnRenamed("src", "notebook_path"), "notebook_path", "left")
+            .join(dependents.withColumnRenamed("node", "notebook_path"), "notebook_path", "left")
+            .select("notebook_path", "own_severity",
+                    F.when(worse, -F.col("worst.negated")).otherwise(F.col("own_severity")).alias("inherited_severity"),
+                    F.when(worse, F.col("worst.node")).otherwise(F.col("notebook_path")).alias("worst_path"),
+                    F.coalesce("dependents", F.lit(0).cast("bigint")).alias("dependents")))
+
+
 def include_components(inventory: DataFrame) -> DataFrame:
     """Connected components of the undirected include graph.
 

@@ -57,6 +57,18 @@ def _counts_only(mentions: DataFrame, key: str) -> DataFrame:
                  F.sum("severity_score").alias("severity_sum")))
 
 
+def with_guidance(rows: DataFrame, category: str, fix_guidance: DataFrame) -> DataFrame:
+    """``rows`` with ``fix_guidance``: the text of their category, else that of OTHER."""
+    key = "__guidance_key"
+    own = fix_guidance.select(F.col("category").alias(key), F.col("guidance").alias("own_text"))
+    other = (fix_guidance.filter(F.col("category") == "OTHER")
+             .select(F.lit(1).alias(key), F.col("guidance").alias("other_text")))
+    return (rows.join(own, rows[category] == own[key], "left").withColumn(key, F.lit(1))
+            .join(other, key, "left")
+            .withColumn("fix_guidance", F.coalesce("own_text", "other_text"))
+            .drop(key, "own_text", "other_text"))
+
+
 def build_patterns(results: DataFrame, fix_guidance: DataFrame,
                    run_ts: datetime | None = None) -> DataFrame:
     """The optimization patterns table.
@@ -66,19 +78,12 @@ def build_patterns(results: DataFrame, fix_guidance: DataFrame,
     category's text, else that of OTHER) and updated_at.
     """
     per = _per_category(issue_mentions(results), "issue_category")
-    guidance = fix_guidance.select("category", "guidance")
-    key = "__guidance_key"
-    other = (fix_guidance.filter(F.col("category") == "OTHER")
-             .select(F.lit(1).alias(key), F.col("guidance").alias("other_text")))
-    joined = (per.join(guidance, per.issue_category == guidance.category, "left")
-              .withColumn(key, F.lit(1))
-              .join(other, key, "left"))
-    return joined.select(
+    return with_guidance(per, "issue_category", fix_guidance).select(
         F.col("issue_category").alias("pattern_name"),
         F.col("mentions").cast("int").alias("occurrence_count"),
         round_half_up_ratio(F.col("severity_sum"), F.col("mentions"), 2).alias("avg_severity"),
         F.col("paths").alias("affected_notebooks"),
-        F.coalesce(F.col("guidance"), F.col("other_text")).alias("fix_guidance"),
+        "fix_guidance",
         run_timestamp(run_ts).alias("updated_at"))
 
 

@@ -34,6 +34,14 @@ class AuditReport:
     status_counts: DataFrame
     priority: DataFrame
 
+    def summary(self) -> DataFrame:
+        """One row: the funnel, how many analyses succeeded or failed, and the severity bands."""
+        outcomes = self.status_counts.agg(*[
+            F.coalesce(F.sum(F.when(F.col("status") == status, F.col("notebooks"))), F.lit(0)).alias(name)
+            for status, name in (("OK", "succeeded"), ("FAILED", "analysis_failed"))])
+        bands = self.severity.drop("total_notebooks")
+        return extract.attach_scalars(extract.attach_scalars(self.funnel, outcomes), bands)
+
 
 def run_audit(sources: AuditSources, tables: AuditTables, include: str | None = None,
               exclude: str | None = None, run_ts: datetime | None = None) -> AuditReport:
