@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import posixpath
+import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -231,19 +232,19 @@ def analyzed_paths(spark: SparkSession, folder: str) -> DataFrame:
 def notebook_lookup(spark: SparkSession, folder: str, path: str) -> DataFrame:
     """Stored analysis and source of one notebook, by its exact path."""
     s = _src(spark, folder)
-    return reports.notebook_lookup(_results(s), _inventory(s), path)
+    return reports.notebook_lookup(_analyses(s), path)
 
 
 def code_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Original source next to the rewritten code and findings."""
     s = _src(spark, folder)
-    return reports.code_comparison(_results(s), _inventory(s))
+    return reports.code_comparison(_analyses(s))
 
 
 def severity_by_language(spark: SparkSession, folder: str) -> DataFrame:
     """Notebooks, failures, high scores and mean score per language."""
     s = _src(spark, folder)
-    return reports.severity_by_language(_inventory(s), _analyses(s))
+    return reports.severity_by_language(_analyses(s))
 
 
 def severity_by_root(spark: SparkSession, folder: str) -> DataFrame:
@@ -278,13 +279,13 @@ def orphan_replies(spark: SparkSession, folder: str) -> DataFrame:
 def stale_analyses(spark: SparkSession, folder: str) -> DataFrame:
     """Notebooks modified after the call their analysis came from."""
     s = _src(spark, folder)
-    return reports.stale_analyses(_inventory(s), _analyses(s), s.workspace_objects)
+    return reports.stale_analyses(_analyses(s), s.workspace_objects)
 
 
 def approx_severity_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Exact count and approximate severity percentiles per language."""
     s = _src(spark, folder)
-    return reports.approx_severity_quantiles(_inventory(s), _analyses(s))
+    return reports.approx_severity_quantiles(_analyses(s))
 
 
 def approx_code_size_quantiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -471,18 +472,32 @@ def audit_end_to_end(spark: SparkSession, folder: str, database: str = "code_aud
     return report.priority
 
 
-def incremental_inventory_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """The inventory kept current by merging each run's exports by path."""
+def _merge_log(spark: SparkSession, state: str | None) -> str:
+    """The folder of a merge's log: ``state``, or a new one that starts from nothing."""
+    return state or posixpath.join(shared_dir(spark), "merges", uuid.uuid4().hex)
+
+
+def incremental_inventory_merge(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """The inventory kept current by merging each run's exports by path.
+
+    With the ``state`` folder of an earlier call, only runs that are new since are read.
+    """
     s = _src(spark, folder)
+    log = merges.export_log(spark, _merge_log(spark, state))
+    merges.merge_exports(log, s.notebook_exports, log.due(s.audit_runs))
     candidates = discovery.candidate_notebooks(s.scan_roots, s.workspace_objects)
-    return merges.merge_all_runs(s.audit_runs, s.notebook_exports, candidates)
+    return merges.merged_inventory(log, candidates)
+
 
+def results_merge_latest(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """Results kept as the latest successful analysis per notebook, merged run by run.
 
-def results_merge_latest(spark: SparkSession, folder: str) -> DataFrame:
-    """Results kept as the latest successful analysis per notebook."""
+    With the ``state`` folder of an earlier call, only runs that are new since are read.
+    """
     s = _src(spark, folder)
-    state = merges.merge_results(None, merges.parsed_calls(s.model_replies))
-    return merges.results_table(state, _inventory(s))
+    log = merges.call_log(spark, _merge_log(spark, state))
+    merges.merge_calls(log, s.model_replies, log.due(s.model_replies))
+    return merges.merged_results(log, _inventory(s))
 
 
 # ------------------------------------------------------------ streams

@@ -62,8 +62,8 @@ def latest_call(parsed: DataFrame, keys: list[str], fields: list[str],
 
 def analyses(inventory: DataFrame, model_replies: DataFrame,
              run_ts: datetime | None = None) -> DataFrame:
-    """Results rows plus the chosen call's ``success``, ``call_id`` and
-    ``call_requested_at``.
+    """Results rows plus the notebook's ``language`` and ``code_content`` and the
+    chosen call's ``success``, ``call_id`` and ``call_requested_at``.
 
     The chosen call of a notebook is its latest call (greatest requested_at,
     ties greater call_id), successful or not.  It is chosen on the raw rows,
@@ -73,7 +73,7 @@ def analyses(inventory: DataFrame, model_replies: DataFrame,
     chosen = latest_call(model_replies, ["notebook_path"], ["model", "reply", "finish_reason"])
     chosen = with_parsed_reply(chosen.select("notebook_path", "call_id", "requested_at", "model",
                                              "reply", "finish_reason")).drop("reply")
-    inv = inventory.select("notebook_id", "notebook_path")
+    inv = inventory.select("notebook_id", "notebook_path", "language", "code_content")
     joined = inv.join(chosen, "notebook_path", "left")
     has_call = F.col("call_id").isNotNull()
     failed = dict(zip(ANALYSIS_FIELDS, failure_record()))
@@ -85,7 +85,7 @@ def analyses(inventory: DataFrame, model_replies: DataFrame,
         run_timestamp(run_ts).alias("analyzed_at"),
         F.coalesce(F.col("success"), F.lit(False)).alias("success"),
         F.col("requested_at").alias("call_requested_at"),
-        F.col("call_id"))
+        "call_id", "language", "code_content")
 
 
 RESULT_COLUMNS = ["notebook_id", "notebook_path", "severity_score", "estimated_impact",

@@ -2,7 +2,8 @@
 
 Inputs named ``analyses`` are the output of
 :func:`codetrawl.operators.analysis.analyses`: the results columns plus the
-chosen call's ``success`` flag and ``call_requested_at``.
+chosen call's ``success`` flag and ``call_requested_at`` and the notebook's
+language and source, so a report extracts the sources once at most.
 """
 
 from __future__ import annotations
@@ -67,39 +68,31 @@ def analyzed_paths(results: DataFrame) -> DataFrame:
     return results.select("notebook_path").distinct()
 
 
-def notebook_lookup(results: DataFrame, inventory: DataFrame, path: str) -> DataFrame:
+def notebook_lookup(analyses: DataFrame, path: str) -> DataFrame:
     """The stored analysis and source of one notebook by its exact path.
 
     The path is bound as a literal value, never pasted into SQL text, so
     quotes, '%' and '_' are ordinary characters.
     """
-    wanted = F.lit(path)
-    r = results.filter(F.col("notebook_path") == wanted).select(
+    return analyses.filter(F.col("notebook_path") == F.lit(path)).select(
         "notebook_path", "severity_score", "estimated_impact", "issue_categories",
-        "reasoning", "optimized_code")
-    i = inventory.filter(F.col("notebook_path") == wanted).select("notebook_path", "code_content")
-    return r.join(i, "notebook_path", "left")
+        "reasoning", "optimized_code", "code_content")
 
 
-def code_comparison(results: DataFrame, inventory: DataFrame) -> DataFrame:
-    """Original source next to the rewrite, for paths on both sides."""
-    r = results.select("notebook_path", "severity_score", "estimated_impact",
-                       "issue_categories", "reasoning", "optimized_code")
-    i = inventory.select("notebook_path", F.col("code_content").alias("original_code"))
+def code_comparison(analyses: DataFrame) -> DataFrame:
+    """Original source next to the rewrite and the findings."""
     rewrite = F.coalesce(F.nullif(F.col("optimized_code"), F.lit("")), F.lit(NO_OPTIMIZATION))
-    return r.join(i, "notebook_path", "inner").select(
+    return analyses.select(
         "notebook_path", "severity_score", "estimated_impact", "issue_categories",
-        "reasoning", "original_code", rewrite.alias("optimized_code"))
+        "reasoning", F.col("code_content").alias("original_code"), rewrite.alias("optimized_code"))
 
 
-def severity_by_language(inventory: DataFrame, analyses: DataFrame) -> DataFrame:
+def severity_by_language(analyses: DataFrame) -> DataFrame:
     """Per inventory language: notebooks, failed, high severity, mean score."""
-    joined = inventory.select("notebook_path", "language").join(
-        analyses.select("notebook_path", "severity_score", "success"), "notebook_path", "left")
-    score = F.coalesce(F.col("severity_score"), F.lit(0))
-    agg = joined.groupBy("language").agg(
+    score = F.col("severity_score")
+    agg = analyses.groupBy("language").agg(
         F.count(F.lit(1)).alias("notebooks"),
-        F.count_if(~F.coalesce(F.col("success"), F.lit(False))).alias("failed"),
+        F.count_if(~F.col("success")).alias("failed"),
         F.count_if(score >= 7).alias("high_severity"),
         F.sum(score).alias("_sum"))
     return agg.select("language", "notebooks", "failed", "high_severity",
@@ -185,16 +178,14 @@ def orphan_replies(inventory: DataFrame, model_replies: DataFrame,
         F.coalesce(F.col("listed"), F.lit(False)).alias("listed"))
 
 
-def stale_analyses(inventory: DataFrame, analyses: DataFrame,
-                   workspace_objects: DataFrame) -> DataFrame:
+def stale_analyses(analyses: DataFrame, workspace_objects: DataFrame) -> DataFrame:
     """Notebooks modified after the call their stored analysis came from."""
     modified = (workspace_objects.filter(F.col("object_type") == NOTEBOOK)
                 .groupBy(F.col("path").alias("notebook_path"))
                 .agg(F.max("modified_at").alias("modified_at")))
     chosen = analyses.filter(F.col("call_id").isNotNull()).select(
         "notebook_path", F.col("call_requested_at").alias("analyzed_call_at"))
-    joined = (inventory.select("notebook_path").join(chosen, "notebook_path", "inner")
-              .join(modified, "notebook_path", "inner")
+    joined = (chosen.join(modified, "notebook_path", "inner")
               .filter(F.col("modified_at") > F.col("analyzed_call_at")))
     lag = (F.unix_micros("modified_at") - F.unix_micros("analyzed_call_at")) / F.lit(3_600_000_000.0)
     return joined.select("notebook_path", "modified_at", "analyzed_call_at",
@@ -206,12 +197,10 @@ def stale_analyses(inventory: DataFrame, analyses: DataFrame,
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_severity_quantiles(inventory: DataFrame, analyses: DataFrame) -> DataFrame:
+def approx_severity_quantiles(analyses: DataFrame) -> DataFrame:
     """Per language: exact n and approximate p50/p90/p99 severity."""
-    joined = inventory.select("notebook_path", "language").join(
-        analyses.select("notebook_path", "severity_score"), "notebook_path", "inner")
     q = F.percentile_approx("severity_score", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
-    agg = joined.groupBy("language").agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
+    agg = analyses.groupBy("language").agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
     return agg.select("language", "n", *[F.col("q")[i].cast("int").alias(name)
                                          for i, name in enumerate(["p50", "p90", "p99"])])
 

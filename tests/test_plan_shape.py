@@ -41,3 +41,9 @@ def test_listing_scan_is_pruned_and_filtered(spark, sf001):
 def test_sample_limits_rows_before_the_shuffle(spark, sf001):
     plan = _plan(catalog.review_sample_by_band(spark, sf001))
     assert "WindowGroupLimit" in plan
+
+
+@pytest.mark.parametrize("name", ["severity_by_language", "code_comparison", "stale_analyses", "approx_severity_quantiles"])
+def test_reports_extract_once(spark, sf001, name):
+    plan = _plan(getattr(catalog, name)(spark, sf001))
+    assert len([line for line in plan.splitlines() if "FileScan" in line and "payload" in line]) == 1, plan

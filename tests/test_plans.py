@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import glob
+import os
 import random
 import tempfile
 
@@ -97,14 +99,13 @@ def test_failing_call_fails_only_its_row(spark):
 
 def test_results_merge_is_order_independent(spark, sf001):
     src = AuditSources(spark, sf001)
-    calls = merges.parsed_calls(src.model_replies)
-    runs = [r["run_id"] for r in src.model_replies.select("run_id").distinct().collect()]
+    log = merges.call_log(spark, tempfile.mkdtemp(prefix="calls-"))
+    runs = log.due(src.model_replies)
     random.Random(5).shuffle(runs)
-    state = None
     for run in runs + runs[:3]:
-        state = merges.merge_results(state, calls.filter(F.col("run_id") == run))
+        merges.merge_calls(log, src.model_replies, [run])
     inventory = catalog.extract_inventory(spark, sf001)
-    assert _rows(merges.results_table(state, inventory)) == \
+    assert _rows(merges.merged_results(log, inventory)) == \
         _rows(catalog.results_merge_latest(spark, sf001))
 
 
@@ -131,16 +132,20 @@ def test_inventory_merge_matches_brute_force(spark, sf001):
     assert got == expected
 
 
-def test_inventory_merge_is_idempotent_per_run(spark, sf001):
+def test_inventory_merge_is_idempotent_and_reads_new_runs_only(spark, sf001):
     src = AuditSources(spark, sf001)
-    candidates = discovery.candidate_notebooks(src.scan_roots, src.workspace_objects)
-    runs = [r["run_id"] for r in src.audit_runs.orderBy("started_at").select("run_id").collect()][:3]
-    state = merges.empty_inventory_state(spark)
-    for run in runs:
-        state = merges.merge_run(state, src.notebook_exports.filter(F.col("run_id") == run), candidates)
-    once = _rows(merges.merged_inventory(state, candidates))
-    state = merges.merge_run(state, src.notebook_exports.filter(F.col("run_id") == runs[-1]), candidates)
-    assert _rows(merges.merged_inventory(state, candidates)) == once
+    folder = tempfile.mkdtemp(prefix="exports-")
+    log = merges.export_log(spark, folder)
+    runs = log.due(src.audit_runs)
+    for run in runs[:3] + runs[2:3]:
+        merges.merge_exports(log, src.notebook_exports, [run])
+    merged = {p: os.stat(p).st_mtime_ns for p in glob.glob(f"{folder}/run_id=*/*")}
+    # One of the three runs may have no export with text, and is then looked at again.
+    held = {r["run_id"] for r in log.read().select("run_id").distinct().collect()}
+    assert merged and held <= set(runs[:3]) and set(log.due(src.audit_runs)) == set(runs) - held
+    whole = _rows(catalog.incremental_inventory_merge(spark, sf001, folder))
+    assert whole == _rows(catalog.incremental_inventory_merge(spark, sf001))
+    assert merged.items() <= {p: os.stat(p).st_mtime_ns for p in glob.glob(f"{folder}/run_id=*/*")}.items()
 
 
 def test_one_backend_call_per_notebook(spark, sf001):
@@ -157,8 +162,6 @@ def test_one_backend_call_per_notebook(spark, sf001):
             return '{"issues": [], "reasoning": "ok", "optimized_code": "", "estimated_impact": "low"}'
         return call
 
-    import os
-
     inventory = catalog.extract_inventory(spark, sf001)
     n = inventory.count()
     tables = _tables(spark, "audit_live")
