@@ -11,10 +11,12 @@ Two texts are near copies when the shingles that align in order make up
 :data:`SIMILARITY` or more of all shingles of the two, shared ones counted
 once.  Classes are what links of near copies connect.
 
-Groups are never expanded into all pairs: a bucket's members are compared
-with its :data:`LEADERS` best-connected members only, which is every pair in
-buckets up to that size, and in larger ones the texts that the others were
-copied from.
+Groups are never expanded into all pairs: a bucket's members are first
+compared with its :data:`LEADERS` best-connected members, which is every pair
+in buckets up to that size, and in larger ones the texts that the others were
+copied from.  Where a larger bucket is not one class after that, such as texts
+that share a template, its texts are split by their rarest shingles: two near
+copies always have one of these in common, so no link is lost.
 """
 
 from __future__ import annotations
@@ -40,6 +42,8 @@ SKETCHES = 24
 SKETCH_SHINGLES = 3
 SHARED_SKETCHES = 2
 LEADERS = 8
+# Slots of the table that tells rare shingles from common ones.
+COUNTED_SLOTS = 1 << 20
 # Shingles times sketches that are hashed at once.
 HASHED_AT_ONCE = 1 << 21
 REMEMBERED_WORDS = 340_000
@@ -172,11 +176,15 @@ def _join_split(left: DataFrame, right: DataFrame, on: str, how: str = "inner")
         right.withColumn(again, F.xxhash64(on)), [on, again], how).drop(again)
 
 
-def _candidates(texts: DataFrame) -> DataFrame:
-    """Pairs of text keys (a, b) that share enough sketches."""
+def _bucket_members(texts: DataFrame) -> DataFrame:
+    """sketch, key and the bucket's number of members, for sketches that several texts share."""
     slots = texts.select("key", F.explode("sketches").alias("sketch"))
     shared = slots.groupBy("sketch").agg(F.count("*").alias("members")).where("members > 1")
-    members = keep(_join_split(slots, shared, "sketch"))
+    return keep(_join_split(slots, shared, "sketch"))
+
+
+def _candidates(members: DataFrame) -> DataFrame:
+    """Pairs of text keys (a, b) that share enough sketches, one of them a leader."""
     standing = members.groupBy("key").agg(F.sum("members").alias("standing"))
     members = members.join(standing, "key").select("sketch", "key", "standing")
     best = Window.partitionBy("sketch").orderBy(F.desc("standing"), "key")
@@ -190,16 +198,91 @@ def _candidates(texts: DataFrame) -> DataFrame:
     )
 
 
-def _links(docs: DataFrame, texts: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs whose texts align."""
-    wanted = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
+def _read(docs: DataFrame, texts: DataFrame, keys: DataFrame) -> DataFrame:
+    """key and text of the texts in ``keys``."""
     # One document stands for each text, so copies are not read along.
-    wanted = wanted.join(texts.select("key", "doc_id"), "key")
+    wanted = keys.join(texts.select("key", "doc_id"), "key")
     source = docs.select(F.col("doc_id").alias("id"), "text")
-    read = keep(
+    return keep(
         source.join(wanted, F.col("id").eqNullSafe(F.col("doc_id")) & (_text_key(F.col("text")) == F.col("key")))
         .groupBy("key").agg(F.first("text").alias("text")))
 
+
+def rarest_shingles(x: np.ndarray, counted: np.ndarray) -> tuple[np.ndarray, int]:
+    """The shingles of a text by which its near copies are found, the rarest first.
+
+    With all shingles in one order, two near copies share one of these, and it
+    is among the first few (their number is returned too) of the shorter text:
+    otherwise fewer shingles are left in common than near copies need.
+    """
+    x = _with_occurrence(x)
+    x = x[np.lexsort((x, counted[x % np.uint64(len(counted))]))]
+    as_longer = int(np.ceil(SIMILARITY * len(x) - 1e-6))
+    as_shorter = int(np.ceil(2 * SIMILARITY / (1 + SIMILARITY) * len(x) - 1e-6))
+    return x[:len(x) - as_longer + 1], len(x) - as_shorter + 1
+
+
+def _shingle_counts(read: DataFrame) -> np.ndarray:
+    """How often shingles occur in the texts, by slot; any table keeps all pairs, a good one makes few."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, total = per_worker("word hashes", _WordHashes), np.zeros(COUNTED_SLOTS, np.int64)
+        for batch in batches:
+            for text in batch.column(0):
+                slots = _with_occurrence(shingles(text.as_py(), hashes)) % np.uint64(COUNTED_SLOTS)
+                np.add.at(total, slots.astype(np.int64), 1)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["slot", "n"])
+
+    table = (read.select("text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n"))
+             .where("n > 1").toArrow())
+    counted = np.ones(COUNTED_SLOTS, np.int64)
+    counted[table["slot"].to_numpy()] = table["n"].to_numpy()
+    return counted
+
+
+def _unsettled(members: DataFrame, linked: DataFrame) -> DataFrame:
+    """key and component of the texts in buckets that leaders don't cover and that are not one class yet."""
+    large = (members.where(F.col("members") > LEADERS + 1)
+             .join(linked.withColumnRenamed("node", "key"), "key", "left")
+             .withColumn("component", F.coalesce("component", "key")))
+    split = (large.groupBy("sketch").agg(F.min("component").alias("least"), F.max("component").alias("most"))
+             .where("least <> most").select("sketch"))
+    return keep(_join_split(large.select("sketch", "key", "component"), split, "sketch").select("key", "component").distinct())
+
+
+def _remaining_candidates(read: DataFrame, unsettled: DataFrame) -> DataFrame:
+    """All pairs (a, b) of unsettled texts in different components that may be near copies."""
+    counts = read.sparkSession.sparkContext.broadcast(_shingle_counts(read))
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = per_worker("word hashes", _WordHashes)
+        for batch in batches:
+            for key, component, text in zip(*batch.columns):
+                x = shingles(text.as_py(), hashes)
+                rare, first = rarest_shingles(x, counts.value)
+                n = len(rare)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([key.as_py()] * n, pa.binary()), pa.array([component.as_py()] * n, pa.binary()),
+                     pa.array(rare.view(np.int64)), pa.array(np.full(n, len(x))), pa.array(len(x) - np.arange(n)),
+                     pa.array(np.arange(n) < first)], ["key", "component", "shingle", "size", "left", "first"])
+
+    rows = keep(read.join(unsettled, "key").select("key", "component", "text").mapInArrow(
+        split, "key binary, component binary, shingle long, size long, left long, first boolean"))
+    shorter = rows.where("first").select("shingle", *[F.col(c).alias(f"{c}_a") for c in ("key", "component", "size", "left")])
+    longer = rows.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("key", "component", "size", "left")])
+    # No more shingles can align than either text has left from the shared one on.
+    most = F.least("left_a", "left_b")
+    return (
+        _join_split(shorter, longer, "shingle")
+        .where((F.col("component_a") != F.col("component_b")) & (F.col("size_a") <= F.col("size_b"))
+               & (most >= SIMILARITY * (F.col("size_a") + F.col("size_b") - most) - 1e-6))
+        .select(F.least("key_a", "key_b").alias("a"), F.greatest("key_a", "key_b").alias("b")).distinct()
+    )
+
+
+def _links(read: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs whose texts align."""
+
     def verify(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = per_worker("word hashes", _WordHashes)
         for frame in frames:
@@ -212,6 +295,21 @@ def _links(docs: DataFrame, texts: DataFrame, pairs: DataFrame) -> DataFrame:
     return both.mapInPandas(verify, "a binary, b binary")
 
 
+def _linked(docs: DataFrame, texts: DataFrame) -> DataFrame:
+    """node and component of all texts that have near copies."""
+    members = _bucket_members(texts)
+    pairs = keep(_candidates(members))
+    ends = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
+    links = keep(_links(_read(docs, texts, ends), pairs))
+    linked = components(links)
+    unsettled = _unsettled(members, linked)
+    if unsettled.isEmpty():
+        return linked
+    read = _read(docs, texts, unsettled.select("key"))
+    more = keep(_links(read, keep(_remaining_candidates(read, unsettled))))
+    return linked if more.isEmpty() else components(links.union(more))
+
+
 def near_copy_classes(docs: DataFrame) -> DataFrame:
     """One row per document with words: ``key``, ``doc_id``, ``class_id`` and ``kept``.
 
@@ -223,7 +321,7 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
     """
     sketched = keep(_sketched(docs.select("doc_id", "text")))
     texts = keep(sketched.groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.first("sketches").alias("sketches")))
-    linked = components(_links(docs, texts, keep(_candidates(texts))))
+    linked = _linked(docs, texts)
     classes = texts.select("key", "doc_id").join(linked.withColumnRenamed("node", "key"), "key", "left")
     classes = classes.withColumn("component", F.coalesce("component", "key"))
     first = classes.groupBy("component").agg(

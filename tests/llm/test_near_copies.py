@@ -75,6 +75,35 @@ def test_near_copies_share_a_class_and_others_do_not(spark):
     assert sorted(map(str, ids)) == sorted([*(str(min(g)) for g in want), "7000", "7001", "7002"])
 
 
+def test_rarest_shingles_are_shared_by_near_copies():
+    rng = random.Random(4)
+    counted = np.array([rng.randrange(5) for _ in range(64)])
+    near = 0
+    for _ in range(2000):
+        a = rng.choices(range(60), k=rng.randint(1, 60))
+        b = list(a)
+        for _ in range(rng.randint(0, 6)):
+            at = rng.randrange(len(b) + 1)
+            b[at:at + rng.randint(0, 2)] = rng.choices(range(60), k=rng.randint(0, 2))
+        a, b = sorted((np.array(a, np.uint64), np.array(b, np.uint64)), key=len)
+        if len(a) and near_copies.aligned_similarity(a, b):
+            (short, first), (long, _) = near_copies.rarest_shingles(a, counted), near_copies.rarest_shingles(b, counted)
+            assert set(short[:first].tolist()) & set(long.tolist()), (a, b)
+            near += 1
+    assert near > 500
+
+
+def test_pairs_within_a_template_family_are_found(spark):
+    rng = random.Random(6)
+    text = lambda n: [f"w{rng.randrange(10 ** 6)}" for _ in range(n)]
+    template, rows = text(84), []
+    for pair in range(300):  # pairs share 89 of 100 shingles, 80 of them with the whole family
+        own = text(9)
+        rows += [(2 * pair + i, " ".join(template + own + text(11))) for i in range(2)]
+    found = near_copies.near_copy_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in found} == {i: i - i % 2 for i in range(600)}
+
+
 def test_wordless_and_empty_tables(spark):
     docs = spark.createDataFrame([(1, None), (2, ""), (2, "")], "doc_id long, text string")
     assert near_copies.near_copy_classes(docs).count() == 0 and near_copies.drop_near_copies(docs).count() == 3
