@@ -42,7 +42,7 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
-    """The class of near copies that every document with words belongs to."""
+    """The class of near copies that every document belongs to."""
     return near_copies.near_copy_classes(read_table(spark, folder, "documents")).drop("key")
 
 

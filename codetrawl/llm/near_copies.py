@@ -151,11 +151,12 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY)
 
 
 def _text_key(text: Column) -> Column:
-    return F.unhex(F.md5(text))
+    """The digest of a text, null if there is no text."""
+    return F.unhex(F.md5(F.nullif(text, F.lit(""))))
 
 
 def _sketched(docs: DataFrame) -> DataFrame:
-    """key (of the text), doc_id and sketches of every document that has words."""
+    """key (of the text), doc_id and sketches of every document; texts without words have no sketches."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = per_worker("word hashes", _WordHashes)
         for batch in batches:
@@ -166,7 +167,7 @@ def _sketched(docs: DataFrame) -> DataFrame:
 
     rows = docs.select(_text_key(F.col("text")).alias("key"), "doc_id", "text")
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(sketch, f"key binary, doc_id {kind}, sketches array<long>").where("size(sketches) > 0")
+    return rows.mapInArrow(sketch, f"key binary, doc_id {kind}, sketches array<long>")
 
 
 def _join_split(left: DataFrame, right: DataFrame, on: str, how: str = "inner") -> DataFrame:
@@ -311,16 +312,18 @@ def _linked(docs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def near_copy_classes(docs: DataFrame) -> DataFrame:
-    """One row per document with words: ``key``, ``doc_id``, ``class_id`` and ``kept``.
+    """One row per document: ``key``, ``doc_id``, ``class_id`` and ``kept``.
 
     ``docs`` has ``doc_id`` and ``text``.  ``class_id`` is the smallest doc_id
     of the document's class, and ``kept`` marks the documents with that id and
-    the text it stands for.  Copies of one text are always in one class.  Null,
-    empty and wordless texts are nobody's copy and are left out here; a null
-    doc_id counts as larger than any other; repeated rows get a row each.
+    the text it stands for.  Copies of one text are always in one class, and
+    texts without words, such as rulers, have no other near copies.  Null and
+    empty texts are nobody's copy: each is a class of its own, with a null
+    ``key``.  A null doc_id counts as larger than any other; repeated rows get
+    a row each.
     """
     sketched = keep(_sketched(docs.select("doc_id", "text")))
-    texts = keep(sketched.groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.first("sketches").alias("sketches")))
+    texts = keep(sketched.where("key is not null").groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.first("sketches").alias("sketches")))
     linked = _linked(docs, texts)
     classes = texts.select("key", "doc_id").join(linked.withColumnRenamed("node", "key"), "key", "left")
     classes = classes.withColumn("component", F.coalesce("component", "key"))
@@ -328,22 +331,23 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
         F.min(F.struct(F.col("doc_id").isNull().alias("none"), F.col("doc_id").alias("id"), "key")).alias("first"))
     classes = keep(_join_split(classes.select("component", "key"), first, "component").select(
         "key", F.col("first.id").alias("class_id"), (F.col("first.key") == F.col("key")).alias("stands")))
-    return _join_split(sketched.select("key", "doc_id"), classes, "key").select(
-        "key", "doc_id", "class_id", (F.col("stands") & F.col("doc_id").eqNullSafe(F.col("class_id"))).alias("kept"))
+    alone = sketched.where("key is null").select("key", "doc_id", F.col("doc_id").alias("class_id"), F.lit(True).alias("kept"))
+    return _join_split(sketched.where("key is not null").select("key", "doc_id"), classes, "key").select(
+        "key", "doc_id", "class_id", (F.col("stands") & F.col("doc_id").eqNullSafe(F.col("class_id"))).alias("kept")).union(alone)
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each class of near copies, columns unchanged.
 
     The document with the smallest doc_id stays, once if its row is repeated.
-    Documents without words stay as they are.
+    Documents without text stay as they are.
     """
-    kept = (near_copy_classes(docs).where("kept").groupBy("key", F.col("doc_id").alias("_id")).count()
+    kept = (near_copy_classes(docs).where("kept and key is not null").groupBy("key", F.col("doc_id").alias("_id")).count()
             .withColumnRenamed("key", "_key"))
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (_text_key(F.col("text")) == F.col("_key"))
-    worded = F.coalesce(F.col("text").rlike(r"[\p{L}\p{N}_]"), F.lit(False))
+    filled = F.coalesce(F.col("text") != "", F.lit(False))
     columns = [F.col(f"`{c}`") for c in docs.columns]
-    once = docs.where(worded).join(kept, same)
+    once = docs.where(filled).join(kept, same)
     single = once.where("count = 1").select(columns)
     repeated = once.where("count > 1").dropDuplicates(["_id", "_key"]).select(columns)
-    return single.union(repeated).union(docs.where(~worded))
+    return single.union(repeated).union(docs.where(~filled))

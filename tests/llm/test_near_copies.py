@@ -67,12 +67,13 @@ def test_near_copies_share_a_class_and_others_do_not(spark):
     for i, g in group.items():
         want[g].add(i)
     want = {frozenset(g) for g in want.values()} | {frozenset([*range(5000, 5030), 6000]), frozenset([6001]), frozenset([None])}
+    want |= {frozenset([i]) for i in (7000, 7001, 7002)}
     assert {frozenset(g) for g in found.values()} == want
 
     left = near_copies.drop_near_copies(docs)
     assert left.columns == docs.columns
     ids = [r.doc_id for r in left.collect()]
-    assert sorted(map(str, ids)) == sorted([*(str(min(g)) for g in want), "7000", "7001", "7002"])
+    assert sorted(map(str, ids)) == sorted(str(min(g)) for g in want)
 
 
 def test_rarest_shingles_are_shared_by_near_copies():
@@ -105,8 +106,11 @@ def test_pairs_within_a_template_family_are_found(spark):
 
 
 def test_wordless_and_empty_tables(spark):
-    docs = spark.createDataFrame([(1, None), (2, ""), (2, "")], "doc_id long, text string")
-    assert near_copies.near_copy_classes(docs).count() == 0 and near_copies.drop_near_copies(docs).count() == 3
+    docs = spark.createDataFrame([(1, None), (2, ""), (2, ""), (3, "-----"), (4, "-----"), (5, "***"), (6, None)],
+                                 "doc_id long, text string")
+    got = sorted((r.doc_id, r.class_id, r.kept) for r in near_copies.near_copy_classes(docs).collect())
+    assert got == [(1, 1, True), (2, 2, True), (2, 2, True), (3, 3, True), (4, 3, False), (5, 5, True), (6, 6, True)]
+    assert sorted(r.doc_id for r in near_copies.drop_near_copies(docs).collect()) == [1, 2, 2, 3, 5, 6]
     assert near_copies.drop_near_copies(docs.limit(0)).count() == 0
 
 
