@@ -6,8 +6,8 @@ scale into grades, so a text rated between two grades still teaches both.
 The model gives the expected grade and the chance of each grade or better,
 by which documents are selected.
 
-Features are the distinct words of a text (does it hold the word at all?) and
-the shapes of its words: letter case, what surrounds the letters, and whether
+Features are the distinct words of a text and their beginnings (does it hold
+the word at all, or another form of it?) and the shapes of its words: letter case, what surrounds the letters, and whether
 a word repeats the one before (which share of the text looks like that?).
 """
 
@@ -32,6 +32,8 @@ FIT_ROWS = 8_000
 BUCKETS = 1 << 18
 # Shares of word shapes count this much beside the presence of a word.
 SHAPE_SCALE = 8.0
+# Letters in the beginnings of words, which forms of one stem have in common.
+BEGINNINGS = (3, 4, 5, 6)
 # Pull of single weights towards zero, so that words seen by chance keep no weight.
 SPARSITY = 6e-4
 STEPS = 150
@@ -40,12 +42,14 @@ REMEMBERED_WORDS = 340_000
 _EDGES = re.compile(r"^(\W*)(.*?)(\W*)$", re.S)
 
 
-def word_features(word: str) -> tuple[int, int]:
-    """Buckets of a word's letters and of its shape."""
+def word_features(word: str) -> tuple[tuple[int, ...], int]:
+    """Buckets of a word's letters, whole and by beginnings, and the bucket of its shape."""
     before, core, after = _EDGES.match(word).groups()
     case = "0" if not core else "A" if core.isupper() and len(core) > 1 else "a" if core.islower() else "Aa"
     shape = f"{case} {before[:4]} {after[:4]}"
-    return (xxhash.xxh32_intdigest("w" + core.lower()) % BUCKETS, xxhash.xxh32_intdigest("s" + shape) % BUCKETS)
+    letters = core.lower()
+    parts = ["w" + letters, *(f"b{n}{letters[:n]}" for n in BEGINNINGS if len(letters) > n)]
+    return tuple(xxhash.xxh32_intdigest(p) % BUCKETS for p in parts), xxhash.xxh32_intdigest("s" + shape) % BUCKETS
 
 
 REPEAT = xxhash.xxh32_intdigest("repeat") % BUCKETS
@@ -57,7 +61,7 @@ def features(text: str) -> tuple[np.ndarray, np.ndarray]:
     if not words:
         return np.zeros(0, np.int32), np.zeros(0, np.float32)
     known = {w: word_features(w) for w in set(words)}
-    lexical = np.unique([f[0] for f in known.values()])
+    lexical = np.unique([b for f in known.values() for b in f[0]])
     shapes, counts = np.unique([known[w][1] for w in words], return_counts=True)
     repeats = sum(map(str.__eq__, words, words[1:]))
     buckets = np.concatenate([lexical, shapes, [REPEAT]])
@@ -157,7 +161,7 @@ class _Remembered(dict):
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
         lexical, shape = word_features(word)
-        self[word] = out = (lexical if self.weights[lexical] else -1, self.weights[shape])
+        self[word] = out = (tuple(b for b in lexical if self.weights[b]), self.weights[shape])
         return out
 
 
@@ -167,7 +171,7 @@ def place_on_scale(text: str, known: _Remembered) -> float:
     if not words:
         return 0.0
     found = [known[w] for w in words]
-    lexical = sum(known.weights[b] for b in {f[0] for f in found} if b >= 0)
+    lexical = sum(known.weights[b] for b in set().union(*{f[0] for f in found}))
     repeats = sum(map(str.__eq__, words, words[1:])) * known.weights[REPEAT]
     return lexical + SHAPE_SCALE * (sum(f[1] for f in found) + repeats) / len(words)
 

@@ -19,10 +19,13 @@ def test_held_out_documents_are_graded_well(spark, sf01):
     model = jobs.grade_model(docs, labels.where("doc_id % 4 <> 0"))
     assert (np.diff(model.thresholds) >= 0).all()
     rows = (grades.grade_documents(docs, model, jobs.CLEAN).join(labels, "doc_id").where("doc_id % 4 = 0")
-            .select("quality", "toxic", "tail_probability").toPandas())
+            .select("lang", "quality", "toxic", "tail_probability").toPandas())
     kept = rows["tail_probability"] >= 0.5
     assert kept[(rows["quality"] == 1) & (rows["toxic"] == 0)].mean() >= 0.99
     assert kept[rows["quality"] == 0].mean() <= 0.15
+    toxic = (rows["quality"] == 1) & (rows["toxic"] == 1)
+    found = (~kept[toxic]).groupby(rows["lang"][toxic]).mean()
+    assert len(found) == 4 and found.min() >= 0.8, found
 
 
 def test_odd_rows_and_tables(spark):
