@@ -480,11 +480,11 @@ def _merge_log(spark: SparkSession, state: str | None) -> str:
 def incremental_inventory_merge(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """The inventory kept current by merging each run's exports by path.
 
-    With the ``state`` folder of an earlier call, only runs that are new since are read.
+    With the ``state`` folder of an earlier call, only runs that are new or have grown since are read.
     """
     s = _src(spark, folder)
     log = merges.export_log(spark, _merge_log(spark, state))
-    merges.merge_exports(log, s.notebook_exports, log.due(s.audit_runs))
+    merges.merge_exports(log, s.notebook_exports, log.due(s.notebook_exports))
     candidates = discovery.candidate_notebooks(s.scan_roots, s.workspace_objects)
     return merges.merged_inventory(log, candidates)
 
@@ -492,7 +492,7 @@ def incremental_inventory_merge(spark: SparkSession, folder: str, state: str | N
 def results_merge_latest(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Results kept as the latest successful analysis per notebook, merged run by run.
 
-    With the ``state`` folder of an earlier call, only runs that are new since are read.
+    With the ``state`` folder of an earlier call, only runs that are new or have grown since are read.
     """
     s = _src(spark, folder)
     log = merges.call_log(spark, _merge_log(spark, state))

@@ -109,6 +109,22 @@ def test_results_merge_is_order_independent(spark, sf001):
         _rows(catalog.results_merge_latest(spark, sf001))
 
 
+def test_runs_are_merged_again_when_more_of_them_arrives(spark, sf001):
+    src = AuditSources(spark, sf001)
+    for make, merge, source, key in (
+            (merges.export_log, merges.merge_exports, src.notebook_exports, "export_id"),
+            (merges.call_log, merges.merge_calls, src.model_replies, "call_id")):
+        log, whole = (make(spark, tempfile.mkdtemp(prefix="late-")) for _ in range(2))
+        early = source.where(f"{key} % 7 <> 0")
+        merge(log, early, log.due(early))
+        late = {r["run_id"] for r in source.where(f"{key} % 7 = 0").select("run_id").distinct().collect()}
+        due = log.due(source)
+        assert late and late <= set(due)
+        merge(log, source, due)
+        merge(whole, source, whole.due(source))
+        assert _rows(log.read()) == _rows(whole.read())
+
+
 def test_inventory_merge_matches_brute_force(spark, sf001):
     src = AuditSources(spark, sf001)
     got = {r["notebook_path"]: (r["code_content"], r["changed_at"])
@@ -136,13 +152,13 @@ def test_inventory_merge_is_idempotent_and_reads_new_runs_only(spark, sf001):
     src = AuditSources(spark, sf001)
     folder = tempfile.mkdtemp(prefix="exports-")
     log = merges.export_log(spark, folder)
-    runs = log.due(src.audit_runs)
+    runs = log.due(src.notebook_exports)
     for run in runs[:3] + runs[2:3]:
         merges.merge_exports(log, src.notebook_exports, [run])
     merged = {p: os.stat(p).st_mtime_ns for p in glob.glob(f"{folder}/run_id=*/*")}
     # One of the three runs may have no export with text, and is then looked at again.
     held = {r["run_id"] for r in log.read().select("run_id").distinct().collect()}
-    assert merged and held <= set(runs[:3]) and set(log.due(src.audit_runs)) == set(runs) - held
+    assert merged and held <= set(runs[:3]) and set(log.due(src.notebook_exports)) == set(runs) - held
     whole = _rows(catalog.incremental_inventory_merge(spark, sf001, folder))
     assert whole == _rows(catalog.incremental_inventory_merge(spark, sf001))
     assert merged.items() <= {p: os.stat(p).st_mtime_ns for p in glob.glob(f"{folder}/run_id=*/*")}.items()
