@@ -14,6 +14,13 @@ def test_stages_keep_the_columns_of_documents(spark, odd):
         assert 0 < docs.count() <= before * (2 if name == "source mix" else 1)
 
 
+def test_all_texts_stay_when_no_document_is_rated_clean(spark, tmp_path):
+    docs = spark.createDataFrame([(1, "fine words"), (2, "other words"), (3, " \n"), (4, None)], "doc_id long, text string")
+    for name, rated in (("none", []), ("others", [(9, 1, 0)]), ("junk", [(1, 0, 0), (2, 1, 1)])):
+        spark.createDataFrame(rated, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/{name}/labels.parquet")
+        assert {r.doc_id for r in corpus_pipeline.keep_good(spark, docs, f"{tmp_path}/{name}").collect()} == {1, 2}, name
+
+
 def test_run_packs_what_is_left(spark, sf0001):
     packed = corpus_pipeline.run(spark, sf0001)
     assert packed.count() > 0 and packed.groupBy("sequence_id").sum("length").where("`sum(length)` > 4096").isEmpty()
