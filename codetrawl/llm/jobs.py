@@ -1,7 +1,8 @@
 """Jobs over the corpus tables, each a function of (spark, folder).
 
 The folder holds ``documents`` (doc_id, text, lang, source, n_chars),
-``labels`` (doc_id, quality, toxic) and ``embeddings`` (vec_id, embedding).
+``labels`` (doc_id, quality, toxic), ``benchmark`` (item_id, text) and
+``embeddings`` (vec_id, embedding).
 """
 
 from __future__ import annotations
@@ -9,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from codetrawl.llm import grades, mixing, near_copies, neighbours, packing, pii, shards, token_counts
+from codetrawl.llm import (
+    alignment, grades, mixing, near_copies, neighbours, packing, pii, resampling, shards, token_counts,
+)
 from codetrawl.llm.tables import read_table
 
 # Grades by the labels: junk, well-formed but toxic, clean.
@@ -64,3 +67,17 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest vectors of every fiftieth one."""
     vectors = read_table(spark, folder, "embeddings")
     return neighbours.nearest(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies meet in every document."""
+    aligned = alignment.align_tokens(read_table(spark, folder, "documents"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return alignment.score_links(aligned.withColumn("groups_sha256", digest).drop("groups")).select(
+        "doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "n_best", "count_sum", "groups_sha256")
+
+
+def target_resample(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents drawn for their likeness to the benchmark's texts."""
+    docs, target = read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
+    return resampling.resample(docs, target).drop("n_words")

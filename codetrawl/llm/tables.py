@@ -5,9 +5,11 @@ from __future__ import annotations
 import sys
 import types
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from codetrawl.session import checkpoint_dir
@@ -43,3 +45,19 @@ def per_worker(key: str, make: Callable[[], Any]) -> Any:
             held.pop(old, None)
         held.update(key=key, value=make())
     return held["value"]
+
+
+def text_runs(batches: Iterable[pa.RecordBatch], size: int, column: int = 1) -> Iterator[pa.RecordBatch]:
+    """Cut ``batches`` into runs of rows whose texts hold about ``size`` bytes together.
+
+    A longer text is a run of its own, so what a task works on at once is
+    bounded by ``size`` or the longest text, however many rows come together.
+    """
+    for batch in batches:
+        ends = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy().cumsum(dtype="int64")
+        start = 0
+        while start < batch.num_rows:
+            before = ends[start - 1] if start else 0
+            stop = max(int(ends.searchsorted(before + size, "right")), start + 1)
+            yield batch.slice(start, stop - start)
+            start = stop
