@@ -49,18 +49,48 @@ def smallest_hashes(text: str) -> str:
     return kept.astype(">u4").tobytes().hex()
 
 
-def fingerprint(text: str | Column) -> Column:
-    """The fingerprint of a text column: its smallest phrase hashes, ascending, in hexadecimal.
+def fingerprints(*texts: str | Column) -> Column:
+    """The fingerprints of one or more text columns, as an array in their order.
 
+    A fingerprint holds the smallest phrase hashes, ascending, in hexadecimal.
     Equal texts have equal fingerprints; null and empty texts have the empty
-    one.  Every character of a text counts, however long it is.
+    one.  Every character of a text counts, however long it is.  A text that
+    the row before had too, in any of the columns, is not parsed again.
     """
-    @F.pandas_udf("string")
-    def fingerprints(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            yield pd.Series([smallest_hashes(text or "") for text in texts], dtype=object)
+    @F.pandas_udf("array<string>")
+    def parsed(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
+        known: dict[str | None, str] = {}
+        for batch in batches:
+            found = []
+            for row in zip(*(batch if isinstance(batch, tuple) else (batch,))):
+                known = {text: known[text] if text in known else smallest_hashes(text or "") for text in row}
+                found.append([known[text] for text in row])
+            yield pd.Series(found, dtype=object)
+
+    return parsed(*texts)
+
+
+def fingerprint(text: str | Column) -> Column:
+    """The fingerprint of one text column."""
+    return fingerprints(text)[0]
 
-    return fingerprints(text)
+
+def common_share(a: list[str], b: list[str]) -> np.ndarray:
+    """The likeness of each pair of fingerprints.
+
+    Both fingerprints of a pair are sorted into one row, where common hashes
+    stand side by side.
+    """
+    none = np.iinfo(np.uint32).max  # fills rows up
+    sides = [np.frombuffer(bytes.fromhex("".join(f.ljust(HASHES * DIGITS, "f") for f in side)), ">u4")
+             .reshape(len(side), HASHES) for side in (a, b)]
+    both = np.sort(np.concatenate(sides, axis=1).astype(np.uint32), axis=1)
+    again = np.zeros(both.shape, bool)
+    again[:, 1:] = (both[:, 1:] == both[:, :-1]) & (both[:, 1:] != none)
+    first = ~again & (both != none)
+    smallest = first.cumsum(axis=1) <= HASHES
+    every, common = ((hashes & smallest).sum(axis=1) for hashes in (first, again))
+    return np.where(every == 0, 1.0, common / np.maximum(every, 1))
 
 
 def likeness(a: str | Column, b: str | Column) -> Column:
@@ -69,7 +99,9 @@ def likeness(a: str | Column, b: str | Column) -> Column:
     Counted are the smallest hashes of both together.  Two empty fingerprints
     are alike (1), an empty one is like no other (0), and null gives null.
     """
-    hashes = [F.regexp_extract_all(c, F.lit(f"[0-9a-f]{{{DIGITS}}}"), F.lit(0)) for c in (a, b)]
-    smallest = F.slice(F.array_sort(F.array_union(*hashes)), 1, HASHES)
-    common = F.size(F.array_intersect(smallest, F.array_intersect(*hashes)))
-    return F.when(F.size(smallest) == 0, 1.0).otherwise(common / F.size(smallest))
+    @F.pandas_udf("double")
+    def compare(a: pd.Series, b: pd.Series) -> pd.Series:
+        known = a.notna() & b.notna()
+        return pd.Series(common_share(a.fillna("").tolist(), b.fillna("").tolist())).where(known.to_numpy())
+
+    return compare(a, b)
