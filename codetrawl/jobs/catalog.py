@@ -17,17 +17,17 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from codetrawl.functions.replies import ANALYSIS_FIELDS, with_parsed_reply
 from codetrawl.operators import (
-    analysis, discovery, extract, findings, includes, inference, learning, patterns, prompts, reports, rules,
-    runs,
-    similarity,
+    analysis, code_structure, discovery, extract, findings, includes, inference, learning, names, patterns, prompts,
+    reports, rewrites, rules, runs, similarity, snapshots,
 )
-from codetrawl.plans import audit, merges
+from codetrawl.plans import audit, merges, versions
 from codetrawl.plans.tables import AuditTables
 from codetrawl.schemas import CATEGORIES, MODEL_REPLIES, NOTEBOOK_EXPORTS, WORKSPACE_OBJECTS
 from codetrawl.session import shared_dir
 from codetrawl.sources.tables import AuditSources
-from codetrawl.streaming import streams
+from codetrawl.streaming import continuous, streams
 
 # Stamp written into extracted_at, analyzed_at and updated_at by the jobs.
 DEFAULT_RUN_TS = datetime(2026, 7, 1, 0, 0, 0, tzinfo=timezone.utc)
@@ -415,7 +415,66 @@ def prompt_budget_by_run(spark: SparkSession, folder: str) -> DataFrame:
     return findings.prompt_budget_by_run(s.audit_runs, s.notebook_exports)
 
 
+def fix_verification(spark: SparkSession, folder: str) -> DataFrame:
+    """Per category, whether findings went away with a change of the source or without one."""
+    s = _src(spark, folder)
+    return findings.fix_verification(s.model_replies, s.audit_runs, s.notebook_exports)
+
+
+def publish_rewrites(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """The model's rewrites judged, and the sound ones written out as source files below ``target``."""
+    s = _src(spark, folder)
+    judged = rewrites.publish_rewrites(
+        rewrites.judge_rewrites(_inventory(s), results_by_source_text(spark, folder)),
+        target or posixpath.join(shared_dir(spark), "rewrites", uuid.uuid4().hex))
+    return judged.select("notebook_path", "call_id", "outcome",
+                         F.when(F.col("outcome") == rewrites.READY, F.col("optimized_code")).alias("optimized_code"))
+
+
+def rewrite_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines that the model's rewrite removes from and adds to each notebook."""
+    return rewrites.rewrite_diff(_inventory(_src(spark, folder)), results_by_source_text(spark, folder))
+
+
+# ------------------------------------------------------------ between runs
+def snapshot_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Notebooks added, removed, changed or moved between full runs."""
+    s = _src(spark, folder)
+    return snapshots.snapshot_changes(s.audit_runs, s.notebook_exports)
+
+
+def run_span_summaries(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """Calls, notebooks and scores per category for every span of runs, from one stored summary per run."""
+    s = _src(spark, folder)
+    path = state or posixpath.join(shared_dir(spark), "summaries", uuid.uuid4().hex)
+    fresh = snapshots.summarise_runs(s.model_replies)
+    fresh.write.mode("overwrite").parquet(path)
+    return snapshots.span_summaries(spark.read.schema(fresh.schema).parquet(path), s.audit_runs)
+
+
+def category_near_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of category names that are probably one name misspelled."""
+    s = _src(spark, folder)
+    return names.near_names(names.category_names(s.model_replies, s.fix_guidance))
+
+
 # ------------------------------------------------------------ source analysis
+def antipattern_sites(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines where Python notebooks pull data to the driver or cross join."""
+    return code_structure.antipattern_sites(_inventory(_src(spark, folder)))
+
+
+def uncached_reuse(spark: SparkSession, folder: str) -> DataFrame:
+    """DataFrames that a Python notebook computes several times without keeping them."""
+    return code_structure.uncached_reuse(_inventory(_src(spark, folder)))
+
+
+def structure_model_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """Findings from the structure of Python notebooks against the latest successful model review."""
+    s = _src(spark, folder)
+    return rules.rule_model_agreement(code_structure.structural_findings(_inventory(s)), _analyses(s))
+
+
 def prompt_build(spark: SparkSession, folder: str) -> DataFrame:
     """The review prompt of every inventory notebook."""
     return prompts.build_prompts(_inventory(_src(spark, folder)))
@@ -500,6 +559,19 @@ def results_merge_latest(spark: SparkSession, folder: str, state: str | None = N
     return merges.merged_results(log, _inventory(s))
 
 
+def audit_history(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """The priority matrix as it stood after each audit run.
+
+    With the ``state`` folder of an earlier call, only runs that are new since are read.
+    """
+    s = _src(spark, folder)
+    kept = _versions(s, state or posixpath.join(shared_dir(spark), "versions", uuid.uuid4().hex))
+    runs_made = versions.audit_runs_in_turn(kept, s.audit_runs, s.notebook_exports, s.model_replies)
+    history = runs_made.join(kept.pattern_history(s.fix_guidance), "version")
+    return history.select("run_id", "pattern_name", "occurrence_count", "avg_severity",
+                          patterns.priority(F.col("avg_severity")).alias("priority"), "fix_guidance")
+
+
 # ------------------------------------------------------------ streams
 def _stream_paths(spark: SparkSession, folder: str, name: str, state: str | None) -> streams.StreamPaths:
     """Checkpoint and log of a streaming job: in ``state``, or in a place below the
@@ -559,11 +631,24 @@ def listing_stream_discovery(spark: SparkSession, folder: str, state: str | None
         "root_id", "root_path", "notebook_path", "notebook_name", "language")
 
 
+def _versions(s: AuditSources, state: str) -> versions.VersionedAudit:
+    return versions.VersionedAudit(s.spark, state, discovery.candidate_notebooks(s.scan_roots, s.workspace_objects))
+
+
+def continuous_audit(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """The priority matrix kept current while exports and replies arrive as two streams."""
+    s = _src(spark, folder)
+    kept = _versions(s, posixpath.dirname(_stream_paths(spark, folder, "continuous", state).table))
+    continuous.follow(kept, streams.read_stream(spark, folder, "notebook_exports", NOTEBOOK_EXPORTS),
+                      streams.read_stream(spark, folder, "model_replies", MODEL_REPLIES))
+    return patterns.priority_matrix(kept.patterns(s.fix_guidance))
+
+
 # ------------------------------------------------------------ live analysis
 REPLAY_MODEL = "recorded-replay"
 
 
-def analyze_notebooks_live(spark: SparkSession, folder: str, database: str = "live_audit", run_id: int = 1,
+def analyze_notebooks_live(spark: SparkSession, folder: str, database: str = "live_audit", run_id: int | None = None,
                            resumes: int | None = None) -> DataFrame:
     """Analyse every inventory notebook through the model-call path, with a
     backend that replays each notebook's latest recorded reply."""
@@ -577,6 +662,32 @@ def analyze_notebooks_live(spark: SparkSession, folder: str, database: str = "li
                               AuditTables(spark, database), DEFAULT_RUN_TS, run_id, resumes)
 
 
+def concurrent_review(spark: SparkSession, folder: str, journal: str | None = None, open_requests: int = 8,
+                      pause: float = 0.01) -> DataFrame:
+    """Review every inventory notebook with several requests open at once, against recorded calls.
+
+    With the ``journal`` of an earlier call, only notebooks without a reply are sent.
+    """
+    s = _src(spark, folder)
+    inventory = _inventory(s)
+    chosen = analysis.latest_call(s.model_replies, ["notebook_path"], ["run_id"]).select("notebook_path", "run_id")
+    calls = (s.model_replies.join(chosen, ["notebook_path", "run_id"], "left_semi")
+             .select("notebook_path", "requested_at", "call_id", "reply", "finish_reason").dropDuplicates(["call_id"])
+             .groupBy("notebook_path").agg(F.array_sort(F.collect_list(
+                 F.struct("requested_at", "call_id", "reply", "finish_reason"))).alias("c")))
+    recorded = calls.select("notebook_path", F.col("c.reply").alias("replies"), F.col("c.finish_reason").alias("finish_reasons"))
+    empty = F.array().cast("array<string>")
+    requests = (prompts.build_prompts(inventory).join(recorded, "notebook_path", "left")
+                .withColumn("replies", F.coalesce("replies", empty))
+                .withColumn("finish_reasons", F.coalesce("finish_reasons", empty)))
+    last = inference.review_all(
+        requests, inference.replay_calls_backend(), REPLAY_MODEL, int(spark.conf.get("spark.sql.shuffle.partitions")),
+        journal or posixpath.join(shared_dir(spark), "journals", uuid.uuid4().hex),
+        attempts=3, pause=pause, open_requests=open_requests)
+    return with_parsed_reply(last.select("notebook_path", "attempt", "reply", "finish_reason")).select(
+        "notebook_path", F.col("attempt").alias("requests"), F.col("reply").isNotNull().alias("answered"), *ANALYSIS_FIELDS)
+
+
 # ------------------------------------------------------------ learning
 def triage_severity_model(spark: SparkSession, folder: str) -> DataFrame:
     """Scores each notebook's chance of a high-severity review from its text."""

@@ -73,6 +73,11 @@ def analyses(inventory: DataFrame, model_replies: DataFrame,
     chosen = latest_call(model_replies, ["notebook_path"], ["model", "reply", "finish_reason"])
     chosen = with_parsed_reply(chosen.select("notebook_path", "call_id", "requested_at", "model",
                                              "reply", "finish_reason")).drop("reply")
+    return attach_analyses(inventory, chosen, run_ts)
+
+
+def attach_analyses(inventory: DataFrame, chosen: DataFrame, run_ts: datetime | None = None) -> DataFrame:
+    """The rows of :func:`analyses` from one parsed call per notebook."""
     inv = inventory.select("notebook_id", "notebook_path", "language", "code_content")
     joined = inv.join(chosen, "notebook_path", "left")
     has_call = F.col("call_id").isNotNull()

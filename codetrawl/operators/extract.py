@@ -107,12 +107,19 @@ def extract(scan_roots: DataFrame, workspace_objects: DataFrame, notebook_export
     # The latest export is chosen before anything is joined: the join then reuses the
     # aggregation's partitioning, and payloads that lose within a task are never shuffled.
     latest = latest_exports(notebook_exports)
-    judged = decode.with_decoded(
-        candidates.join(latest, candidates.notebook_path == latest.path, "left"))
+    return _extraction(decode.with_decoded(
+        candidates.join(latest, candidates.notebook_path == latest.path, "left")), run_ts)
+
+
+def judge(candidates: DataFrame, latest: DataFrame, run_ts: datetime | None = None) -> Extraction:
+    """Judge candidate notebooks on their latest exports, which are decoded already."""
+    return _extraction(candidates.join(latest, candidates.notebook_path == latest.path, "left"), run_ts)
+
+
+def _extraction(judged: DataFrame, run_ts: datetime | None) -> Extraction:
     outcome = F.when(F.col("export_id").isNull(), F.lit(NO_EXPORT)).otherwise(F.col("status"))
-    judged = judged.select("notebook_path", "notebook_name", "language",
-                           outcome.alias("outcome"), "code_content", "error")
-    return Extraction(judged, run_ts)
+    return Extraction(judged.select("notebook_path", "notebook_name", "language",
+                                    outcome.alias("outcome"), "code_content", "error"), run_ts)
 
 
 def extract_inventory(scan_roots: DataFrame, workspace_objects: DataFrame,

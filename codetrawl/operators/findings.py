@@ -54,29 +54,53 @@ def category_severity_profile(issues: DataFrame) -> DataFrame:
     return counts.withColumn("share", F.col("mentions") / of_category)
 
 
-def finding_lifecycle(model_replies: DataFrame) -> DataFrame:
-    """Each unbroken series of a notebook's successful reviews that report a category.
-
-    A finding named twice in one review counts once, null categories are no
-    findings, and failed calls neither open nor close one.  ``closed_at`` is
-    the first successful review without the finding, null while it is open.
-    """
+def _episodes(model_replies: DataFrame) -> DataFrame:
+    """The rows of :func:`finding_lifecycle`, with the last call of each and the call that closed it."""
     calls = distinct_calls(parse_replies(model_replies).where("success"),
                            ["notebook_path", "requested_at", "issue_categories"])
     history = Window.partitionBy("notebook_path").orderBy("requested_at", "call_id")
     reported = calls.select(
-        "notebook_path", "requested_at", F.row_number().over(history).alias("review"),
-        F.lead("requested_at").over(history).alias("next_at"), "issue_categories",
+        "notebook_path", "requested_at", "call_id", F.row_number().over(history).alias("review"),
+        F.lead(F.struct("requested_at", "call_id")).over(history).alias("next"), "issue_categories",
     ).withColumn("category", F.explode(F.array_distinct("issue_categories"))).where("category IS NOT NULL")
     # Within a series, a review's number and its place among those with the finding grow alike.
     finding = Window.partitionBy("notebook_path", "category")
     series = reported.withColumn("series", F.col("review") - F.row_number().over(finding.orderBy("review")))
     episodes = series.groupBy("notebook_path", "category", "series").agg(
         F.min("requested_at").alias("opened_at"), F.max("requested_at").alias("last_seen_at"),
-        F.count("*").alias("reviews"), F.max_by("next_at", "review").alias("closed_at"))
+        F.count("*").alias("reviews"), F.max_by(F.struct("call_id", "next"), "review").alias("last"))
     return episodes.select(
         "notebook_path", "category", F.row_number().over(finding.orderBy("series")).alias("episode"),
-        "opened_at", "last_seen_at", "reviews", "closed_at")
+        "opened_at", "last_seen_at", "reviews", F.col("last.next.requested_at").alias("closed_at"),
+        F.col("last.call_id").alias("last_call"), F.col("last.next.call_id").alias("closing_call"))
+
+
+def finding_lifecycle(model_replies: DataFrame) -> DataFrame:
+    """Each unbroken series of a notebook's successful reviews that report a category.
+
+    A finding named twice in one review counts once, null categories are no
+    findings, and failed calls neither open nor close one.  ``closed_at`` is
+    the first successful review without the finding, null while it is open.
+    """
+    return _episodes(model_replies).drop("last_call", "closing_call")
+
+
+def fix_verification(model_replies: DataFrame, audit_runs: DataFrame, notebook_exports: DataFrame) -> DataFrame:
+    """Per category, whether findings went away with a change of the source or without one.
+
+    closed_changed and closed_unchanged compare the sources that a finding's
+    last review and the one that closed it were made of; closed_unknown counts
+    those where either is not known; still_open the rest.
+    """
+    texts = reviewed_texts(model_replies.select("call_id", "run_id", "notebook_path").dropDuplicates(["call_id"]),
+                           audit_runs, notebook_exports).select("call_id", "digest")
+    last, closing = (texts.select(F.col("call_id").alias(call), F.col("digest").alias(name))
+                     for call, name in (("last_call", "before"), ("closing_call", "after")))
+    judged = _episodes(model_replies).join(last, "last_call", "left").join(closing, "closing_call", "left")
+    closed, same = F.col("closing_call").isNotNull(), F.col("before") == F.col("after")
+    return judged.groupBy("category").agg(
+        F.count_if(closed & ~same).alias("closed_changed"), F.count_if(closed & same).alias("closed_unchanged"),
+        F.count_if(closed & same.isNull()).alias("closed_unknown"), F.count_if(~closed).alias("still_open"))
 
 
 # ------------------------------------------------------------ reviews by source text

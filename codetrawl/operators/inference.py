@@ -8,11 +8,14 @@ or a dict of ``reply`` and what the model reports about it: ``finish_reason``
 factory is where a user builds their own model client; credentials stay in
 the factory's closure, never in a column or a plan.
 
-Calls are made row by row inside ``mapInPandas`` so one failing call records
-its error and the rest of the batch goes on.  The number of partitions caps
-how many calls run at once.  Every action on the returned DataFrame would
-call the model again, so the raw replies are stored once and everything
-downstream reads the stored table.
+Each task keeps up to ``open_requests`` calls open at once, so partitions
+times open requests caps how many run together.  A call that raises is sent
+again after a pause that doubles each time; what fails in the end is recorded
+with its error, and the others go on.  Every action on the returned DataFrame
+would call the model again, so the raw replies are stored once and everything
+downstream reads the stored table.  With a ``journal`` folder, each reply is
+also kept in a file of its own the moment it arrives, so a task or run that is
+lost loses no answer: :func:`read_journal` gives them back.
 
 :func:`replay_backend` answers from a recorded reply carried in the row,
 which re-runs an analysis offline from an earlier run's replies.
@@ -21,14 +24,20 @@ which re-runs an analysis offline from an earlier run's replies.
 from __future__ import annotations
 
 import datetime as dt
+import json
+import posixpath
+import time
 import uuid
 from collections.abc import Callable, Iterator
+from concurrent.futures import FIRST_COMPLETED, Future, ThreadPoolExecutor, as_completed, wait
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from codetrawl.operators.prompts import SYSTEM_MESSAGE
 from codetrawl.schemas import MODEL_CALLS
+from codetrawl.sources.files import filesystem
 
 Backend = Callable[[dict], str | dict]
 BackendFactory = Callable[[], Backend]
@@ -52,38 +61,103 @@ def replay_backend(column: str = "recorded_reply") -> BackendFactory:
     return factory
 
 
-def _caller(factory: BackendFactory, model: str, max_tokens: int, temperature: float, run_id: int,
-            attempts: int, columns: list[str]):
+def replay_calls_backend(replies: str = "replies", finish_reasons: str = "finish_reasons") -> BackendFactory:
+    """A backend that answers a notebook's n-th request as its n-th recorded call was.
+
+    The row's two array columns hold the calls.  A call without a reply, and
+    one beyond the last, fails as it would in transport.
+    """
+    def factory() -> Backend:
+        def call(request: dict) -> dict:
+            n = request["attempt"] - 1
+            if n >= len(request[replies]) or request[replies][n] is None:
+                raise ConnectionError("no reply came")
+            return {"reply": request[replies][n], "finish_reason": request[finish_reasons][n]}
+        return call
+    return factory
+
+
+def _caller(factory: BackendFactory, settings: dict, columns: list[str], attempts: int, pause: float,
+            open_requests: int, journal: tuple | None):
+    def send(call: Backend, request: dict) -> dict:
+        for attempt in range(1, attempts + 1):
+            row = dict.fromkeys(columns) | {
+                "call_id": uuid.uuid4().int >> 65, "run_id": settings["run_id"], "attempt": attempt,
+                "model": settings["model"], "notebook_path": request["notebook_path"],
+                "source_digest": request.get("source_digest"), "requested_at": dt.datetime.now(dt.timezone.utc)}
+            try:
+                answer = call(request | settings | {"attempt": attempt})
+                row |= {"finish_reason": "stop"} | (answer if isinstance(answer, dict) else {"reply": answer})
+                row["received_at"] = dt.datetime.now(dt.timezone.utc)
+                break
+            except Exception as exc:
+                row["error"] = f"{type(exc).__name__}: {exc}"
+                if attempt < attempts:
+                    time.sleep(pause * 2 ** (attempt - 1))
+        if journal:
+            fs, folder = journal
+            text = json.dumps(row, default=lambda at: at.isoformat(timespec="microseconds"))
+            with fs.open_output_stream(posixpath.join(folder, f".{row['call_id']}")) as f:
+                f.write(text.encode())
+            fs.move(posixpath.join(folder, f".{row['call_id']}"), posixpath.join(folder, f"{row['call_id']}.json"))
+        return row
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         call = factory()
-        for batch in batches:
-            for request in batch.to_dict("records"):
-                request.update(system=SYSTEM_MESSAGE, max_tokens=max_tokens, temperature=temperature)
-                for attempt in range(1, attempts + 1):
-                    row = dict.fromkeys(columns) | {
-                        "call_id": uuid.uuid4().int >> 65, "run_id": run_id, "attempt": attempt, "model": model,
-                        "notebook_path": request["notebook_path"], "requested_at": dt.datetime.now(dt.timezone.utc)}
-                    try:
-                        answer = call(request)
-                        row |= {"finish_reason": "stop"} | (answer if isinstance(answer, dict) else {"reply": answer})
-                        row["received_at"] = dt.datetime.now(dt.timezone.utc)
-                        break
-                    except Exception as exc:
-                        row["error"] = f"{type(exc).__name__}: {exc}"
-                yield pd.DataFrame([row], columns=columns)
+        with ThreadPoolExecutor(open_requests) as pool:
+            waiting: set[Future] = set()
+            for request in (row for batch in batches for row in batch.to_dict("records")):
+                if len(waiting) == open_requests:
+                    done, waiting = wait(waiting, return_when=FIRST_COMPLETED)
+                    yield pd.DataFrame([answer.result() for answer in done], columns=columns)
+                waiting.add(pool.submit(send, call, request))
+            for answer in as_completed(waiting):
+                yield pd.DataFrame([answer.result()], columns=columns)
     return run
 
 
 def run_inference(prompts: DataFrame, factory: BackendFactory, model: str,
                   partitions: int, max_tokens: int = MAX_TOKENS,
-                  temperature: float = TEMPERATURE, run_id: int = 1, attempts: int = 1) -> DataFrame:
+                  temperature: float = TEMPERATURE, run_id: int = 1, attempts: int = 1,
+                  pause: float = 1.0, open_requests: int = 1, journal: str | None = None) -> DataFrame:
     """One model call per prompt row, tried again up to ``attempts`` times if it fails.
 
     ``prompts`` needs notebook_path, language and prompt; other columns are
-    handed to the backend as part of the request.  Rows are spread over
-    ``partitions`` tasks by a hash of the path, so a hot folder does not land
-    in one task.
+    handed to the backend as part of the request, with the number of the
+    ``attempt``.  Rows are spread over ``partitions`` tasks by a hash of the
+    path, so a hot folder does not land in one task.  The first repeated
+    attempt waits ``pause`` seconds.  With more than one of ``open_requests``,
+    the backend is called from several threads.
     """
     spread = prompts.repartition(partitions, "notebook_path")
+    settings = {"system": SYSTEM_MESSAGE, "model": model, "max_tokens": max_tokens, "temperature": temperature,
+                "run_id": run_id}
+    place = journal and filesystem(journal)
+    if place:
+        place[0].create_dir(place[1], recursive=True)
     return spread.mapInPandas(
-        _caller(factory, model, max_tokens, temperature, run_id, attempts, CALL_COLUMNS), MODEL_CALLS)
+        _caller(factory, settings, CALL_COLUMNS, attempts, pause, open_requests, place), MODEL_CALLS)
+
+
+def read_journal(spark: SparkSession, journal: str) -> DataFrame:
+    """The calls kept in a journal, those without a reply included."""
+    fs, folder = filesystem(journal)
+    fs.create_dir(folder, recursive=True)
+    return spark.read.schema(MODEL_CALLS).option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(journal)
+
+
+def review_all(prompts: DataFrame, factory: BackendFactory, model: str, partitions: int, journal: str,
+               **settings) -> DataFrame:
+    """Send every prompt that the journal holds no reply for, and return the last call of each notebook.
+
+    ``settings`` are those of :func:`run_inference`.  A later call with the
+    same journal sends only what is still without a reply.
+    """
+    spark = prompts.sparkSession
+    answered = read_journal(spark, journal).where("reply IS NOT NULL").select("notebook_path")
+    due = prompts.join(answered, "notebook_path", "left_anti")
+    run_inference(due, factory, model, partitions, journal=journal, **settings).write.format("noop").mode("overwrite").save()
+    calls = read_journal(spark, journal)
+    last = F.max_by(F.struct(*[c for c in calls.columns if c != "notebook_path"]),
+                    F.struct(F.col("reply").isNotNull(), "requested_at", "call_id"))
+    return calls.groupBy("notebook_path").agg(last.alias("c")).select("notebook_path", "c.*")

@@ -17,6 +17,7 @@ from codetrawl.operators import analysis, discovery, extract, patterns, reports,
 from codetrawl.operators.extract import run_timestamp
 from codetrawl.operators.inference import run_inference
 from codetrawl.operators.prompts import prompt_text
+from codetrawl.operators.similarity import text_digest
 from codetrawl.schemas import INVENTORY
 from codetrawl.plans.tables import AuditTables
 from codetrawl.sources.tables import AuditSources
@@ -90,28 +91,39 @@ def _report_rows(counts: DataFrame, report: str, run_ts: datetime | None) -> Dat
 
 
 def analyze_live(inventory: DataFrame, factory, model: str, partitions: int,
-                 tables: AuditTables, run_ts: datetime | None = None, run_id: int = 1,
-                 resumes: int | None = None, batches: int = 1) -> DataFrame:
+                 tables: AuditTables, run_ts: datetime | None = None, run_id: int | None = None,
+                 resumes: int | None = None, batches: int = 1, open_requests: int = 1) -> DataFrame:
     """Call the model once per inventory notebook and store the results table.
 
     ``inventory`` may carry extra columns for the backend (a replay backend
     reads its recorded reply from one).  Calls are made in ``batches`` by a
     hash of the path, and each batch is added to ``model_calls`` before the
-    next begins, so a run that stops keeps what it paid for.  Notebooks that
-    the run, or the run it ``resumes``, has a reply for are not sent again.
+    next begins, so a run that stops keeps what it paid for.
+
+    A run gets a new id unless one is given, and then reviews every notebook.
+    Only what the run itself, or the run it ``resumes``, has a reply for is not
+    sent again, provided that the notebook's source is still the same.
     Results come from the newest reply of these runs per notebook.
     """
     tables.setup()
+    if run_id is None:
+        last = tables.read("model_calls").agg(F.max("run_id")).first()[0]
+        run_id = (last or 0) + 1
     runs_read = [run_id] + ([] if resumes is None else [resumes])
-    requests = inventory.select("notebook_path", "language", "code_content",
+    requests = inventory.select("notebook_path", "language", "code_content", text_digest(F.col("code_content")).alias("source_digest"),
                                 *[c for c in inventory.columns if c not in INVENTORY_COLUMNS])
     prompts = requests.withColumn("prompt", prompt_text(F.col("language"), F.col("code_content"))).drop("code_content")
+
+    def calls_of_runs() -> DataFrame:
+        """Calls that reviewed a notebook's present source."""
+        calls = tables.read("model_calls").where(F.col("run_id").isin(runs_read))
+        return calls.join(prompts.select("notebook_path", "source_digest"), ["notebook_path", "source_digest"], "left_semi")
+
     own = F.pmod(F.xxhash64("notebook_path"), F.lit(batches))
     for batch in range(batches):
-        answered = tables.read("model_calls").where(F.col("run_id").isin(runs_read) & F.col("reply").isNotNull())
-        due = prompts.where(own == batch).join(answered.select("notebook_path"), "notebook_path", "left_anti")
-        tables.add_calls(run_inference(due, factory, model, partitions, run_id=run_id))
-    calls = tables.read("model_calls").where(F.col("run_id").isin(runs_read))
-    found = analysis.analyses(inventory.select(*[c for c in inventory.columns if c in INVENTORY_COLUMNS]), calls, run_ts)
+        answered = calls_of_runs().where("reply IS NOT NULL").select("notebook_path")
+        due = prompts.where(own == batch).join(answered, "notebook_path", "left_anti")
+        tables.add_calls(run_inference(due, factory, model, partitions, run_id=run_id, open_requests=open_requests))
+    found = analysis.analyses(inventory.select(*[c for c in inventory.columns if c in INVENTORY_COLUMNS]), calls_of_runs(), run_ts)
     tables.write_results(found.select(*analysis.RESULT_COLUMNS))
     return tables.read("analysis_results")

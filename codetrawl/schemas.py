@@ -88,8 +88,9 @@ PATTERNS = _struct(
     ("fix_guidance", StringType()), ("updated_at", TimestampType()),
 )
 
-# Live calls are stored as recorded replies are, so every report on runs reads both.
-MODEL_CALLS = MODEL_REPLIES
+# Live calls are stored as recorded replies are, so every report on runs reads both,
+# with the SHA-256 digest of the source that was sent.
+MODEL_CALLS = StructType([*MODEL_REPLIES.fields, StructField("source_digest", StringType(), True)])
 
 RUN_REPORTS = _struct(
     ("run_ts", TimestampType()), ("report", StringType()), ("item", StringType()),

@@ -137,3 +137,21 @@ def test_severity_is_inherited_through_includes(spark):
     assert rows(includes.inherited_severity(inventory, results)) == Counter([
         ("/w/a", 5, 5, "/w/a", 0), ("/w/b", 2, 5, "/w/c", 2), ("/w/c", 5, 5, "/w/c", 2), ("/w/d", 5, 5, "/w/d", 3),
         ("/w/e", 1, 1, "/w/e", 0)])
+
+
+def test_fix_verification(spark, world):
+    folder, _, calls, exports, runs, _ = world
+    text = lambda c: exports.get((runs.get(c["run_id"], {}).get("resumed_run_id") or c["run_id"], c["notebook_path"]))
+    reviews, want = defaultdict(list), defaultdict(lambda: [0, 0, 0, 0])
+    for c in calls:
+        if c["parsed"]["success"]:
+            reviews[c["notebook_path"]].append(c)
+    for history in reviews.values():
+        for now, after in zip(history, [*history[1:], None]):
+            for category in set(now["parsed"]["issue_categories"]) - {None}:
+                if after is None:
+                    want[category][3] += 1
+                elif category not in after["parsed"]["issue_categories"]:
+                    old, new = text(now), text(after)
+                    want[category][2 if not (old and new) else int(old["code_content"] == new["code_content"])] += 1
+    assert want and rows(catalog.fix_verification(spark, folder)) == Counter((c, *n) for c, n in want.items())
