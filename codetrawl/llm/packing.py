@@ -36,6 +36,8 @@ BLOCK_PIECES = 16_384
 TEXTS_AT_ONCE = 256
 # Words whose token ids a worker remembers; beyond it the memory starts afresh.
 REMEMBERED_WORDS = 1_200_000
+# New words that are tokenised as one text.
+WORDS_AT_ONCE = 200
 # What may follow a word's letters without changing their ids; the blank stands for nothing.
 ENDINGS = " .,"
 
@@ -61,6 +63,8 @@ class _Words(dict):
     def __init__(self, tokenizer, remembered: int | None = None):
         self.tokenizer, self.remembered = tokenizer, remembered or REMEMBERED_WORDS
         self.ends, self.ids, self.used = np.zeros(1 << 16, np.int64), np.zeros(1 << 18, np.uint32), 0
+        size = tokenizer.get_vocab_size(with_added_tokens=True)
+        self.closes_word = np.array([(tokenizer.id_to_token(i) or "").endswith("</w>") for i in range(size)])
         self.ending = np.array([0, *(tokenizer.encode(e, add_special_tokens=False).ids[0] for e in ENDINGS[1:])], np.uint32)
 
     def learn(self, words: set[str]) -> None:
@@ -71,19 +75,34 @@ class _Words(dict):
             self.used = 0
             new = list(words)
         spelled = list(map(_spelling, new))
-        unknown = list({letters for letters, _ in spelled if letters not in self})
+        unknown = {letters for letters, _ in spelled if letters not in self}
         if unknown:
-            codes = [code.ids for code in self.tokenizer.encode_batch_fast(unknown, add_special_tokens=False)]
+            unknown, ids, lengths = self._encode(unknown)
             start = int(self.ends[self.used - 1]) if self.used else 0
-            ends = start + np.cumsum([len(c) for c in codes], dtype=np.int64)
+            ends = start + np.cumsum(lengths, dtype=np.int64)
             used = self.used + len(unknown)
             self.ends, self.ids = _room(self.ends, used), _room(self.ids, int(ends[-1]))
             self.ends[self.used:used] = ends
-            self.ids[start:ends[-1]] = np.fromiter(chain.from_iterable(codes), np.uint32, int(ends[-1]) - start)
+            self.ids[start:ends[-1]] = ids
             self.update(zip(unknown, range(4 * self.used, 4 * used, 4)))
             self.used = used
         self.update((w, self[letters] + end) for w, (letters, end) in zip(new, spelled))
 
+    def _encode(self, words: set[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """The words in a new order, their ids end to end, and the number of ids of each.
+
+        A word of letters alone is one word to the tokenizer too, so many are
+        tokenised as one text, and each ends where a token closes a word.
+        """
+        plain = [w for w in words if w.isalpha()]
+        others = [w for w in words if not w.isalpha()]
+        joined = [" ".join(plain[i:i + WORDS_AT_ONCE]) for i in range(0, len(plain), WORDS_AT_ONCE)]
+        codes = [code.ids for code in self.tokenizer.encode_batch_fast(joined + others, add_special_tokens=False)]
+        ids = np.fromiter(chain.from_iterable(codes), np.uint32)
+        together = sum(map(len, codes[:len(joined)]))
+        lengths = np.diff(np.flatnonzero(self.closes_word[ids[:together]]) + 1, prepend=0)
+        return plain + others, ids, np.concatenate([lengths, [len(c) for c in codes[len(joined):]]]).astype(np.int64)
+
     def text(self, words: list[str]) -> np.ndarray:
         at = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
         end, at = at & 3, at >> 2
