@@ -21,6 +21,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -85,17 +86,35 @@ class GradeModel:
         return _sigmoid(np.asarray(scale)[:, None] - self.thresholds)
 
 
-def fit(rows: list[tuple[np.ndarray, np.ndarray]], grades: np.ndarray) -> GradeModel:
-    """Fit by accelerated proximal gradient steps on the cumulative-link likelihood."""
-    top = int(grades.max(initial=0))
-    n = len(rows)
-    doc = np.repeat(np.arange(n), [len(b) for b, _ in rows])
-    bucket = np.concatenate([b for b, _ in rows]) if n else np.zeros(0, np.int32)
-    value = np.concatenate([v for _, v in rows]) if n else np.zeros(0, np.float32)
+@dataclass
+class RatedFeatures:
+    """Features of rated documents end to end: how many each document has, and their buckets and values."""
+
+    lengths: np.ndarray
+    bucket: np.ndarray
+    value: np.ndarray
+    grades: np.ndarray
+
+
+def fit(rated: RatedFeatures) -> GradeModel:
+    """Fit by accelerated proximal gradient steps on the cumulative-link likelihood.
+
+    The features are sorted by bucket once, and all steps read the same two
+    arrays, eight bytes a feature.
+    """
+    grades = rated.grades
+    top, n = int(grades.max(initial=0)), len(grades)
     # A word that hardly any rated document holds can't be judged.
-    frequent = np.bincount(bucket, minlength=BUCKETS) >= max(3, n // 1000)
-    doc, value, bucket = doc[frequent[bucket]], value[frequent[bucket]], bucket[frequent[bucket]]
-    used, bucket = np.unique(bucket, return_inverse=True)
+    held = np.bincount(rated.bucket, minlength=BUCKETS)
+    held[held < max(3, n // 1000)] = 0
+    used = np.flatnonzero(held)
+    counts, starts = held[used], held[used].cumsum() - held[used]
+    frequent = np.flatnonzero(held[rated.bucket])
+    frequent = frequent[np.argsort(rated.bucket[frequent], kind="stable")]
+    doc_of = np.repeat(np.arange(n, dtype=np.int32), rated.lengths)[frequent]
+    value_of = rated.value[frequent]
+    del frequent
+
     weights = np.zeros(BUCKETS)
     above = grades[:, None] > np.arange(top)
     share = np.clip(above.mean(0), 1e-3, 1 - 1e-3) if n else np.zeros(0)
@@ -103,15 +122,12 @@ def fit(rows: list[tuple[np.ndarray, np.ndarray]], grades: np.ndarray) -> GradeM
     if not top or not len(used):
         return GradeModel(weights, thresholds)
 
-    by_word = np.argsort(bucket, kind="stable")
-    doc_of, value_of = doc[by_word], value[by_word]
-    starts = np.searchsorted(bucket[by_word], np.arange(len(used)))
     # Rare words may move faster than common ones.
-    rate = 1 / (3 * top * (np.add.reduceat(value_of.astype(float) ** 2, starts) / n + 0.02))
+    rate = 1 / (3 * top * (np.add.reduceat(np.square(value_of, dtype=float), starts) / n + 0.02))
     w = z = np.zeros(len(used))
     momentum = 1.0
     for _ in range(STEPS):
-        scale = np.bincount(doc, z[bucket] * value, n)
+        scale = np.bincount(doc_of, np.repeat(z, counts) * value_of, n)
         # Each threshold asks whether the grade lies above it.
         error = _sigmoid(scale[:, None] - thresholds) - above
         slope = np.add.reduceat(error.sum(1)[doc_of] * value_of, starts) / n
@@ -127,7 +143,7 @@ def fit(rows: list[tuple[np.ndarray, np.ndarray]], grades: np.ndarray) -> GradeM
     return GradeModel(weights, thresholds)
 
 
-def rated_features(docs: DataFrame, ratings: DataFrame, rows: int = FIT_ROWS):
+def rated_features(docs: DataFrame, ratings: DataFrame, rows: int = FIT_ROWS) -> RatedFeatures:
     """Features and grades of at most ``rows`` rated documents, for :func:`fit`.
 
     ``ratings`` has ``doc_id`` and ``grade``.  The sample is what a hash of the
@@ -147,8 +163,8 @@ def rated_features(docs: DataFrame, ratings: DataFrame, rows: int = FIT_ROWS):
 
     table = (docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("grade", "text")
              .mapInArrow(read, "grade int, buckets array<int>, shares array<float>").limit(2 * rows).toArrow())
-    pairs = [(b.values.to_numpy(), v.values.to_numpy()) for b, v in zip(table["buckets"], table["shares"])]
-    return pairs, table["grade"].to_numpy()
+    return RatedFeatures(pc.list_value_length(table["buckets"]).to_numpy(), pc.list_flatten(table["buckets"]).to_numpy(),
+                         pc.list_flatten(table["shares"]).to_numpy(), table["grade"].to_numpy())
 
 
 class _Remembered(dict):

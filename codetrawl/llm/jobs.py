@@ -52,7 +52,7 @@ def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
 def grade_model(docs: DataFrame, labels: DataFrame) -> grades.GradeModel:
     """A model of the labelled grades: 0 junk, 1 toxic, 2 clean."""
     grade = F.when(F.col("quality") == 0, 0).when(F.col("toxic") == 1, 1).when(F.col("quality") == 1, CLEAN)
-    return grades.fit(*grades.rated_features(docs, labels.select("doc_id", grade.alias("grade"))))
+    return grades.fit(grades.rated_features(docs, labels.select("doc_id", grade.alias("grade"))))
 
 
 def document_grades(spark: SparkSession, folder: str) -> DataFrame:
