@@ -4,19 +4,22 @@ A text is its sequence of five-word shingles.  One sketch takes the few
 shingles that a random order puts first, each labelled with its occurrence,
 and keeps them in the order of the text; two texts share it when they hold
 the same shingles in the same order, which follows their edit similarity.
-Texts that share sketches become candidates, and an alignment of the two
-shingle sequences within a band decides.
+Texts that share sketches become candidates, and an alignment of their words
+within a band decides.
 
-Two texts are near copies when the shingles that align in order make up
-:data:`SIMILARITY` or more of all shingles of the two, shared ones counted
-once.  Classes are what links of near copies connect.
+Two texts are near copies when the words that align in order make up
+:data:`SIMILARITY` or more of all words of the two, shared ones counted once.
+Classes are what links of near copies connect.  Sketches find texts with one
+word in twenty changed with a chance of 99 %, and texts of which at least
+:data:`SIMILARITY` of the shingles align practically always.
 
 Groups are never expanded into all pairs: a bucket's members are first
 compared with its :data:`LEADERS` best-connected members, which is every pair
 in buckets up to that size, and in larger ones the texts that the others were
 copied from.  Where a larger bucket is not one class after that, such as texts
-that share a template, its texts are split by their rarest shingles: two near
-copies always have one of these in common, so no link is lost.
+that share a template, its texts are split by their rarest shingles: two texts
+with that share of aligned shingles always have one of these in common, so no
+such link is lost.
 """
 
 from __future__ import annotations
@@ -59,16 +62,20 @@ class _WordHashes(dict):
         return h
 
 
+def word_hashes(text: str, hashes: dict) -> np.ndarray:
+    """Hashes of the words of a text, in order: lower-cased runs of letters, digits and underscores."""
+    words = _WORD.findall(text.lower())
+    return np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
+
+
 def shingles(text: str, hashes: dict) -> np.ndarray:
     """Hashes of the five-word shingles of a text, in order.
 
-    Words are lower-cased runs of letters, digits and underscores.  A text of
-    fewer than five words is one shingle, one without words has none.
+    A text of fewer than five words is one shingle, one without words has none.
     """
-    words = _WORD.findall(text.lower())
-    if not words:
-        return np.zeros(0, np.uint64)
-    h = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
+    h = word_hashes(text, hashes)
+    if not len(h):
+        return h
     width = min(SHINGLE_WORDS, len(h))
     out = np.zeros(len(h) - width + 1, np.uint64)
     for i in range(width):
@@ -112,9 +119,9 @@ def order_sketches(x: np.ndarray) -> np.ndarray:
 
 
 def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
-    """Aligned shingles of two texts over all their shingles; 0 when it is under ``least``.
+    """Aligned items of two sequences over all their items; 0 when it is under ``least``.
 
-    The longest common subsequence, found bit-parallel.  Only shingles at most
+    The longest common subsequence, found bit-parallel.  Only items at most
     ``band`` places apart may align: with more insertions than that the pair
     is under the threshold anyway.
     """
@@ -252,7 +259,7 @@ def _unsettled(members: DataFrame, linked: DataFrame) -> DataFrame:
 
 
 def _remaining_candidates(read: DataFrame, unsettled: DataFrame) -> DataFrame:
-    """All pairs (a, b) of unsettled texts in different components that may be near copies."""
+    """All pairs (a, b) of unsettled texts in different components that may share enough aligned shingles."""
     counts = read.sparkSession.sparkContext.broadcast(_shingle_counts(read))
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -287,7 +294,7 @@ def _links(read: DataFrame, pairs: DataFrame) -> DataFrame:
     def verify(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = per_worker("word hashes", _WordHashes)
         for frame in frames:
-            near = [aligned_similarity(shingles(a, hashes), shingles(b, hashes)) > 0
+            near = [aligned_similarity(word_hashes(a, hashes), word_hashes(b, hashes)) > 0
                     for a, b in zip(frame["text_a"], frame["text_b"])]
             yield frame.loc[near, ["a", "b"]]
 
@@ -342,12 +349,12 @@ def drop_near_copies(docs: DataFrame) -> DataFrame:
     The document with the smallest doc_id stays, once if its row is repeated.
     Documents without text stay as they are.
     """
-    kept = (near_copy_classes(docs).where("kept and key is not null").groupBy("key", F.col("doc_id").alias("_id")).count()
-            .withColumnRenamed("key", "_key"))
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (_text_key(F.col("text")) == F.col("_key"))
+    kept = (near_copy_classes(docs).where("kept and key is not null").groupBy("key", "doc_id")
+            .agg(F.count("*").alias("rows")))
     filled = F.coalesce(F.col("text") != "", F.lit(False))
-    columns = [F.col(f"`{c}`") for c in docs.columns]
-    once = docs.where(filled).join(kept, same)
-    single = once.where("count = 1").select(columns)
-    repeated = once.where("count > 1").dropDuplicates(["_id", "_key"]).select(columns)
+    # The documents' own columns stay inside one, so that no name of theirs can clash.
+    once = (docs.where(filled).select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
+            .join(kept, F.col("doc.doc_id").eqNullSafe(F.col("doc_id")) & (_text_key(F.col("doc.text")) == F.col("key"))))
+    single = once.where("rows = 1").select("doc.*")
+    repeated = once.where("rows > 1").dropDuplicates(["doc_id", "key"]).select("doc.*")
     return single.union(repeated).union(docs.where(~filled))

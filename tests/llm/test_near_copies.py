@@ -58,7 +58,8 @@ def test_near_copies_share_a_class_and_others_do_not(spark):
         rows.append((len(rows), " ".join(edited(words, rng, bool(c) * 2))))
     rows += [(5000 + i, "Just four words here!") for i in range(30)] + [(6000, "just four WORDS here"), (6001, "just four words")]
     rows += [(7000, None), (7001, ""), (7002, " .,\u0301"), (None, "an unnumbered note on something else"), (3, rows[3][1])]
-    docs = spark.createDataFrame([(i, t, "mine") for i, t in rows], "doc_id long, text string, key string")
+    docs = spark.createDataFrame([(i, t, "mine", 0, 0) for i, t in rows],
+                                 "doc_id long, text string, key string, count int, rows int")
 
     found = defaultdict(set)
     for r in near_copies.near_copy_classes(docs).collect():
@@ -118,3 +119,34 @@ def test_components_follow_long_chains(spark):
     links = [(i, i + 1) for i in range(70) if i != 40] + [(100, 101), (101, 100), (7, 7)]
     got = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == {i: 0 if i <= 40 else 41 for i in range(71)} | {100: 100, 101: 100}
+
+
+def test_lightly_edited_copies_share_a_class(spark):
+    rng = random.Random(12)
+    rows, pairs = [], {}
+    for percent in (3, 5):
+        for _ in range(200):
+            words = [f"w{int(3000 * rng.random() ** 3)}" for _ in range(rng.randint(100, 400))]
+            pairs.setdefault(percent, []).append(len(rows))
+            copy = list(words)
+            for at in rng.sample(range(len(words)), len(words) * percent // 100):
+                copy[at] = f"new{rng.randrange(10 ** 6)}"
+            rows += [(len(rows) + i, " ".join(w)) for i, w in enumerate((words, copy))]
+    classes = {r.doc_id: r.class_id for r in
+               near_copies.near_copy_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for found in pairs.values():
+        assert sum(classes[i] == classes[i + 1] for i in found) >= 0.9 * len(found)
+    assert all(c in (i, i - i % 2) for i, c in classes.items())
+
+
+def test_classes_equal_aligning_all_pairs(spark):
+    rng = random.Random(13)
+    families = [[f"w{rng.randrange(500)}" for _ in range(rng.randint(40, 90))] for _ in range(12)]
+    texts = [edited(rng.choice(families), rng, rng.choice([0, 1, 2, 40])) for _ in range(70)]
+    label = list(range(len(texts)))
+    for i, a in enumerate(texts):
+        for j, b in enumerate(texts[:i]):
+            if similarity(a, b) >= near_copies.SIMILARITY:
+                label = [min(label[i], label[j]) if c in (label[i], label[j]) else c for c in label]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id: r.class_id for r in near_copies.near_copy_classes(docs).collect()} == dict(enumerate(label))
