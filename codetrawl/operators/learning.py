@@ -89,19 +89,21 @@ def _binary_fit(train: DataFrame, label: Column) -> PipelineModel:
 
 
 def triage_severity_model(inventory: DataFrame, analyses: DataFrame,
-                          threshold: int = 7) -> tuple[DataFrame, PipelineModel]:
+                          threshold: int = 7) -> tuple[DataFrame, PipelineModel | None]:
     """Scores for every inventory notebook and the fitted model.
 
     Columns: notebook_path, split ('train', 'test' or 'unlabelled'),
-    high_severity (the known label or null), p_high, predicted_high.
+    high_severity (the known label or null), p_high, predicted_high.  Without
+    reviewed notebooks to learn from there is no model, and scores are null.
     """
     labelled = labelled_sources(inventory, analyses)
-    model = _binary_fit(labelled.filter(F.col("split") == "train"),
-                        F.col("severity_score") >= threshold)
+    train = labelled.filter(F.col("split") == "train")
+    model = None if train.isEmpty() else _binary_fit(train, F.col("severity_score") >= threshold)
     known = labelled.select("notebook_path", "split",
                             (F.col("severity_score") >= threshold).alias("high_severity"))
-    scored = model.transform(inventory.select("notebook_path", "code_content"))
-    p_high = vector_to_array("probability")[1]
+    scored = inventory.select("notebook_path", "code_content")
+    scored, p_high = (model.transform(scored), vector_to_array("probability")[1]) if model else \
+        (scored, F.lit(None).cast("double"))
     return (scored.select("notebook_path", p_high.alias("p_high"))
             .join(known, "notebook_path", "left")
             .select("notebook_path", F.coalesce("split", F.lit("unlabelled")).alias("split"),

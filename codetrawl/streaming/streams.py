@@ -60,11 +60,8 @@ def _upsert_log(paths: StreamPaths, reduce: Callable[[DataFrame], DataFrame] | N
     """foreachBatch writer: the batch's changed rows into partition batch_id."""
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = reduce(batch) if reduce else batch
-        (rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id")
-         .parquet(paths.table))
+        # A batch without rows still leaves a file, so the table always has columns.
+        rows.write.mode("overwrite").parquet(f"{paths.table}/batch_id={batch_id}")
     return write
 
 
