@@ -4,9 +4,11 @@ Fixed formats with their checks (card checksums, address ranges, digit
 counts) give the base spans.  They miss what is written a little differently,
 so wide patterns propose further, overlapping candidates, and boosted trees
 judge each by its format and its surroundings.  The trees learn from the
-corpus itself: candidates that the strict formats confirm are positives, all
-others negatives, and the strict marks are no features.  A candidate is
-redacted from the score on at which held-out candidates of its kind are
+corpus itself.  Positives are the spans that the strict formats confirm, as
+they stand and rewritten the way people also write them, where they stand.
+Negatives fail a check, belong to another kind, or follow words that announce
+some other number.  What is neither teaches nothing.  A candidate is redacted
+from the score on at which held-out candidates of its kind are
 :data:`PRECISION` pure; a kind without such a score adds nothing.
 """
 
@@ -19,12 +21,13 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 KINDS = ("email", "ip", "card", "phone")
-# Candidates that the trees are fitted on at most.
-FIT_CANDIDATES = 20_000
+# Candidates of each kind that the trees are fitted on at most.
+FIT_CANDIDATES = 5_000
 # Share of documents that the candidates for fitting are read from.
 FIT_SHARE = 0.1
 TREES, DEPTH, RATE = 30, 3, 0.3
@@ -41,7 +44,7 @@ _WIDE = {
     "email": re.compile(r"(?<![^\s<>()\",;:])[^\s<>()\",;:@]{1,64}@[\w-]{1,63}(?:\.[\w-]{1,63}){1,8}"),
     "ip": re.compile(r"(?<![\w.])[0-9]{1,3}(?: ?[.,] ?[0-9]{1,3}){3}(?![\w])"),
     "card": re.compile(r"(?<![\w])[0-9](?:[ ./-]?[0-9]){11,18}(?![\w])"),
-    "phone": re.compile(r"(?<![\w])(?:\+|00)?[0-9]{0,3}[ .-]?\(?[0-9]{2,4}\)?[ ./-]?[0-9]{3,4}[ ./-]?[0-9]{3,5}(?![\w])"),
+    "phone": re.compile(r"(?<![\w])(?:(?:\+|00)?[0-9]{1,3}[ .-]?)?\(?[0-9]{2,4}\)?[ ./-]?[0-9]{3,4}[ ./-]?[0-9]{3,5}(?![\w])"),
 }
 
 
@@ -144,28 +147,75 @@ def tree_score(model: tuple[float, list], x: list[float]) -> float:
     return total
 
 
-def _confirmed(start: int, kind: int, end: int, base: list[tuple[int, int, int]]) -> bool:
-    return any(k == kind and 2 * (min(end, e) - max(start, s)) > end - start for s, k, e in base)
+def other_formats(kind: int, span: str) -> list[str]:
+    """The same address or number as the strict formats don't have it."""
+    digits = _digits(span)
+    match KINDS[kind]:
+        case "email":
+            return [re.sub("[aeiou]", "é", span, count=1, flags=re.I)]
+        case "ip":
+            return [span.replace(".", " . "), span.replace(".", ",")]
+        case "card":
+            return [sign.join(digits[i:i + 4] for i in range(0, len(digits), 4)) for sign in "./"]
+    groups = re.findall("[0-9]+", span)
+    national = groups[1:] if len("".join(groups[1:])) >= 9 else groups
+    return [span[1:], "00" + span[1:], "00" + " ".join(groups), "-".join(national), " ".join(national),
+            f"({national[0]}) {'-'.join(national[1:])}"]
+
+
+def _other_number(kind: int, span: str, before: str) -> bool:
+    """Whether a candidate fails its kind's check, or follows words that announce some other number."""
+    digits = _digits(span)
+    match KINDS[kind]:
+        case "email":
+            return False
+        case "ip":
+            return any(int(part) > 255 for part in re.findall("[0-9]+", span)) or bool(_CUES[-1].search(before))
+        case "card":
+            return not (14 <= len(digits) <= 19 and checksum_holds(digits))
+    return not 9 <= len(digits) <= 15 or bool(_CUES[-1].search(before))
+
+
+def _covering(start: int, end: int, base: list[tuple[int, int, int]]) -> set[int]:
+    """The kinds of base spans that hold more than half of a candidate."""
+    return {k for s, k, e in base if 2 * (min(end, e) - max(start, s)) > end - start}
+
+
+def labelled_candidates(text: str) -> Iterator[list[float]]:
+    """Features and label (1 for personal data) of a text's candidates, as far as the strict formats tell."""
+    base = None
+    for start, kind, end, x in candidates(text):
+        base = base_spans(text) if base is None else base
+        kinds = _covering(start, end, base)
+        if kinds or _other_number(kind, text[start:end], text[max(0, start - 24):start]):
+            yield [*map(float, x), float(kind in kinds)]
+    for start, kind, end in base or ():
+        before, after = text[max(0, start - 40):start], text[end:end + 10]
+        for span in other_formats(kind, text[start:end]):
+            for s, k, e, x in candidates(before + span + after):
+                if k == kind and 2 * (min(e, len(before) + len(span)) - max(s, len(before))) > len(span):
+                    yield [*map(float, x), 1.0]
 
 
 def fit_detector(docs: DataFrame, text_col: str = "text") -> tuple[tuple[float, list] | None, list[float]]:
     """Trees and the score per kind from which a candidate is redacted.
 
-    Reads the candidates of a share of the documents, :data:`FIT_CANDIDATES`
-    of them at most; too few of them, or none confirmed, give no trees.
+    Reads a share of the documents, and of each kind's candidates there the
+    :data:`FIT_CANDIDATES` that a hash of their text puts first, so every run
+    learns the same.  Too few of them, or none confirmed, give no trees.
     """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = []
             for text in batch.column(0).to_pylist():
-                base = None
-                for start, kind, end, x in candidates(text or ""):
-                    base = base_spans(text) if base is None else base
-                    out.append([*map(float, x), float(_confirmed(start, kind, end, base))])
-            yield pa.RecordBatch.from_arrays([pa.array(out, pa.list_(pa.float64()))], ["row"])
+                out = list(labelled_candidates(text or ""))
+                order = [xxhash.xxh64_intdigest(f"{i} {text}") >> 1 for i in range(len(out))]
+                yield pa.RecordBatch.from_arrays([pa.array([int(r[0]) for r in out], pa.int32()), pa.array(order, pa.int64()),
+                                                  pa.array(out, pa.list_(pa.float64()))], ["kind", "place", "row"])
 
     sample = docs.select(text_col).where(F.pmod(F.xxhash64(text_col), F.lit(1000)) < int(1000 * FIT_SHARE))
-    rows = sample.mapInArrow(read, "row array<double>").limit(FIT_CANDIDATES).toArrow()["row"].to_pylist()
+    first = F.row_number().over(Window.partitionBy("kind").orderBy("place", "row"))
+    rows = (sample.mapInArrow(read, "kind int, place long, row array<double>").withColumn("n", first)
+            .where(F.col("n") <= FIT_CANDIDATES).select("row").toArrow()["row"].to_pylist())
     never = [np.inf] * len(KINDS)
     if len(rows) < 50:
         return None, never
@@ -187,11 +237,12 @@ def fit_detector(docs: DataFrame, text_col: str = "text") -> tuple[tuple[float,
 
 
 def all_spans(text: str, base: list[tuple[int, int, int]], trees: tuple[float, list] | None, least: list[float]) -> list[tuple[int, int, int]]:
-    """The base spans and the candidates that the trees accept, unless one of the same kind covers them."""
+    """The base spans, and the candidates that the trees accept where no base span says it all."""
     added = set()
     if trees:
         for start, kind, end, x in candidates(text):
-            if not any(k == kind and s <= start and end <= e for s, k, e in base) and tree_score(trees, x) >= least[kind]:
+            inside = any(k == kind and s <= start and end <= e for s, k, e in base)
+            if not inside and _covering(start, end, base) <= {kind} and tree_score(trees, x) >= least[kind]:
                 added.add((start, kind, end))
     return sorted({*base, *added})
 

@@ -62,8 +62,7 @@ def test_all_documents_are_reported_and_base_spans_stay(spark, monkeypatch):
                     .hexdigest()) for r in docs.collect())
     got = pii.find_personal_data(docs).collect()
     assert sorted((str(r.doc_id), r.base_sha256) for r in got) == texts
-    written = {r.doc_id: r.spans for r in got}
-    assert "email:5:27" in written[9002] or written[9002] == ""
+    assert {r.spans for r in got if r.doc_id == 9002} == {"email:5:27,email:8:27", ""}
     text = {r.doc_id: r.text for r in docs.collect()}
     for r in got:
         if r.doc_id is not None and r.doc_id < 3000:
@@ -72,9 +71,26 @@ def test_all_documents_are_reported_and_base_spans_stay(spark, monkeypatch):
 
 def test_trees_extend_the_strict_formats(spark, monkeypatch):
     monkeypatch.setattr(pii, "FIT_SHARE", 1.0)
-    trees, least = pii.fit_detector(_corpus(spark))
-    text = "mail zoë.x@mail.example.com please"
-    assert (5, 0, 27) in pii.all_spans(text, pii.base_spans(text), trees, least)
+    detector = pii.fit_detector(_corpus(spark).union(spark.createDataFrame(
+        [(i, f"paid with 4111 1111 1111 1111, ticket {i * 7919 % 10 ** 9:012}", "") for i in range(400)])))
+    assert detector == pii.fit_detector(_corpus(spark).union(spark.createDataFrame(
+        [(i, f"paid with 4111 1111 1111 1111, ticket {i * 7919 % 10 ** 9:012}", "") for i in range(400)])).repartition(5))
+    rng = random.Random(9)
+    found, clean = {}, 0
+    number = lambda n: "".join(rng.choices("123456789", k=n))
+    for _ in range(200):
+        planted = {
+            "phone": rng.choice([f"({number(3)}) 555-{number(4)}", f"{number(3)}-555-{number(4)}", f"001 {number(3)} 555 {number(4)}"]),
+            "card": rng.choice(["4111.1111.1111.1111", "5500/0000/0000/0004"]),
+            "email": f"zoë.{number(2)}@mail.example.com"}
+        for kind, value in planted.items():
+            text = f"{rng.choice(['please use', 'call or pay with', 'new:', 'it was'])} {value} from now on"
+            spans = pii.all_spans(text, pii.base_spans(text), *detector)
+            found.setdefault(kind, []).append(any(pii.KINDS[k] == kind and text[s:e] == value for s, k, e in spans))
+        text = f"version {number(1)}.{number(1)} of chapter {number(2)}, page {number(3)}, order {number(7)}, in {number(2)} of 1999 cases"
+        clean += not pii.all_spans(text, pii.base_spans(text), *detector)
+    assert all(sum(hits) >= 0.8 * len(hits) for hits in found.values()), {k: sum(h) for k, h in found.items()}
+    assert clean == 200
 
 
 def test_redaction_replaces_spans_only(spark):
