@@ -19,6 +19,11 @@ Write rules:
   stored before any parsing, so no paid call is lost or repeated;
 * run reports: the counts each audit run ends with, added run by run.
 
+A table is replaced as a whole: the new rows are written to a folder of their
+own, and the last step makes that the table's location.  A write that fails
+leaves the old rows in place, and a query that still reads them ends in peace.
+Older versions stay on disk until someone deletes them.
+
 Patterns replace their table's definition too, so a table left by an older
 version with other columns ends with the declared ones.
 """
@@ -26,6 +31,7 @@ version with other columns ends with the declared ones.
 from __future__ import annotations
 
 import posixpath
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,6 +54,11 @@ TABLE_SCHEMAS: dict[str, StructType] = {
 }
 
 
+# Where the versions of replaced tables are noted.
+_VERSIONS = "versions"
+_VERSION = "table string, version bigint, path string"
+
+
 @dataclass
 class AuditTables:
     """Tables of one audit namespace (a database of the session catalog).
@@ -74,18 +85,33 @@ class AuditTables:
     def setup(self) -> None:
         """Create the namespace and register the tables when they are missing."""
         self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:db)", args={"db": self.database})
-        for table, schema in TABLE_SCHEMAS.items():
-            if not self.spark.catalog.tableExists(self.name(table)):
-                self.spark.catalog.createTable(self.name(table), path=self.location(table),
-                                               source=self.fmt, schema=schema)
+        missing = [t for t in TABLE_SCHEMAS if not self.spark.catalog.tableExists(self.name(t))]
+        current = self._versions() if missing else {}
+        for table in missing:
+            _, path = current.get(table, (0, self.location(table)))
+            self.spark.catalog.createTable(self.name(table), path=path, source=self.fmt, schema=TABLE_SCHEMAS[table])
+
+    def _versions(self) -> dict[str, tuple[int, str]]:
+        """The number and folder of each table's latest version."""
+        self._note_version([])
+        rows = self.spark.read.schema(_VERSION).parquet(self.location(_VERSIONS)).collect()
+        return {r["table"]: (r["version"], r["path"]) for r in sorted(rows)}
+
+    def _note_version(self, rows: list[tuple[str, int, str]]) -> None:
+        self.spark.createDataFrame(rows, _VERSION).coalesce(1).write.mode("append").parquet(self.location(_VERSIONS))
 
     def read(self, table: str) -> DataFrame:
         return self.spark.table(self.name(table))
 
     def _overwrite(self, df: DataFrame, table: str) -> None:
         schema = TABLE_SCHEMAS[table]
-        (df.select(*[f.name for f in schema.fields]).to(schema)
-         .write.insertInto(self.name(table), overwrite=True))
+        version = self._versions().get(table, (0, ""))[0] + 1
+        path = posixpath.join(self.location("version_data"), table, f"{version}-{uuid.uuid4().hex}")
+        df.select(*[f.name for f in schema.fields]).to(schema).write.format(self.fmt).save(path)
+        self._note_version([(table, version, path)])
+        self.spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION '" + path.replace("\\", "\\\\").replace("'", "\\'") + "'",
+                       args={"name": self.name(table)})
+        self.spark.catalog.refreshTable(self.name(table))
 
     def write_inventory(self, inventory: DataFrame) -> bool:
         """Replace the inventory unless the new one is empty; True if written."""

@@ -7,6 +7,7 @@ import os
 import random
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from codetrawl.jobs import catalog
@@ -226,6 +227,29 @@ def test_patterns_replace_a_table_with_other_columns(spark, sf001):
     assert _rows(tables.read("optimization_patterns")) == _rows(patterns)
 
 
+def test_failed_write_leaves_the_old_rows(spark, sf0001):
+    root = tempfile.mkdtemp(prefix="it's-")
+    tables = AuditTables(spark, "audit_failing", root=root)
+    tables.setup()
+    results = catalog.results_from_replies(spark, sf0001)
+    tables.write_results(results)
+    before, reader = _rows(results), tables.read("analysis_results")
+    broken = results.repartition(4).withColumn("reasoning", F.when(
+        F.spark_partition_id() == 3, F.raise_error(F.lit("made-up failure"))).otherwise(F.col("reasoning")))
+    with pytest.raises(Exception, match="made-up failure"):
+        tables.write_results(broken)
+    assert _rows(tables.read("analysis_results")) == before
+    # Rows can be made of the table that they replace, and who still reads the old ones can go on.
+    tables.write_results(tables.read("analysis_results").where("severity_score > 5"))
+    assert _rows(reader) == before
+    kept = _rows(tables.read("analysis_results"))
+    assert kept == _rows(results.where("severity_score > 5"))
+    # A catalog that has forgotten the table finds its latest version.
+    spark.sql("DROP TABLE audit_failing.analysis_results")
+    tables.setup()
+    assert _rows(tables.read("analysis_results")) == kept
+
+
 def test_runs_store_their_reports(spark, sf001):
     tables = _tables(spark, "audit_reports")
     report = audit.run_audit(AuditSources(spark, sf001), tables, run_ts=catalog.DEFAULT_RUN_TS)
