@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from codetrawl.llm.blocks import best_in_blocks
+from codetrawl.llm.blocks import best_in_blocks, part_sizes
 
 # Postings in one block of documents.
 BLOCK_POSTINGS = 1 << 19
@@ -114,4 +114,4 @@ def top_k(documents: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     docs = documents.select(fields).dropna().withColumn("part", F.lit(0))
     asked = (queries.select(fields).dropna().groupBy("id").agg(F.min(F.struct("terms", "weights")).alias("v"))
              .select("id", "v.terms", "v.weights", F.array(F.lit(0)).alias("parts")))
-    return best_in_blocks(docs, asked, _search_block(k), k, "long", 1, BLOCK_POSTINGS, "size(terms) + 1")
+    return best_in_blocks(docs, asked, _search_block(k), k, "long", part_sizes(docs, "size(terms) + 1"), BLOCK_POSTINGS)

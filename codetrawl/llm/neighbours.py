@@ -9,7 +9,8 @@ exact cosine.
 
 How many parts a query visits is measured on the sample: the fewest with
 which held-out queries find :data:`RECALL` of their true neighbours.  Vectors
-without any structure need most parts, clustered ones very few.
+without any structure need most parts, clustered ones very few.  A query whose
+parts hold too few vectors goes on to its next ones.
 """
 
 from __future__ import annotations
@@ -19,12 +20,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from codetrawl.llm.blocks import best_in_blocks
+from codetrawl.llm.blocks import best_in_blocks, part_sizes
 from codetrawl.llm.tables import keep
 
 # Vectors that the partitions are learned from at most.
 FIT_ROWS = 8192
-PARTS = 16
+# Vectors of the sample in one part at least; the number of parts is a power of two.
+PART_ROWS = 64
 GRAPH_NEIGHBOURS = 10
 RECALL = 0.95
 BLOCK_ROWS = 8192
@@ -96,14 +98,16 @@ def route(x: np.ndarray, router: np.ndarray) -> np.ndarray:
 def learn_partitions(sample: np.ndarray, k: int, recall: float = RECALL) -> tuple[np.ndarray, int]:
     """A router and the number of parts to visit, from unit vectors."""
     held, rows = sample[::HELD_OUT], np.delete(sample, np.s_[::HELD_OUT], axis=0)
-    if len(rows) < 4 * PARTS * GRAPH_NEIGHBOURS:
+    depth = max(0, (len(rows) // PART_ROWS).bit_length() - 1)
+    parts = 1 << depth
+    near = min(GRAPH_NEIGHBOURS, len(rows) - 1)
+    if near < 1:  # nothing to tell apart
         return np.zeros((sample.shape[1] + 1, 1)), 1
-    graph = _neighbours(rows, rows, GRAPH_NEIGHBOURS, np.arange(len(rows)))
-    router = fit_router(rows, balanced_parts(graph, PARTS.bit_length() - 1), PARTS)
-    true = route(rows, router)[:, 0][_neighbours(held, rows, k)]
+    router = fit_router(rows, balanced_parts(_neighbours(rows, rows, near, np.arange(len(rows))), depth), parts)
+    true = route(rows, router)[:, 0][_neighbours(held, rows, min(k, len(rows)))]
     order = np.argsort(route(held, router), axis=1)
     visits = np.take_along_axis(order, true, 1)
-    found = (visits.ravel()[:, None] <= np.arange(PARTS)).mean(0)
+    found = (visits.ravel()[:, None] <= np.arange(parts)).mean(0)
     return router, int(np.argmax(found >= recall)) + 1
 
 
@@ -150,18 +154,30 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "
                           & F.forall("x", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))))
 
     rows, asked = usable(vectors), usable(queries).groupBy("id").agg(F.min("x").alias("x"))
-    sample = [r["x"] for r in rows.orderBy(F.xxhash64("id"), "id").limit(FIT_ROWS).collect()]
-    width = max(map(len, sample), default=1)
-    units = np.array([v + [0.0] * (width - len(v)) for v in sample]).reshape(len(sample), width)
+    sample = rows.orderBy(F.xxhash64("id"), "id").limit(FIT_ROWS).select("x").toArrow()["x"].combine_chunks()
+    lengths = sample.value_lengths().to_numpy()
+    width = int(lengths.max(initial=1))
+    units = np.zeros((len(sample), width))
+    units[np.arange(width) < lengths[:, None]] = sample.flatten().to_numpy()
     router, visits = learn_partitions(units / np.sqrt((units * units).sum(1, keepdims=True)), k)
-    parts = router.shape[1]
+
+    def routed(x: pd.Series) -> np.ndarray:
+        fitted = np.stack([np.pad(v[:width], (0, max(0, width - len(v)))) for v in x]) if len(x) else np.zeros((0, width))
+        return route(fitted / np.maximum(np.sqrt((fitted * fitted).sum(1, keepdims=True)), 1e-300), router).astype(np.int32)
+
+    @F.pandas_udf("int")
+    def home(x: pd.Series) -> pd.Series:
+        return pd.Series(routed(x)[:, 0])
+
+    indexed = keep(rows.withColumn("part", home("x")))
+    sizes = part_sizes(indexed)
+    held = np.array([sizes.get(p, 0) for p in range(router.shape[1])])
 
     @F.pandas_udf("array<int>")
     def visited(x: pd.Series) -> pd.Series:
-        fitted = np.stack([np.pad(v[:width], (0, max(0, width - len(v)))) for v in x]) if len(x) else np.zeros((0, width))
-        norm = np.maximum(np.sqrt((fitted * fitted).sum(1, keepdims=True)), 1e-300)
-        return pd.Series(list(route(fitted / norm, router)[:, :visits].astype(np.int32)))
+        order = routed(x)
+        # A query may be among the vectors found itself.
+        enough = (held[order].cumsum(1) <= k).sum(1) + 1
+        return pd.Series([parts[:max(visits, n)] for parts, n in zip(order, enough)])
 
-    indexed = keep(rows.withColumn("part", F.get(visited("x"), F.lit(0))))
-    return best_in_blocks(indexed, asked.withColumn("parts", visited("x")), _rank_block(k), k, "double",
-                          parts, BLOCK_ROWS, "1")
+    return best_in_blocks(indexed, asked.withColumn("parts", visited("x")), _rank_block(k), k, "double", sizes, BLOCK_ROWS)
