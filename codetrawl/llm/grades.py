@@ -214,3 +214,15 @@ def grade_documents(docs: DataFrame, model: GradeModel, least: int) -> DataFrame
     names = ["expected_grade", "tail_probability"]
     return (docs.drop(*names).withColumn("_grade", grade(F.col("text")))
             .select(*[F.col(f"`{c}`") for c in docs.columns if c not in names], "_grade.*"))
+
+
+def keep_documents(docs: DataFrame, model: GradeModel, least: int) -> DataFrame:
+    """The documents that are more probably of grade ``least`` or better than not, columns unchanged.
+
+    If no document was rated that high, the ratings can't tell which ones are,
+    and all documents that have text stay.
+    """
+    if len(model.thresholds) < least:
+        return docs.where(F.col("text").rlike(r"(?U)\S"))
+    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), "text")
+    return grade_documents(whole, model, least).where("tail_probability >= 0.5").select("doc.*")

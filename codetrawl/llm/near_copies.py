@@ -13,9 +13,11 @@ Classes are what links of near copies connect.  Sketches find texts with one
 word in twenty changed with a chance of 99 %, and texts of which at least
 :data:`SIMILARITY` of the shingles align practically always.
 
-Groups are never expanded into all pairs: a bucket's members are first
-compared with its :data:`LEADERS` best-connected members, which is every pair
-in buckets up to that size, and in larger ones the texts that the others were
+Groups are never expanded into all pairs.  A text is first compared with the
+one that it shares most sketches with, and then only with texts that this has
+not put into its class yet.  Of a bucket's members, only the :data:`LEADERS`
+best-connected ones are compared with the others, which is every pair in
+buckets up to that size, and in larger ones the texts that the others were
 copied from.  Where a larger bucket is not one class after that, such as texts
 that share a template, its texts are split by their rarest shingles: two texts
 with that share of aligned shingles always have one of these in common, so no
@@ -192,7 +194,7 @@ def _bucket_members(texts: DataFrame) -> DataFrame:
 
 
 def _candidates(members: DataFrame) -> DataFrame:
-    """Pairs of text keys (a, b) that share enough sketches, one of them a leader."""
+    """Pairs of text keys (a, b) that share enough sketches, one of them a leader, and how many they share."""
     standing = members.groupBy("key").agg(F.sum("members").alias("standing"))
     members = members.join(standing, "key").select("sketch", "key", "standing")
     best = Window.partitionBy("sketch").orderBy(F.desc("standing"), "key")
@@ -202,10 +204,25 @@ def _candidates(members: DataFrame) -> DataFrame:
         _join_split(members, leaders, "sketch").where("key <> leader")
         .groupBy(F.least("key", "leader").alias("a"), F.greatest("key", "leader").alias("b"))
         .agg(F.countDistinct("sketch").alias("shared"))
-        .where(F.col("shared") >= SHARED_SKETCHES).select("a", "b")
+        .where(F.col("shared") >= SHARED_SKETCHES)
     )
 
 
+def _strongest(pairs: DataFrame) -> DataFrame:
+    """The pair of every text with the one that it shares most sketches with."""
+    ends = pairs.select(F.col("a").alias("key"), F.struct("shared", F.col("b").alias("other")).alias("near")).union(
+        pairs.select("b", F.struct("shared", "a")))
+    best = ends.groupBy("key").agg(F.max("near").alias("near"))
+    return best.select(F.least("key", "near.other").alias("a"), F.greatest("key", "near.other").alias("b")).distinct()
+
+
+def _apart(pairs: DataFrame, linked: DataFrame) -> DataFrame:
+    """The pairs whose texts are not in one component yet; the others can't change a class."""
+    for end in ("a", "b"):
+        pairs = _join_split(pairs, linked.select(F.col("node").alias(end), F.col("component").alias(f"{end}_in")), end, "left")
+    return pairs.where(F.coalesce("a_in", "a") != F.coalesce("b_in", "b")).select("a", "b")
+
+
 def _read(docs: DataFrame, texts: DataFrame, keys: DataFrame) -> DataFrame:
     """key and text of the texts in ``keys``."""
     # One document stands for each text, so copies are not read along.
@@ -308,8 +325,13 @@ def _linked(docs: DataFrame, texts: DataFrame) -> DataFrame:
     members = _bucket_members(texts)
     pairs = keep(_candidates(members))
     ends = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
-    links = keep(_links(_read(docs, texts, ends), pairs))
+    read = _read(docs, texts, ends)
+    links = keep(_links(read, _strongest(pairs)))
     linked = components(links)
+    more = keep(_links(read, keep(_apart(pairs, linked))))
+    if not more.isEmpty():
+        links = links.union(more)
+        linked = components(links)
     unsettled = _unsettled(members, linked)
     if unsettled.isEmpty():
         return linked

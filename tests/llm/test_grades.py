@@ -36,6 +36,8 @@ def test_odd_rows_and_tables(spark):
         model = grades.fit(grades.rated_features(docs, rated))
         got = grades.grade_documents(docs, model, 1)
         assert got.columns == ["doc_id", "text", "expected_grade", "tail_probability"]
+        assert grades.keep_documents(docs, model, 1).columns == docs.columns
+        assert {r.expected_grade for r in grades.keep_documents(docs, model, 1).collect()} <= {5}
         assert {r.tail_probability for r in got.where("doc_id = 1").collect()} == {0.0}
         assert got.count() == 4 and grades.grade_documents(docs.limit(0), model, 1).count() == 0
 
