@@ -18,16 +18,9 @@ from codetrawl.session import checkpoint_dir
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that are more probably clean than junk or toxic.
-
-    If no document is rated clean, the ratings can't tell which ones are, and
-    all documents that have text stay.
-    """
+    """Documents that are more probably clean than junk or toxic."""
     model = jobs.grade_model(docs, read_table(spark, folder, "labels"))
-    if len(model.thresholds) < jobs.CLEAN:
-        return docs.where(F.col("text").rlike(r"(?U)\S"))
-    graded = grades.grade_documents(docs, model, jobs.CLEAN)
-    return graded.where(F.col("tail_probability") >= 0.5).select(docs.columns)
+    return grades.keep_documents(docs, model, jobs.CLEAN)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
