@@ -163,8 +163,9 @@ def include_components(inventory: DataFrame) -> DataFrame:
     """Connected components of the undirected include graph.
 
     Minimum-label propagation: every node starts with its own path as label
-    and repeatedly takes the smallest label among itself and its neighbours;
-    the loop ends when no label changes.
+    and repeatedly takes the smallest label among itself and its neighbours,
+    and then the label that the notebook of this name has.  So long chains
+    shorten exponentially; the loop ends when no label changes.
     """
     edges = include_graph(inventory).edges.filter(F.col("src") != F.col("dst"))
     undirected = edges.select(F.col("src").alias("a"), F.col("dst").alias("b")).unionByName(
@@ -181,6 +182,9 @@ def include_components(inventory: DataFrame) -> DataFrame:
         updated = (labels.join(offered, "node", "left")
                    .select("node", F.least("label", F.coalesce("offer", "label")).alias("new_label"),
                            "label"))
+        beyond = labels.select(F.col("node").alias("new_label"), F.col("label").alias("beyond"))
+        updated = (updated.join(beyond, "new_label", "left")
+                   .select("node", F.least("new_label", "beyond").alias("new_label"), "label"))
         updated = _cut(updated, step)
         if updated.filter(F.col("new_label") < F.col("label")).isEmpty():
             break
