@@ -6,10 +6,11 @@ the URL's path starts with the rule's path; the longest fitting rule decides,
 and ``block`` wins between rules of one length.
 
 Rule sets may hold millions of entries, so URLs are never compared with rules
-one by one.  Each distinct URL is expanded into the host-suffix and
-path-prefix expressions that some rule could have, the expressions meet the
-rules in an equi-join on the first eight hex digits of their SHA-256, and the
-full digests confirm the match.  Everything stays in built-in functions.
+one by one.  Each URL is expanded into the host-suffix and path-prefix
+expressions that some rule could have, and distinct URLs meet the rules in an
+equi-join on the first eight hex digits of the expressions' SHA-256.  The few
+rules behind one such prefix come along, and full digests confirm which of
+them fit.  Everything stays in built-in functions.
 """
 
 from __future__ import annotations
@@ -62,30 +63,30 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url",
     shapes = shapes.agg(F.collect_set("shape")).scalar()
 
     host, path = split_url(F.col("_url"))
+    possible = F.filter("_shapes", lambda s: (_labels(F.col("_host")) >= s["labels"]) & (F.length("_path") >= s["chars"]))
+    digests = F.transform(possible, lambda s: _digest(F.concat(
+        F.call_function("substring_index", F.col("_host"), F.lit("."), -s["labels"]), F.left("_path", s["chars"]))))
+    # The digests are worked out before equal URLs are shuffled together, where the URLs are read.
     expressions = (
-        pages.select(F.col(url).alias("_url")).dropna().distinct()
-        .select("_url", host.alias("_host"), path.alias("_path"), F.explode(shapes).alias("_shape"))
-        .where((_labels(F.col("_host")) >= F.col("_shape.labels"))
-               & (F.length("_path") >= F.col("_shape.chars")))
-        .select("_url", _digest(F.concat(
-            F.call_function("substring_index", F.col("_host"), F.lit("."), -F.col("_shape.labels")),
-            F.left("_path", F.col("_shape.chars")))).alias("_digest"))
+        pages.select(F.col(url).alias("_url")).dropna().select("_url", host.alias("_host"), path.alias("_path"), shapes.alias("_shapes"))
+        .select("_url", digests.alias("_digests")).distinct()
+        .select("_url", F.explode("_digests").alias("_digest"))
+        .withColumn("_prefix", F.left("_digest", F.lit(8)))
     )
     rule = F.concat("host", "path")
-    hashed = known.select(rule.alias("_rule"), F.col("verdict").alias("_verdict"),
-                          _digest(rule).alias("_rule_digest"))
-    fitting = expressions.join(
-        hashed, (F.left("_digest", F.lit(8)) == F.left("_rule_digest", F.lit(8)))
-        & (F.col("_digest") == F.col("_rule_digest")))
-    # Joining on a hash besides the URL makes Spark shuffle both sides, which lets adaptive
-    # execution split a URL that a large share of all pages has.
+    hashed = known.select(rule.alias("rule"), "verdict", _digest(rule).alias("digest"))
+    by_prefix = (hashed.groupBy(F.left("digest", F.lit(8)).alias("_prefix"))
+                 .agg(F.collect_list(F.struct("digest", "rule", "verdict")).alias("_rules")))
+    fitting = (expressions.join(by_prefix, "_prefix")
+               .select("_url", F.inline(F.filter("_rules", lambda r: r["digest"] == F.col("_digest")))))
     decided = (
         fitting.groupBy("_url")
-        .agg(F.max(F.struct(F.length("_rule").alias("n"), (F.col("_verdict") == "block").alias("b"),
-                            F.col("_rule").alias("rule"), F.col("_verdict").alias("verdict")))
+        .agg(F.max(F.struct(F.length("rule").alias("n"), (F.col("verdict") == "block").alias("b"), "rule", "verdict"))
              .alias("_best"))
         .withColumn("_hash", F.xxhash64("_url"))
     )
+    # Joining on a hash besides the URL makes Spark shuffle both sides, which lets adaptive
+    # execution split a URL that a large share of all pages has.
     host, path = split_url(F.col(url))
     judged = pages.select(F.struct(*[pages[c] for c in pages.columns]).alias("_page"), F.col(url),
                           host.alias("_page_host"), path.alias("_page_path"))
