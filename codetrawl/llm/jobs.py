@@ -35,8 +35,10 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """How often every document goes into a mix of the sources."""
-    return mixing.mix(read_table(spark, folder, "documents"))
+    """How often every document goes into a mix of the sources; long ones are up to twice as likely as short ones."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "source")
+    length = F.coalesce(F.length("text"), F.lit(0))
+    return mixing.mix(docs.withColumn("weight", 1 + length / (length + 1000)), preference="weight")
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:

@@ -131,7 +131,8 @@ def mix(docs: DataFrame, total_share: float = SHARE, weights: tuple[int, ...] =
     (words), source_size, target, ``copies`` and ``taken`` (words, repeats
     counted), one row per input row.  ``preference`` names a column of positive
     numbers that raise a document's share within its source; by default all
-    documents of a source are due the same number of copies.  Null sources form
+    documents of a source are due the same number of copies.  While no number is
+    more than twice another, every source can still be taken ``max_copies`` times.  Null sources form
     a source of their own, a source without words is not taken, repeated rows
     are drawn together, and the same rows and seed always give the same mix.
     """
