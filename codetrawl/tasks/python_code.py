@@ -87,9 +87,13 @@ def antipattern_sites(code: str) -> list[dict]:
 
 
 # ------------------------------------------------------------ reuse of DataFrames
-# Methods that compute a DataFrame, and those that keep what was computed.
-ACTIONS = {"count", "collect", "show", "toPandas", "first", "head", "take", "isEmpty", "foreach", "foreachPartition",
-           "save", "saveAsTable", "insertInto", "toLocalIterator", "display"}
+# Methods that compute a whole DataFrame, those that only need some of its rows, and those that keep what was computed.
+ACTIONS = {"count", "collect", "show", "toPandas", "foreach", "foreachPartition", "save", "saveAsTable", "insertInto",
+           "toLocalIterator", "display"}
+FEW_ROWS = {"limit", "take", "head", "first", "isEmpty"}
+KEEPS = {"cache", "persist", "checkpoint", "localCheckpoint"}
+# Actions that no other object is likely to have.
+OWN_ACTIONS = {"show", "toPandas", "collect"}
 # Actions of a writer, which make a DataFrame when a reader has them.
 FORMATS = {"parquet", "json", "csv", "orc"}
 KEEPS = {"cache", "persist", "checkpoint", "localCheckpoint"}
@@ -100,7 +104,7 @@ READS = {"read", "table", "sql", "range", "createDataFrame"}
 
 @dataclass
 class Frame:
-    """One assignment of a DataFrame to a name."""
+    """One assignment of a DataFrame to a name, or the first use of one that comes from elsewhere."""
 
     name: str
     line: int
@@ -123,10 +127,17 @@ def _statements(code: str) -> Iterator[list[Token]]:
     yield statement
 
 
+def _is_computed(after: list[str]) -> bool:
+    """Whether what follows a name is a call that only DataFrames have; lists and strings count something."""
+    dot, method, *call = after
+    return dot == "." and (call == ["(", ")"] if method == "count" else method in OWN_ACTIONS and call[0] == "(")
+
+
 def frames(code: str) -> list[Frame]:
-    """Every DataFrame that the code assigns to a name, with what it is made of and where it is computed.
+    """Every DataFrame with a name in the code, with what it is made of and where it is computed.
 
-    A name stands for its latest assignment above.  Branches, loops and
+    A name without an assignment, such as one from an included notebook, is
+    taken for a DataFrame once it is computed like one.  A name stands for its latest assignment above.  Branches, loops and
     functions are read as if each line ran once, in order.
     """
     current: dict[str, Frame] = {}
@@ -134,19 +145,24 @@ def frames(code: str) -> list[Frame]:
     for statement in _statements(code):
         if not statement:
             continue
-        texts = [t.text if t.kind != "string" else "" for t in statement] + [""]
+        texts = [t.text if t.kind != "string" else "" for t in statement] + [""] * 4
         line = code.count("\n", 0, statement[0].at) + 1
         target = texts[0] if texts[1] == "=" and statement[0].kind == "name" else None
         names = [n for n, t in enumerate(statement) if t.kind == "name" and texts[n + 1] != "="]
         members = {texts[n] for n in names if n and texts[n - 1] == "."}
         called = {texts[n] for n in names if texts[n + 1] == "("}
-        objects = [texts[n] for n in names if not n or texts[n - 1] != "."]
-        used = [current[name] for name in objects if name in current]
-
-        if called & (ACTIONS if "read" in members else ACTIONS | FORMATS):
-            for frame in used:
+        objects = [n for n in names if not n or texts[n - 1] != "."]
+        computes = called & (ACTIONS if "read" in members else ACTIONS | FORMATS)
+        for n in objects if computes else ():
+            if texts[n] not in current and _is_computed(texts[n + 1:n + 5]):
+                current[texts[n]] = Frame(texts[n], line)
+                made.append(current[texts[n]])
+        used = [current[texts[n]] for n in objects if texts[n] in current]
+
+        if computes:
+            for frame in () if called & FEW_ROWS else used:
                 frame.action_lines.append(line)
-        elif target and (used or (members & READS and SESSIONS & set(objects))):
+        elif target and (used or (members & READS and SESSIONS & {texts[n] for n in objects})):
             current[target] = Frame(target, line, used, bool(called & KEEPS))
             made.append(current[target])
             continue

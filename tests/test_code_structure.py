@@ -72,18 +72,23 @@ once = spark.table("u")
 n = once.count()
 once = spark.table("v")
 once.show()  # another table by the same name
+assert once.where("a is null").limit(1).count() == 0
+words.count("a"); words.count("b")
+print(shared.count())
+shared.show(20)
 # busy.count()
 ", ".join(names)
 """)
-    assert found == [{"dataframe": "busy", "line": 3, "times_computed": 3, "action_lines": [4, 5, 7]}]
+    assert found == [{"dataframe": "busy", "line": 3, "times_computed": 3, "action_lines": [4, 5, 7]},
+                     {"dataframe": "shared", "line": 20, "times_computed": 2, "action_lines": [20, 21]}]
 
 
 def test_notebooks_in_other_languages_and_broken_ones(spark):
     rows = [("/a", "python", "df.collect()\nif ("), ("/b", "sql", "df.collect()"), ("/c", "python", "# df.collect()"),
-            ("/d", "python", "x = spark.table('t')\nx.count()\nx.limit(9).collect()")]
+            ("/d", "python", "x = spark.table('t')\nx.count()\nx.show()\nx.limit(9).collect()")]
     inventory = spark.createDataFrame(rows, "notebook_path string, language string, code_content string")
     assert [tuple(r) for r in code_structure.antipattern_sites(inventory).orderBy("notebook_path").collect()] == [
-        ("/a", 1, 1, "COLLECT_ANTIPATTERN", False), ("/d", 1, 3, "COLLECT_ANTIPATTERN", True)]
+        ("/a", 1, 1, "COLLECT_ANTIPATTERN", False), ("/d", 1, 4, "COLLECT_ANTIPATTERN", True)]
     assert {r[0]: r[1] for r in code_structure.structural_findings(inventory).collect()} == {
         "/a": ["COLLECT_ANTIPATTERN"], "/c": [], "/d": ["MISSING_CACHE"]}
     assert code_structure.uncached_reuse(inventory.limit(0)).count() == 0
