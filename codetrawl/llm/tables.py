@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import sys
 import types
-import uuid
 from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
@@ -12,7 +11,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-from codetrawl.session import checkpoint_dir
+from codetrawl.session import keep
+
+__all__ = ["keep", "per_worker", "read_table", "text_runs"]
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -20,18 +21,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def keep(df: DataFrame) -> DataFrame:
-    """Write ``df`` once into the shared checkpoint folder and read it from there.
-
-    Used for narrow tables that several later steps read: the costly scan
-    behind them runs once, a lost executor only rereads files, and Spark knows
-    the table's size when it chooses how to join.
-    """
-    path = f"{checkpoint_dir(df.sparkSession)}/kept-{uuid.uuid4()}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def per_worker(key: str, make: Callable[[], Any]) -> Any:
     """What ``make`` returns, made once in each Python worker and shared by its tasks.
 

@@ -7,7 +7,8 @@ logistic regression; its scores are calibrated probabilities, so a cut at
 0.5 is meaningful.  Each fit is a bounded number of distributed gradient
 passes over the training rows.  The pipelines are Spark ML stages, so
 tokenizing, hashing and fitting run on the executors; nothing is sampled and
-every notebook with a label takes part.
+every notebook with a label takes part.  Sources are read once: their features
+are stored, and fits and predictions read those.
 
 * :func:`triage_severity_model` scores each notebook's chance of a
   high-severity review (score 7 or more), to decide what to send first.
@@ -23,7 +24,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, RegexTokenizer
 from pyspark.ml.functions import vector_to_array
@@ -31,6 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from codetrawl.schemas import CATEGORIES
+from codetrawl.session import keep
 
 # Hashed token slots; each fit ships a coefficient vector of this width.
 NUM_FEATURES = 1 << 16
@@ -64,14 +66,28 @@ def _classifier(suffix: str = "") -> LogisticRegression:
                               rawPredictionCol=f"rawPrediction{suffix}")
 
 
-def labelled_sources(inventory: DataFrame, analyses: DataFrame) -> DataFrame:
-    """Inventory notebooks with a successful analysis: path, text, score,
-    categories and split."""
-    ok = analyses.filter(F.col("success")).select("notebook_path", "severity_score",
-                                                  "issue_categories")
-    return (inventory.select("notebook_path", "code_content")
-            .join(ok, "notebook_path", "inner")
-            .withColumn("split", split_of(F.col("notebook_path"))))
+def stored_features(inventory: DataFrame, analyses: DataFrame) -> DataFrame:
+    """Every inventory notebook's features, and what its review reported.
+
+    Columns: notebook_path, split ('unlabelled' without a successful
+    analysis), severity_score, issue_categories and features.
+    """
+    ok = analyses.filter(F.col("success")).select(
+        "notebook_path", "severity_score", "issue_categories", split_of(F.col("notebook_path")).alias("split"))
+    sources = inventory.select("notebook_path", "code_content").join(ok, "notebook_path", "left")
+    return keep(PipelineModel(_features()).transform(sources).select(
+        "notebook_path", F.coalesce("split", F.lit("unlabelled")).alias("split"),
+        "severity_score", "issue_categories", "features"))
+
+
+def _training_rows(notebooks: DataFrame) -> DataFrame:
+    """The training split, in one part per core at most.
+
+    In each pass every part sends a gradient as wide as the model, so more
+    parts would only send more.
+    """
+    cores = notebooks.sparkSession.sparkContext.defaultParallelism
+    return notebooks.filter(F.col("split") == "train").coalesce(cores)
 
 
 @dataclass
@@ -83,11 +99,6 @@ class Evaluation:
     test_rows: int
 
 
-def _binary_fit(train: DataFrame, label: Column) -> PipelineModel:
-    stages = [*_features(), _classifier()]
-    return Pipeline(stages=stages).fit(train.withColumn("label", label.cast("double")))
-
-
 def triage_severity_model(inventory: DataFrame, analyses: DataFrame,
                           threshold: int = 7) -> tuple[DataFrame, PipelineModel | None]:
     """Scores for every inventory notebook and the fitted model.
@@ -96,18 +107,15 @@ def triage_severity_model(inventory: DataFrame, analyses: DataFrame,
     high_severity (the known label or null), p_high, predicted_high.  Without
     reviewed notebooks to learn from there is no model, and scores are null.
     """
-    labelled = labelled_sources(inventory, analyses)
-    train = labelled.filter(F.col("split") == "train")
-    model = None if train.isEmpty() else _binary_fit(train, F.col("severity_score") >= threshold)
-    known = labelled.select("notebook_path", "split",
-                            (F.col("severity_score") >= threshold).alias("high_severity"))
-    scored = inventory.select("notebook_path", "code_content")
-    scored, p_high = (model.transform(scored), vector_to_array("probability")[1]) if model else \
-        (scored, F.lit(None).cast("double"))
-    return (scored.select("notebook_path", p_high.alias("p_high"))
-            .join(known, "notebook_path", "left")
-            .select("notebook_path", F.coalesce("split", F.lit("unlabelled")).alias("split"),
-                    "high_severity", "p_high", (F.col("p_high") >= 0.5).alias("predicted_high"))), model
+    notebooks = stored_features(inventory, analyses)
+    high = F.col("severity_score") >= threshold
+    train = _training_rows(notebooks)
+    fitted = None if train.isEmpty() else _classifier().fit(train.withColumn("label", high.cast("double")))
+    scored, p_high = (fitted.transform(notebooks), vector_to_array("probability")[1]) if fitted else \
+        (notebooks, F.lit(None).cast("double"))
+    scores = scored.select("notebook_path", "split", high.alias("high_severity"), p_high.alias("p_high"))
+    return (scores.withColumn("predicted_high", F.col("p_high") >= 0.5),
+            PipelineModel([*_features(), fitted]) if fitted else None)
 
 
 def evaluate(scores: DataFrame, label: str, prediction: str) -> Evaluation:
@@ -132,14 +140,10 @@ def category_classifier(inventory: DataFrame, analyses: DataFrame,
     Features are computed once and reused by every per-category fit.
     """
     categories = categories or CATEGORIES
-    labelled = labelled_sources(inventory, analyses).withColumn(
+    everything = stored_features(inventory, analyses).withColumn(
         "reported", F.array_sort(F.array_distinct(
             F.filter("issue_categories", lambda c: c.isNotNull()))))
-    featurizer = Pipeline(stages=_features()).fit(labelled.limit(0))
-    train = featurizer.transform(labelled.filter(F.col("split") == "train")) \
-        .select("features", "reported").persist()
-    everything = featurizer.transform(inventory.select("notebook_path", "code_content")) \
-        .select("notebook_path", "features")
+    train = _training_rows(everything).select("features", "reported")
     present = {r["c"] for r in train.select(F.explode("reported").alias("c"))
                .where(F.col("c").isin(categories)).distinct().collect()}
     wanted = [(i, c) for i, c in enumerate(categories) if c in present]
@@ -151,18 +155,12 @@ def category_classifier(inventory: DataFrame, analyses: DataFrame,
 
     # The per-category fits are independent; submitting them from several
     # threads lets the scheduler run their jobs side by side.
-    try:
-        with ThreadPoolExecutor(max_workers=max(1, min(len(wanted), MAX_PARALLEL_FITS))) as pool:
-            fitted = list(pool.map(fit, wanted))
-    finally:
-        train.unpersist()
+    with ThreadPoolExecutor(max_workers=max(1, min(len(wanted), MAX_PARALLEL_FITS))) as pool:
+        fitted = list(pool.map(fit, wanted))
     predicted = []
     for i, category, model in fitted:
         everything = model.transform(everything).drop(f"probability_{i}", f"rawPrediction_{i}")
         predicted.append(F.when(F.col(f"prediction_{i}") == 1.0, F.lit(category)))
     chosen = F.array_sort(F.filter(F.array(*predicted), lambda c: c.isNotNull())) if predicted \
         else F.array().cast("array<string>")
-    return (everything.select("notebook_path", chosen.alias("predicted"))
-            .join(labelled.select("notebook_path", "split", "reported"), "notebook_path", "left")
-            .select("notebook_path", F.coalesce("split", F.lit("unlabelled")).alias("split"),
-                    "reported", "predicted"))
+    return everything.select("notebook_path", "split", "reported", chosen.alias("predicted"))

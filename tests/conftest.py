@@ -10,6 +10,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from codetrawl.session import build_session
 
@@ -52,3 +53,16 @@ def sf0001() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return os.path.join(data_root(), "odd")
+
+
+@pytest.fixture
+def counted(spark):
+    """Wraps a text column so that the returned accumulator counts how often its values are read."""
+    def wrap(df, column):
+        reads = spark.sparkContext.accumulator(0)
+
+        def read(text):
+            reads.add(1)
+            return text
+        return df.withColumn(column, F.udf(read)(column)), reads
+    return wrap
