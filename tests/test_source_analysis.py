@@ -128,6 +128,15 @@ def test_include_graph_small(spark):
     assert "/w/d" not in closure
 
 
+def test_include_closure_reads_each_source_once(spark, counted):
+    # Made-up notebooks in a chain, each of which includes the next.
+    rows = [(f"/w/{i}", f"# MAGIC %run ./{i + 1}\n") for i in range(6)]
+    inv, reads = counted(spark.createDataFrame(rows, "notebook_path string, code_content string"), "code_content")
+    depth = {r["notebook_path"]: r["depth"] for r in includes.include_closure(inv).collect()}
+    assert depth == {f"/w/{i}": 5 - i for i in range(6)}
+    assert reads.value == 6
+
+
 def _lines(code):
     return {l.strip(WS) for l in code.split("\n")} - {""}
 
