@@ -150,7 +150,7 @@ def inherited_severity(inventory: DataFrame, results: DataFrame) -> DataFrame:
     worse, else the smallest path with the worst score.
     """
     reach = reachability(include_graph(inventory).edges).where("src <> node").select("src", "node")
-    scores = results.select("notebook_path", F.col("severity_score").alias("own_severity"))
+    scores = keep(results.select("notebook_path", F.col("severity_score").alias("own_severity")))
     below = (reach.join(scores.withColumnRenamed("notebook_path", "node"), "node").groupBy("src")
              .agg(F.min(F.struct((-F.col("own_severity")).alias("negated"), "node")).alias("worst")))
     dependents = reach.groupBy("node").agg(F.count("*").alias("dependents"))

@@ -6,6 +6,7 @@ import json
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from codetrawl.jobs import catalog
 from codetrawl.operators import includes
@@ -155,3 +156,13 @@ def test_fix_verification(spark, world):
                     old, new = text(now), text(after)
                     want[category][2 if not (old and new) else int(old["code_content"] == new["code_content"])] += 1
     assert want and rows(catalog.fix_verification(spark, folder)) == Counter((c, *n) for c, n in want.items())
+
+
+def test_inherited_severity_reads_results_once(spark, counted):
+    inventory = spark.createDataFrame([("/w/a", "# MAGIC %run ./b"), ("/w/b", "# MAGIC %run ./c"), ("/w/c", "x")],
+                                      "notebook_path string, code_content string")
+    results, reads = counted(spark.createDataFrame([("/w/a", "1"), ("/w/b", "2"), ("/w/c", "9")], "notebook_path string, score string"), "score")
+    results = results.withColumn("severity_score", F.col("score").cast("int"))
+    got = {r["notebook_path"]: (r["inherited_severity"], r["dependents"]) for r in includes.inherited_severity(inventory, results).collect()}
+    assert got == {"/w/a": (9, 0), "/w/b": (9, 1), "/w/c": (9, 2)}
+    assert reads.value == 3
