@@ -31,8 +31,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import FIRST_COMPLETED, Future, ThreadPoolExecutor, as_completed, wait
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from codetrawl.operators.prompts import SYSTEM_MESSAGE
@@ -102,17 +101,16 @@ def _caller(factory: BackendFactory, settings: dict, columns: list[str], attempt
             fs.move(posixpath.join(folder, f".{row['call_id']}"), posixpath.join(folder, f"{row['call_id']}.json"))
         return row
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(requests: Iterator[Row]) -> Iterator[dict]:
         call = factory()
         with ThreadPoolExecutor(open_requests) as pool:
             waiting: set[Future] = set()
-            for request in (row for batch in batches for row in batch.to_dict("records")):
+            for request in requests:
                 if len(waiting) == open_requests:
                     done, waiting = wait(waiting, return_when=FIRST_COMPLETED)
-                    yield pd.DataFrame([answer.result() for answer in done], columns=columns)
-                waiting.add(pool.submit(send, call, request))
-            for answer in as_completed(waiting):
-                yield pd.DataFrame([answer.result()], columns=columns)
+                    yield from (answer.result() for answer in done)
+                waiting.add(pool.submit(send, call, request.asDict()))
+            yield from (answer.result() for answer in as_completed(waiting))
     return run
 
 
@@ -127,7 +125,8 @@ def run_inference(prompts: DataFrame, factory: BackendFactory, model: str,
     ``attempt``.  Rows are spread over ``partitions`` tasks by a hash of the
     path, so a hot folder does not land in one task.  The first repeated
     attempt waits ``pause`` seconds.  With more than one of ``open_requests``,
-    the backend is called from several threads.
+    the backend is called from several threads.  Rows reach a task a few
+    megabytes at a time, so its memory doesn't grow with the prompts it sends.
     """
     spread = prompts.repartition(partitions, "notebook_path")
     settings = {"system": SYSTEM_MESSAGE, "model": model, "max_tokens": max_tokens, "temperature": temperature,
@@ -135,8 +134,8 @@ def run_inference(prompts: DataFrame, factory: BackendFactory, model: str,
     place = journal and filesystem(journal)
     if place:
         place[0].create_dir(place[1], recursive=True)
-    return spread.mapInPandas(
-        _caller(factory, settings, CALL_COLUMNS, attempts, pause, open_requests, place), MODEL_CALLS)
+    calls = spread.rdd.mapPartitions(_caller(factory, settings, CALL_COLUMNS, attempts, pause, open_requests, place))
+    return prompts.sparkSession.createDataFrame(calls, MODEL_CALLS)
 
 
 def read_journal(spark: SparkSession, journal: str) -> DataFrame:

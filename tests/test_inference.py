@@ -60,6 +60,23 @@ def test_open_requests_save_time_and_keep_their_limit(spark):
     assert seconds[8] < seconds[1] / 2
 
 
+def test_memory_of_a_task_does_not_grow_with_its_prompts(spark):
+    def factory():
+        import os
+
+        def used():
+            with open("/proc/self/statm") as f:
+                return int(f.read().split()[1]) * os.sysconf("SC_PAGE_SIZE")
+        start = used()
+        return lambda request: str(used() - start)
+
+    # 300 MB of made-up prompts for one task.
+    prompts = spark.range(600).selectExpr("concat('/w/', id) AS notebook_path", "'python' AS language", "repeat('x', 500000) AS prompt")
+    calls = inference.run_inference(prompts, factory, "m", 1, open_requests=4).select("reply").collect()
+    assert len(calls) == 600
+    assert max(int(r["reply"]) for r in calls) < 100e6
+
+
 def test_errors_are_tried_again_after_growing_pauses(spark):
     prompts = spark.createDataFrame([(f"/w/{i}", "python", "x") for i in range(4)], PROMPTS)
     folder, journal = (tempfile.mkdtemp(prefix=p) for p in ("requests-", "journal-"))
