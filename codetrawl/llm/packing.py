@@ -207,6 +207,18 @@ def _exchange(bins: list[list[int]], sizes: list[int], capacity: int) -> list[li
     return done + min(rest, again, key=len)
 
 
+def _load(definition: str, remembered: int | None = None) -> _Words:
+    """The tokenizer for tasks, which works in the task's own thread.
+
+    Spark runs a task on every core already, so the tokenizer's own threads
+    would only take time and memory from the other tasks.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+
+    return _Words(Tokenizer.from_str(definition), remembered)
+
+
 def _pieces(docs: DataFrame, tokenizer_json: str, capacity: int, with_ids: bool,
             id_col: str, text_col: str, remembered: int | None) -> DataFrame:
     rows = docs.select(id_col, text_col)
@@ -214,9 +226,7 @@ def _pieces(docs: DataFrame, tokenizer_json: str, capacity: int, with_ids: bool,
     name = f"tokens {zlib.crc32(tokenizer_json.encode())}"
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        known = per_worker(name, lambda: _Words(Tokenizer.from_str(definition.value), remembered))
+        known = per_worker(name, lambda: _load(definition.value, remembered))
         for batch in batches:
             for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 part = batch.slice(start, TEXTS_AT_ONCE)

@@ -2,6 +2,8 @@ import math
 import os
 import random
 import zlib
+from concurrent.futures import ProcessPoolExecutor
+from multiprocessing import get_context
 
 import numpy as np
 import pytest
@@ -63,6 +65,19 @@ def test_remembered_words_start_afresh(tokenizer, monkeypatch):
         assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids + [packing.END_ID]
 
 
+def _threads_started(definition):
+    known = packing._load(definition)
+    before = len(os.listdir("/proc/self/task"))
+    ids = list(packing.token_ids([f"word{i} and more{i}, x" for i in range(2000)], known.tokenizer, known))
+    assert len(ids) == 2000
+    return len(os.listdir("/proc/self/task")) - before
+
+
+def test_tokenising_stays_in_the_thread_of_its_task(tokenizer):
+    with ProcessPoolExecutor(1, get_context("spawn")) as pool:
+        assert pool.submit(_threads_started, tokenizer.to_str()).result() == 0
+
+
 def test_packing_is_gapless_and_round_trips(spark, tokenizer):
     rows = list(enumerate(TEXTS)) + [(3, TEXTS[3]), (None, None)] + [(100 + i, "some words here " * (i % 90)) for i in range(300)]
     docs = spark.createDataFrame([(i, t, "mine") for i, t in rows], "doc_id long, text string, offset string")
